@@ -138,10 +138,12 @@ def filled_company_years(
     return apply_fallbacks(frame, rules)
 
 
-def statement_rows(filled: DataFrame, tag_map: DataFrame, rules=S.FALLBACK_RULES) -> DataFrame:
+def statement_rows(
+    filled: DataFrame, tag_map: DataFrame, rules=S.FALLBACK_RULES, keys=("ticker", "fiscal_year")
+) -> DataFrame:
+    """Explode a filled company-year frame into one row per emitted line item."""
     items = filled.select(
-        "ticker",
-        "fiscal_year",
+        *keys,
         "cells",
         *[_fill_column(r) for r in rules],
         F.explode(emitted_items_array(tag_map)).alias("item"),
@@ -153,8 +155,7 @@ def statement_rows(filled: DataFrame, tag_map: DataFrame, rules=S.FALLBACK_RULES
         filled_cell = F.struct(fill["value"].alias("value"), fill["source_tag"].alias("source_tag"))
         cell = F.when(line_item == rule.target, filled_cell).otherwise(cell)
     return items.select(
-        "ticker",
-        "fiscal_year",
+        *keys,
         F.col("item.statement_type").alias("statement_type"),
         line_item.alias("line_item"),
         cell["value"].cast(AMOUNT).alias("value"),

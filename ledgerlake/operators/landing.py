@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import is_bad_date, parse_date
 from ledgerlake.schemas import DATAPOINT_KEY, LANDED_COLUMNS, LANDED_FACT
-from ledgerlake.session import path_exists
+from ledgerlake.session import bounded_broadcast, path_exists
 from ledgerlake.sources import documents as D
 
 
@@ -61,34 +61,53 @@ def _register_path(store: str) -> str:
     return f"{store}/register"
 
 
-def write_landed_store(
-    spark: SparkSession, filer_documents: DataFrame, fact_points: DataFrame, store: str
-) -> DataFrame:
-    """Land new documents into the store at ``store`` and return its register.
+def store_exists(spark: SparkSession, store: str) -> bool:
+    return path_exists(spark, f"{_register_path(store)}/_SUCCESS")
+
 
-    Layout: ``points/ticker=<t>/`` holds datapoints and ``register`` maps each
-    ticker to the ``landed_at`` of its current rows.  The first run seeds the
-    store from the earlier landed rows.  Each run rewrites only the partitions
-    of tickers with a winning document and then rewrites the register, so a
-    run stopped part way and started again ends in the same state.
+def seed_landed_store(spark: SparkSession, fact_points: DataFrame, store: str) -> None:
+    """Create the store from earlier landed rows (exact repeats collapsed).
+
+    The register maps each ticker to the ``landed_at`` of its current rows;
+    ``from_document`` is false for seeded rows, so any usable document
+    replaces them.
     """
-    if not path_exists(spark, f"{_register_path(store)}/_SUCCESS"):
-        seed = fact_points.select(*LANDED_COLUMNS).distinct()
-        (
-            seed.repartition("ticker")
-            .write.mode("overwrite")
-            .partitionBy("ticker")
-            .parquet(_points_path(store))
-        )
-        (
-            fact_points.groupBy("ticker")
-            .agg(F.max("landed_at").alias("landed_at"))
-            .write.mode("overwrite")
-            .parquet(_register_path(store))
+    seed = fact_points.select(*LANDED_COLUMNS).distinct()
+    seed.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(_points_path(store))
+    (
+        fact_points.groupBy("ticker")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .withColumn("from_document", F.lit(False))
+        .write.mode("overwrite")
+        .parquet(_register_path(store))
+    )
+
+
+def read_register(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(_register_path(store))
+
+
+def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> DataFrame:
+    """Land the usable documents among ``documents`` that are newer than what the
+    store holds for their ticker; returns the keys that were landed.
+
+    Only partitions of tickers with a newer document are rewritten (dynamic
+    partition overwrite), and the register is replaced afterwards, staged in
+    a sibling folder because it is computed from itself.  Running the same
+    call twice leaves the same store: the second time nothing is newer.
+    """
+    register = read_register(spark, store)
+    candidates = D.winning_documents(documents)
+    newer = bounded_broadcast(
+        candidates.join(register, "ticker", "left")
+        .where(
+            F.col("from_document").isNull()
+            | ~F.col("from_document")
+            | (candidates["fetched_at"] > register["landed_at"])
         )
-    register = spark.read.parquet(_register_path(store))
-    winners = D.winners_for_join(filer_documents)
-    fresh = D.winning_datapoints(filer_documents, winners)
+        .select("ticker", candidates["fetched_at"])
+    )
+    fresh = D.winning_datapoints(documents, newer)
     (
         fresh.repartition("ticker")
         .write.mode("overwrite")
@@ -96,21 +115,34 @@ def write_landed_store(
         .partitionBy("ticker")
         .parquet(_points_path(store))
     )
-    merged = register.join(winners.select("ticker"), "ticker", "left_anti").unionByName(
-        winners.select("ticker", F.col("fetched_at").alias("landed_at"))
+    merged = register.join(newer.select("ticker"), "ticker", "left_anti").unionByName(
+        newer.select("ticker", F.col("fetched_at").alias("landed_at"), F.lit(True).alias("from_document"))
     )
-    # The new register is computed from the old one, so it is written to a
-    # sibling folder first and then read back before replacing the old one.
     staged = f"{store}/register_next"
     merged.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(_register_path(store))
-    return spark.read.parquet(_register_path(store))
+    return newer
+
+
+def write_landed_store(
+    spark: SparkSession, filer_documents: DataFrame, fact_points: DataFrame, store: str
+) -> DataFrame:
+    """Land newly fetched documents into the store at ``store``; returns the store's rows.
+
+    The first run seeds the store from the earlier landed rows; every run
+    then lands each ticker's latest usable document.  A run stopped part way
+    and started again ends in the same state.
+    """
+    if not store_exists(spark, store):
+        seed_landed_store(spark, fact_points, store)
+    land_documents(spark, filer_documents, store)
+    return read_landed_store(spark, store)
 
 
 def read_landed_store(spark: SparkSession, store: str) -> DataFrame:
     """Current rows of a landed store: each ticker's rows of its registered landing."""
     points = spark.read.schema(LANDED_FACT).parquet(_points_path(store))
-    register = spark.read.parquet(_register_path(store))
+    register = read_register(spark, store).select("ticker", "landed_at")
     return points.join(register, ["ticker", "landed_at"], "left_semi").select(*LANDED_COLUMNS)
 
 
@@ -121,7 +153,7 @@ def duplicate_datapoints(fact_points: DataFrame) -> DataFrame:
     grouped = fact_points.groupBy(*DATAPOINT_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(
-            F.hash(*[F.col(c) for c in LANDED_COLUMNS if c not in DATAPOINT_KEY])
+            F.struct(*[F.col(c) for c in LANDED_COLUMNS if c not in DATAPOINT_KEY])
         ).alias("_variants"),
     )
     return grouped.where(F.col("copies") > 1).select(

@@ -72,3 +72,51 @@ def dim_line_item(tag_map: DataFrame) -> DataFrame:
             F.coalesce(F.col("display_name"), F.col("line_item")).alias("display_name"),
         )
     )
+
+
+def _node(kind: str, value) -> "F.Column":
+    return F.when(value.isNotNull(), F.concat(F.lit(kind + ":"), value.cast("string")))
+
+
+def registry_entity_groups(filers: DataFrame, fetch_attempts: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Connected components of tickers and registrant numbers that share a row.
+
+    Nodes are labelled 'ticker:<t>' and 'cik:<n>'; each group is named by its
+    smallest label in binary string order.  Labels spread along links one hop
+    per round (each round is a join and a grouped minimum, pre-aggregated
+    map-side) until no label changes.  Every round's labels are checkpointed
+    to the shared checkpoint folder, which cuts the growing lineage and lets a
+    lost executor recompute from the last round instead of the first.
+    """
+    pairs = filers.select("ticker", "cik").unionByName(fetch_attempts.select("ticker", "cik"))
+    ends = pairs.select(_node("ticker", F.col("ticker")).alias("a"), _node("cik", F.col("cik")).alias("b"))
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where(F.col("node").isNotNull()).distinct()
+    links = ends.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    ).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("group_id")).checkpoint()
+    for _ in range(max_rounds):
+        offers = edges.join(labels, edges["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), F.col("group_id")
+        )
+        updated = (
+            labels.unionByName(offers).groupBy("node").agg(F.min("group_id").alias("group_id")).checkpoint()
+        )
+        changed = (
+            updated.alias("u")
+            .join(labels.alias("l"), "node")
+            .where(F.col("u.group_id") != F.col("l.group_id"))
+            .limit(1)
+            .count()
+        )
+        labels = updated
+        if changed == 0:
+            break
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select(
+        F.regexp_extract("node", "^([a-z]+):", 1).alias("node_type"),
+        F.regexp_extract("node", "^[a-z]+:(.*)$", 1).alias("node_value"),
+        "group_id",
+        "group_size",
+    )

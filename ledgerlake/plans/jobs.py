@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import settings as S
-from ledgerlake.operators import derive, landing, quality, registry, resolve
-from ledgerlake.plans import reports, semantic
+from ledgerlake.operators import derive, fetch_log, history, landing, quality, registry, resolve, studies
+from ledgerlake.plans import refresh as refresh_plan
+from ledgerlake.plans import reports, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
+from ledgerlake.session import fresh_dir
 from ledgerlake.sources import documents as D
+from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_filing_tables
+from ledgerlake.streaming import fetch_status as fetch_status_stream
+from ledgerlake.streaming import landing as landing_stream
 
 
 # --- landing -----------------------------------------------------------------
@@ -223,3 +228,153 @@ def audit_sample_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir, first_year=S.FULL_HISTORY_FIRST_YEAR, last_year=S.FULL_HISTORY_LAST_YEAR)
     return reports.revenue_forecast(run.metrics)
+
+
+
+# --- fetch log ------------------------------------------------------------------
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_log.ingest_summary(read_filing_tables(spark, data_dir).fetch_attempts)
+
+
+def write_ingest_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the per-run extraction summary as JSON (one object per run)."""
+    summary = ingest_summary(spark, data_dir)
+    files.write_json(summary, folder)
+    return files.read_json(spark, folder, summary.schema)
+
+
+def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_log.fetch_retry_outcomes(read_filing_tables(spark, data_dir).fetch_attempts)
+
+
+def rate_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_log.rate_limit_violations(read_filing_tables(spark, data_dir).fetch_attempts)
+
+
+def backoff_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_log.backoff_violations(read_filing_tables(spark, data_dir).fetch_attempts)
+
+
+def run_restart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_filing_tables(spark, data_dir)
+    return fetch_log.run_restart_coverage(t.fetch_attempts, D.document_index(t.filer_documents))
+
+
+def registry_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_filing_tables(spark, data_dir)
+    return registry.registry_entity_groups(t.filers, t.fetch_attempts)
+
+
+# --- studies and history ------------------------------------------------------------
+
+def _annual_reports(run: FilingRun) -> DataFrame:
+    return run.landed(where=F.col("form") == S.ANNUAL_FORM)
+
+
+def tag_usage_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    annual = run.annual()
+    chosen = resolve.resolve_duration_facts(annual, run.tag_map).unionByName(
+        resolve.resolve_instant_facts(annual, run.tag_map)
+    )
+    return studies.tag_usage_study(run.tag_map, run.resolved, chosen)
+
+
+def unmapped_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return studies.unmapped_tag_frequency(_annual_reports(run), run.tag_map)
+
+
+def period_fiscal_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.period_fiscal_year_mismatch(_annual_reports(FilingRun(spark, data_dir)))
+
+
+def filing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.filing_lag(_annual_reports(FilingRun(spark, data_dir)))
+
+
+def filing_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return studies.filing_lag_percentiles(studies.filing_lag(_annual_reports(run)), run.registry)
+
+
+def approx_distinct_tags_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return studies.approx_distinct_tags_per_company(FilingRun(spark, data_dir).landed())
+
+
+def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.restated_values(FilingRun(spark, data_dir).landed())
+
+
+def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    forms = F.col("form").isin(S.ANNUAL_FORM, S.AMENDED_ANNUAL_FORM)
+    return history.amendment_changes(FilingRun(spark, data_dir).landed(where=forms))
+
+
+def line_item_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return history.line_item_value_history(run.annual(), run.tag_map, run.companies)
+
+
+# --- sinks, warehouse and the end-to-end refresh ------------------------------------
+
+def statement_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_dir(spark, "statements")
+    files.write_statement_csv(FilingRun(spark, data_dir).statements, folder)
+    return files.read_statement_csv(spark, folder)
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = cash_flow_analysis(spark, data_dir)
+    folder = fresh_dir(spark, "cash_flow_report")
+    files.export_report_csv(report, folder)
+    return files.read_report_csv(spark, folder, report.schema).orderBy("ticker", "fiscal_year")
+
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    run = FilingRun(spark, data_dir)
+    work = fresh_dir(spark, "warehouse-load")
+    files.write_statement_csv(run.statements, f"{work}/statements")
+    stored = warehouse.load_warehouse(spark, f"{work}/statements", run.registry, run.tag_map, f"{work}/warehouse")
+    return stored, f"{work}/warehouse"
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded_warehouse(spark, data_dir)[0]
+
+
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, target = _loaded_warehouse(spark, data_dir)
+    return warehouse.read_table(spark, target, "reconcile_load")
+
+
+def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    t = run.tables
+    baseline_tables = type(t)(
+        filers=t.filers,
+        fact_points=t.fact_points,
+        filer_documents=t.filer_documents.limit(0),
+        fetch_attempts=t.fetch_attempts,
+        line_item_tags=t.line_item_tags,
+    )
+    baseline = FilingRun(spark, tables=baseline_tables).fact
+    table = fresh_dir(spark, "fact-upsert")
+    warehouse.seed_ticker_table(baseline, table)
+    return warehouse.upsert_tickers(spark, run.fact, run.winners.select("ticker"), table)
+
+
+def refresh_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh_plan.refresh_financials(spark, data_dir, fresh_dir(spark, "refresh"))
+
+
+def stream_land_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_filing_tables(spark, data_dir)
+    docs = landing_stream.document_stream(spark, data_dir, file_glob="filer_documents.parquet")
+    return landing_stream.stream_land_company_facts(spark, docs, t.fact_points, fresh_dir(spark, "stream-landing"))
+
+
+def stream_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fetch_status_stream.fetch_log_stream(spark, data_dir, file_glob="fetch_attempts.parquet")
+    return fetch_status_stream.stream_fetch_status(spark, log, fresh_dir(spark, "stream-fetch-status"))

@@ -32,8 +32,10 @@ class FilingRun:
         first_year: int = S.FIRST_FISCAL_YEAR,
         last_year: int = S.LAST_FISCAL_YEAR,
         as_of: str | None = None,
+        landed_store: str | None = None,
     ):
         self.spark = spark
+        self.landed_store = landed_store
         self.tables = tables if tables is not None else read_filing_tables(spark, data_dir)
         self.first_year = first_year
         self.last_year = last_year
@@ -53,12 +55,18 @@ class FilingRun:
         return registry.valid_registry(self.tables.filers)
 
     def landed(self, where=None, distinct: bool = True) -> DataFrame:
+        if self.landed_store is not None:
+            rows = landing.read_landed_store(self.spark, self.landed_store)
+            return rows if where is None else rows.where(where)
         return landing.land_company_facts(
             self.tables.filer_documents, self.tables.fact_points, where=where, distinct=distinct, winners=self.winners
         )
 
     @cached_property
     def tickers_with_data(self) -> DataFrame:
+        if self.landed_store is not None:
+            # The register lists every ticker with landed rows or a landed document.
+            return landing.read_register(self.spark, self.landed_store).select("ticker").distinct()
         return landing.tickers_with_data(self.tables.fact_points, self.winners)
 
     @cached_property
