@@ -11,39 +11,56 @@ from ledgerlake.operators.derive import apply_fallbacks, statement_rows
 from ledgerlake.operators.resolve import line_item_candidates
 
 
+def _filing_order(filed: Column, pos: Column) -> Column:
+    """One sortable number for (filing date, position), so that earliest and
+    latest filings are plain hash-aggregated minima and maxima."""
+    days = F.datediff(filed, F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(1 << 32) + pos.cast("bigint")
+
+
 def restated_values(landed: DataFrame) -> DataFrame:
-    """Periods reported with more than one value by the same company, tag and unit."""
+    """Periods reported with more than one value by the same company, tag and unit.
+
+    One shuffle on the period key, then two aggregations that reuse it: per
+    (period, value) the earliest and latest filing of that value and its
+    accession numbers, then per period.  Exact repeats cannot change any
+    result, so the input need not be deduplicated.
+    """
     start, end, filed = parse_date("period_start"), parse_date("period_end"), parse_date("filed")
+    key = ["ticker", "taxonomy", "tag", "unit", "period_start", "period_end"]
     rows = landed.where(F.col("value").isNotNull()).select(
         "ticker",
         "taxonomy",
         "tag",
         "unit",
-        "pos",
         "value",
         "accession_number",
         start.alias("period_start"),
         end.alias("period_end"),
-        filed.alias("filed_date"),
+        _filing_order(filed, F.col("pos")).alias("filing_order"),
         F.col("period_start").isNull().alias("_no_start"),
     ).where(
         F.col("period_end").isNotNull()
-        & F.col("filed_date").isNotNull()
+        & F.col("filing_order").isNotNull()
         & (F.col("_no_start") | F.col("period_start").isNotNull())
     )
-    groups = rows.groupBy("ticker", "taxonomy", "tag", "unit", "period_start", "period_end").agg(
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_distinct("accession_number").alias("filings"),
-        F.min_by("value", F.struct("filed_date", "pos")).alias("first_value"),
-        F.max_by("value", F.struct("filed_date", "pos")).alias("latest_value"),
+    per_value = (
+        rows.repartition(*key)
+        .groupBy(*key, "value")
+        .agg(
+            F.min("filing_order").alias("first_seen"),
+            F.max("filing_order").alias("last_seen"),
+            F.collect_set("accession_number").alias("accessions"),
+        )
+    )
+    per_period = per_value.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.min_by("value", "first_seen").alias("first_value"),
+        F.max_by("value", "last_seen").alias("latest_value"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("accessions")))).cast("bigint").alias("filings"),
     )
-    return groups.where(F.col("distinct_values") > 1).select(
-        "ticker",
-        "taxonomy",
-        "tag",
-        "unit",
-        "period_start",
-        "period_end",
+    return per_period.where(F.col("distinct_values") > 1).select(
+        *key,
         "first_value",
         "latest_value",
         (F.col("latest_value") - F.col("first_value")).cast("decimal(25,4)").alias("change"),

@@ -40,9 +40,12 @@ def land_company_facts(
         fresh = fresh.where(where)
         kept = kept.where(where)
     if distinct:
-        # Copies are equal in every column, so a full-row distinct is exact and
-        # runs as a hash aggregate with map-side combine.
-        kept = kept.distinct()
+        # Copies are equal in every column, so a full-row distinct is exact.
+        # Hash-partitioning on the datapoint key first spreads the store evenly
+        # (the key includes the array position) and satisfies the distinct's
+        # clustering, so there is one shuffle and no map-side combine, which
+        # would buy little at a low repeat rate.
+        kept = kept.repartition(*DATAPOINT_KEY).distinct()
     return fresh.unionByName(kept.select(*LANDED_COLUMNS))
 
 
@@ -72,8 +75,10 @@ def seed_landed_store(spark: SparkSession, fact_points: DataFrame, store: str) -
     ``from_document`` is false for seeded rows, so any usable document
     replaces them.
     """
-    seed = fact_points.select(*LANDED_COLUMNS).distinct()
-    seed.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(_points_path(store))
+    seed = fact_points.select(*LANDED_COLUMNS).repartition(*DATAPOINT_KEY).distinct()
+    # Rebalancing on ticker lets AQE split a hot ticker's partition into
+    # several files and tasks and merge small ones.
+    seed.hint("rebalance", "ticker").write.mode("overwrite").partitionBy("ticker").parquet(_points_path(store))
     (
         fact_points.groupBy("ticker")
         .agg(F.max("landed_at").alias("landed_at"))
@@ -109,7 +114,7 @@ def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> Dat
     )
     fresh = D.winning_datapoints(documents, newer)
     (
-        fresh.repartition("ticker")
+        fresh.hint("rebalance", "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
@@ -149,12 +154,19 @@ def read_landed_store(spark: SparkSession, store: str) -> DataFrame:
 # --- store diagnostics ------------------------------------------------------
 
 def duplicate_datapoints(fact_points: DataFrame) -> DataFrame:
-    """Datapoint keys stored more than once; ``identical`` when all copies match."""
-    grouped = fact_points.groupBy(*DATAPOINT_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(
-            F.struct(*[F.col(c) for c in LANDED_COLUMNS if c not in DATAPOINT_KEY])
-        ).alias("_variants"),
+    """Datapoint keys stored more than once; ``identical`` when all copies match.
+
+    Two aggregations on one partitioning: full rows are counted first, then
+    per key the counts are summed and the variants counted.
+    """
+    variants = (
+        fact_points.select(*LANDED_COLUMNS)
+        .repartition(*DATAPOINT_KEY)
+        .groupBy(*LANDED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    grouped = variants.groupBy(*DATAPOINT_KEY).agg(
+        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("_variants")
     )
     return grouped.where(F.col("copies") > 1).select(
         *DATAPOINT_KEY, "copies", (F.col("_variants") == 1).alias("identical")

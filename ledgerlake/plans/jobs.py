@@ -48,7 +48,7 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
-    return landing.landed_store_freshness(run.tables.filer_documents, run.tables.fact_points, run.registry)
+    return landing.landed_store_freshness(run.documents, run.tables.fact_points, run.registry)
 
 
 # --- resolution ----------------------------------------------------------------

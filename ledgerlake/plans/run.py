@@ -37,6 +37,7 @@ class FilingRun:
         self.spark = spark
         self.landed_store = landed_store
         self.tables = tables if tables is not None else read_filing_tables(spark, data_dir)
+        self.documents = self.tables.filer_documents
         self.first_year = first_year
         self.last_year = last_year
         self.as_of = as_of
@@ -48,7 +49,7 @@ class FilingRun:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return D.winners_for_join(self.tables.filer_documents)
+        return D.winners_for_join(self.documents)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -59,7 +60,7 @@ class FilingRun:
             rows = landing.read_landed_store(self.spark, self.landed_store)
             return rows if where is None else rows.where(where)
         return landing.land_company_facts(
-            self.tables.filer_documents, self.tables.fact_points, where=where, distinct=distinct, winners=self.winners
+            self.documents, self.tables.fact_points, where=where, distinct=distinct, winners=self.winners
         )
 
     @cached_property

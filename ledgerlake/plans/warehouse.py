@@ -89,7 +89,7 @@ def load_warehouse(
         raise WarehouseCheckError(f"warehouse checks failed; see {table_path(target, '_check_findings')}")
     (
         tables["fact_financials"]
-        .repartition("fiscal_year")
+        .hint("rebalance", "fiscal_year")
         .write.mode("overwrite")
         .partitionBy("fiscal_year")
         .parquet(table_path(target, "fact_financials"))
@@ -103,7 +103,7 @@ def load_warehouse(
 
 def seed_ticker_table(fact: DataFrame, table: str) -> None:
     """Store a fact table partitioned by ticker, the layout used for upserts."""
-    fact.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(table)
+    fact.hint("rebalance", "ticker").write.mode("overwrite").partitionBy("ticker").parquet(table)
 
 
 def upsert_tickers(spark: SparkSession, fact: DataFrame, changed: DataFrame, table: str) -> DataFrame:
@@ -116,7 +116,7 @@ def upsert_tickers(spark: SparkSession, fact: DataFrame, changed: DataFrame, tab
     """
     new_rows = fact.join(changed, "ticker", "left_semi")
     (
-        new_rows.repartition("ticker")
+        new_rows.hint("rebalance", "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
