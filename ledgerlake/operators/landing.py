@@ -140,6 +140,8 @@ def write_landed_store(
     """
     if not store_exists(spark, store):
         seed_landed_store(spark, fact_points, store)
+    # Unusable files are listed beside the store, with their reason.
+    D.document_problems(filer_documents).write.mode("overwrite").parquet(f"{store}/quarantine")
     land_documents(spark, filer_documents, store)
     return read_landed_store(spark, store)
 

@@ -26,11 +26,15 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FilingRun(spark, data_dir).landed()
+    """Land the fetched documents into a new store (seeded from the landed rows)."""
+    t = read_filing_tables(spark, data_dir)
+    return landing.write_landed_store(spark, t.filer_documents, t.fact_points, fresh_dir(spark, "landed-store"))
 
 
 def unreadable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.document_problems(read_filing_tables(spark, data_dir).filer_documents)
+    folder = fresh_dir(spark, "quarantine")
+    D.document_problems(read_filing_tables(spark, data_dir).filer_documents).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def duplicate_datapoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def densify_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- statements ----------------------------------------------------------------
 
 def normalize_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FilingRun(spark, data_dir).statements
+    """Normalize and write statement CSVs, summary, gaps and skipped companies."""
+    return refresh_plan.write_normalization(spark, FilingRun(spark, data_dir), fresh_dir(spark, "normalize"))
 
 
 def fallback_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,10 @@ def skipped_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
     skipped = quality.skipped_companies(run.registry, run.tickers_with_data)
-    return quality.normalization_summary(run.statements, run.registry, skipped, run.first_year, run.last_year)
+    summary = quality.normalization_summary(run.statements, run.registry, skipped, run.first_year, run.last_year)
+    folder = fresh_dir(spark, "normalization-summary")
+    files.write_json(summary, folder)
+    return files.read_json(spark, folder, summary.schema)
 
 
 def company_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +137,10 @@ def as_of_line_items(spark: SparkSession, data_dir: str, as_of: str = "2022-06-3
 # --- registry and star schema ---------------------------------------------------
 
 def validate_filer_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.validate_filer_registry(read_filing_tables(spark, data_dir).filers)
+    """Quarantine unusable registry entries (written, never raised)."""
+    folder = fresh_dir(spark, "registry-quarantine")
+    registry.validate_filer_registry(read_filing_tables(spark, data_dir).filers).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +171,18 @@ def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports and views -------------------------------------------------------------
 
 def cash_flow_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report, exported as CSV with NULL written as NULL.
+
+    The rows returned are the exported file read back (the round trip is
+    exact), so the report is computed once.
+    """
+    report = cash_flow_report(spark, data_dir)
+    folder = fresh_dir(spark, "cash-flow-report")
+    files.export_report_csv(report, folder)
+    return files.read_report_csv(spark, folder, report.schema).orderBy("ticker", "fiscal_year")
+
+
+def cash_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
     return reports.cash_flow_analysis(run.fact, run.dim_company)
 
@@ -234,12 +257,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fetch log ------------------------------------------------------------------
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fetch_log.ingest_summary(read_filing_tables(spark, data_dir).fetch_attempts)
-
-
-def write_ingest_summary(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Write the per-run extraction summary as JSON (one object per run)."""
-    summary = ingest_summary(spark, data_dir)
+    """The per-run extraction summary, written as JSON (one object per run)."""
+    summary = fetch_log.ingest_summary(read_filing_tables(spark, data_dir).fetch_attempts)
+    folder = fresh_dir(spark, "ingest-summary")
     files.write_json(summary, folder)
     return files.read_json(spark, folder, summary.schema)
 
@@ -326,8 +346,8 @@ def statement_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = cash_flow_analysis(spark, data_dir)
-    folder = fresh_dir(spark, "cash_flow_report")
+    report = cash_flow_report(spark, data_dir)
+    folder = fresh_dir(spark, "cash-flow-export")
     files.export_report_csv(report, folder)
     return files.read_report_csv(spark, folder, report.schema).orderBy("ticker", "fiscal_year")
 

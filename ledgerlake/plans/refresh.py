@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators import landing, quality
+from ledgerlake.operators import landing, quality, registry
 from ledgerlake.plans import reports, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import path_exists, write_marker
@@ -58,14 +58,7 @@ def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_a
         if stage == "land":
             landing.write_landed_store(spark, tables.filer_documents, tables.fact_points, store)
         elif stage == "normalize":
-            run = FilingRun(spark, tables=tables, landed_store=store)
-            files.write_statement_csv(run.statements, f"{work_dir}/statements")
-            rows = files.read_statement_csv(spark, f"{work_dir}/statements")
-            skipped = quality.skipped_companies(run.registry, run.tickers_with_data)
-            summary = quality.normalization_summary(rows, run.registry, skipped, run.first_year, run.last_year)
-            files.write_json(summary, f"{work_dir}/normalization_summary")
-            quality.gap_report(rows).write.mode("overwrite").parquet(f"{work_dir}/gap_report")
-            skipped.write.mode("overwrite").parquet(f"{work_dir}/skipped_companies")
+            write_normalization(spark, FilingRun(spark, tables=tables, landed_store=store), work_dir)
         elif stage == "load":
             run = FilingRun(spark, tables=tables, landed_store=store)
             warehouse.load_warehouse(spark, f"{work_dir}/statements", run.registry, run.tag_map, f"{work_dir}/warehouse")
@@ -86,6 +79,27 @@ def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_a
     return read_summary(spark, work_dir)
 
 
+def write_normalization(spark: SparkSession, run: FilingRun, folder: str) -> DataFrame:
+    """Write a normalization run's outputs under ``folder``; returns the statement rows.
+
+    Outputs: one headed CSV folder per statement (``statements``), the
+    one-object summary (``normalization_summary``, JSON), the gap list, the
+    skipped companies and the quarantined registry entries.  The rows returned
+    are read back from the CSVs, so they are exactly what was written.
+    """
+    files.write_statement_csv(run.statements, f"{folder}/statements")
+    rows = files.read_statement_csv(spark, f"{folder}/statements")
+    skipped = quality.skipped_companies(run.registry, run.tickers_with_data)
+    summary = quality.normalization_summary(rows, run.registry, skipped, run.first_year, run.last_year)
+    files.write_json(summary, f"{folder}/normalization_summary")
+    quality.gap_report(rows).write.mode("overwrite").parquet(f"{folder}/gap_report")
+    skipped.write.mode("overwrite").parquet(f"{folder}/skipped_companies")
+    registry.validate_filer_registry(run.tables.filers).write.mode("overwrite").parquet(
+        f"{folder}/quarantine/registry"
+    )
+    return rows
+
+
 def read_summary(spark: SparkSession, work_dir: str) -> DataFrame:
     path = f"{work_dir}/normalization_summary"
     if not path_exists(spark, f"{path}/_SUCCESS"):

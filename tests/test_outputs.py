@@ -22,7 +22,8 @@ def test_statement_csv_round_trip_keeps_nulls_and_decimals(spark, small_dir):
 
 
 def test_report_csv_round_trip(spark, small_dir):
-    assert same(jobs.export_report_csv(spark, small_dir), jobs.cash_flow_analysis(spark, small_dir))
+    assert same(jobs.export_report_csv(spark, small_dir), jobs.cash_flow_report(spark, small_dir))
+    assert same(jobs.cash_flow_analysis(spark, small_dir), jobs.cash_flow_report(spark, small_dir))
 
 
 def test_load_is_idempotent_and_reconciles(spark, small_dir):
