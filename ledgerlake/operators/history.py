@@ -21,46 +21,72 @@ def _filing_order(filed: Column, pos: Column) -> Column:
 def restated_values(landed: DataFrame) -> DataFrame:
     """Periods reported with more than one value by the same company, tag and unit.
 
-    One shuffle on the period key, then two aggregations that reuse it: per
-    (period, value) the earliest and latest filing of that value and its
-    accession numbers, then per period.  Exact repeats cannot change any
-    result, so the input need not be deduplicated.
+    The rows are shuffled once on the period key; every later aggregation
+    and the final join group by that key or a superset, so they reuse the
+    partitioning (the exchange is shared, not repeated).  All aggregates are
+    hash aggregates: per (period, value) the earliest and latest filing, per
+    period the value count and the first and latest values, and, separately,
+    the number of distinct filings.  A missing period start is carried as a
+    flag plus a placeholder date so the key has no NULLs.  Exact repeats
+    cannot change any result, so the input need not be deduplicated.
     """
     start, end, filed = parse_date("period_start"), parse_date("period_end"), parse_date("filed")
-    key = ["ticker", "taxonomy", "tag", "unit", "period_start", "period_end"]
-    rows = landed.where(F.col("value").isNotNull()).select(
-        "ticker",
-        "taxonomy",
-        "tag",
-        "unit",
-        "value",
-        "accession_number",
-        start.alias("period_start"),
-        end.alias("period_end"),
-        _filing_order(filed, F.col("pos")).alias("filing_order"),
-        F.col("period_start").isNull().alias("_no_start"),
-    ).where(
-        F.col("period_end").isNotNull()
-        & F.col("filing_order").isNotNull()
-        & (F.col("_no_start") | F.col("period_start").isNotNull())
-    )
-    per_value = (
+    placeholder = F.lit("0001-01-01").cast("date")
+    key = ["ticker", "taxonomy", "tag", "unit", "has_start", "start_key", "period_end"]
+    rows = (
+        landed.where(F.col("value").isNotNull())
+        .select(
+            "ticker",
+            "taxonomy",
+            "tag",
+            "unit",
+            "value",
+            "accession_number",
+            F.col("period_start").isNotNull().alias("has_start"),
+            start.alias("start_date"),
+            end.alias("period_end"),
+            _filing_order(filed, F.col("pos")).alias("filing_order"),
+        )
+        .where(
+            F.col("period_end").isNotNull()
+            & F.col("filing_order").isNotNull()
+            & (~F.col("has_start") | F.col("start_date").isNotNull())
+        )
+        .withColumn("start_key", F.coalesce(F.col("start_date"), placeholder))
+        .drop("start_date")
+    )
+    # Both branches below read the same columns of this one exchange, so
+    # Spark shares it instead of shuffling the store twice.
+    by_filing = (
         rows.repartition(*key)
-        .groupBy(*key, "value")
+        .groupBy(*key, "value", "accession_number")
+        .agg(F.min("filing_order").alias("first_seen"), F.max("filing_order").alias("last_seen"))
+    )
+    per_value = by_filing.groupBy(*key, "value").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+    per_period = (
+        per_value.groupBy(*key)
         .agg(
-            F.min("filing_order").alias("first_seen"),
-            F.max("filing_order").alias("last_seen"),
-            F.collect_set("accession_number").alias("accessions"),
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.min_by("value", "first_seen").alias("first_value"),
+            F.max_by("value", "last_seen").alias("latest_value"),
         )
+        .where(F.col("distinct_values") > 1)
     )
-    per_period = per_value.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.min_by("value", "first_seen").alias("first_value"),
-        F.max_by("value", "last_seen").alias("latest_value"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("accessions")))).cast("bigint").alias("filings"),
+    filings = (
+        by_filing.groupBy(*key, "accession_number")
+        .agg(F.min("first_seen").alias("_first"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("filings"))
     )
-    return per_period.where(F.col("distinct_values") > 1).select(
-        *key,
+    return per_period.join(filings, key).select(
+        "ticker",
+        "taxonomy",
+        "tag",
+        "unit",
+        F.when(F.col("has_start"), F.col("start_key")).alias("period_start"),
+        "period_end",
         "first_value",
         "latest_value",
         (F.col("latest_value") - F.col("first_value")).cast("decimal(25,4)").alias("change"),

@@ -324,7 +324,8 @@ def approx_distinct_tags_per_company(spark: SparkSession, data_dir: str) -> Data
 
 
 def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.restated_values(FilingRun(spark, data_dir).landed())
+    # Exact repeats cannot change restatements, so the store is not deduplicated.
+    return history.restated_values(FilingRun(spark, data_dir).landed(distinct=False))
 
 
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
