@@ -328,6 +328,295 @@ SELECT ticker, taxonomy, tag, unit, pos, count(*) AS copies,
                        form, filed, frame, landed_at)) = 1 AS identical
 FROM fact_points GROUP BY ticker, taxonomy, tag, unit, pos HAVING count(*) > 1"""
 
+VALIDATE_FILER_REGISTRY = """
+WITH entries AS (SELECT DISTINCT ticker, company_name, cik, subsector FROM filers),
+conflicts AS (SELECT ticker FROM entries WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1),
+checked AS (
+    SELECT e.*, list_filter([
+        CASE WHEN ticker IS NULL THEN 'missing_ticker' END,
+        CASE WHEN company_name IS NULL THEN 'missing_company_name' END,
+        CASE WHEN cik IS NULL THEN 'missing_cik' END,
+        CASE WHEN subsector IS NULL THEN 'missing_subsector' END,
+        CASE WHEN ticker IN (SELECT ticker FROM conflicts) THEN 'conflicting_ticker' END], lambda x: x IS NOT NULL) AS reasons
+    FROM entries e
+)
+SELECT ticker, company_name, cik, subsector, reasons FROM checked WHERE len(reasons) > 0
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, ['empty_registry'] WHERE (SELECT count(*) FROM filers) = 0"""
+
+SKIPPED_COMPANIES = _with(LANDED_FACTS_CTES, REGISTRY_CTES) + """
+SELECT ticker, company_name, cik, subsector FROM valid
+WHERE ticker NOT IN (SELECT ticker FROM winners UNION SELECT ticker FROM fact_points)"""
+
+DIM_LINE_ITEM = """
+SELECT line_item, min(statement_type) AS statement_type, coalesce(min(display_name), line_item) AS display_name
+FROM line_item_tags WHERE emit GROUP BY line_item"""
+
+_CLASS = "CASE WHEN source_tag = 'MISSING' THEN 'missing' WHEN starts_with(source_tag, 'COMPUTED:') THEN 'computed' ELSE 'direct' END"
+
+PROVENANCE_BREAKDOWN = _with(*_ALL) + f"""
+SELECT statement_type, line_item, {_CLASS} AS provenance, count(*) AS rows, count(DISTINCT ticker) AS companies
+FROM statements GROUP BY ALL"""
+
+COMPANY_COVERAGE = _with(*_ALL) + f"""
+SELECT ticker,
+       count(*) FILTER (WHERE {_CLASS} = 'direct') AS direct,
+       count(*) FILTER (WHERE {_CLASS} = 'computed') AS computed,
+       count(*) FILTER (WHERE {_CLASS} = 'missing') AS missing,
+       (count(*) FILTER (WHERE {_CLASS} = 'missing'))::DOUBLE / count(*) AS missing_rate,
+       count(DISTINCT fiscal_year) FILTER (WHERE value IS NOT NULL) AS years_with_any_value
+FROM statements GROUP BY ticker"""
+
+BALANCE_SHEET_IDENTITY_CHECK = _with(*_ALL) + """
+, w AS (
+    SELECT ticker, fiscal_year,
+        max(value) FILTER (WHERE line_item = 'total_assets') AS a,
+        max(value) FILTER (WHERE line_item = 'total_liabilities') AS l,
+        max(value) FILTER (WHERE line_item = 'total_equity') AS e,
+        bool_or(line_item = 'total_liabilities' AND starts_with(source_tag, 'COMPUTED:')) AS lc
+    FROM statements WHERE line_item IN ('total_assets', 'total_liabilities', 'total_equity')
+    GROUP BY ticker, fiscal_year
+)
+SELECT ticker, fiscal_year, a AS total_assets, l AS total_liabilities, e AS total_equity,
+       (a - l - e)::DECIMAL(26,4) AS gap,
+       CASE WHEN a <> 0 THEN abs(a - l - e)::DOUBLE / abs(a)::DOUBLE END AS relative_gap,
+       lc AS liabilities_computed
+FROM w WHERE a IS NOT NULL AND l IS NOT NULL AND e IS NOT NULL"""
+
+GROSS_PROFIT_CONSISTENCY = _with(LANDED_FACTS_CTES, ANNUAL_CTES) + """
+, w AS (
+    SELECT ticker, fiscal_year,
+        max(value) FILTER (WHERE line_item = 'gross_profit') AS gp,
+        max(value) FILTER (WHERE line_item = 'total_revenue') AS rev,
+        max(value) FILTER (WHERE line_item = 'cost_of_revenue') AS cost
+    FROM resolved GROUP BY ticker, fiscal_year
+)
+SELECT ticker, fiscal_year, gp AS gross_profit, (rev - cost)::DECIMAL(25,4) AS implied,
+       (gp - (rev - cost))::DECIMAL(26,4) AS difference,
+       CASE WHEN rev <> 0 THEN abs(gp - (rev - cost))::DOUBLE / abs(rev)::DOUBLE END AS relative_difference
+FROM w WHERE gp IS NOT NULL AND rev IS NOT NULL AND cost IS NOT NULL"""
+
+_FINANCIAL_ITEMS = (
+    "total_revenue",
+    "net_income",
+    "gross_profit",
+    "cost_of_revenue",
+    "operating_income",
+    "research_and_development_expense",
+    "sga_expense",
+    "operating_cash_flow",
+    "capital_expenditures",
+)
+
+METRICS_CTES = (
+    """
+cyf AS (
+    SELECT ticker, fiscal_year, """
+    + ",\n        ".join(f"max(value) FILTER (WHERE line_item = '{i}') AS {i}" for i in _FINANCIAL_ITEMS)
+    + f"""
+    FROM fact_financials GROUP BY ticker, fiscal_year
+),
+metrics AS (
+    SELECT f.*, c.company_name, c.subsector,
+        {_ratio('f.gross_profit', 'f.total_revenue')} AS gross_margin,
+        {_ratio('f.net_income', 'f.total_revenue')} AS net_margin,
+        (f.operating_cash_flow - f.capital_expenditures)::DECIMAL(24,4) AS free_cash_flow,
+        {_ratio('f.operating_cash_flow - f.capital_expenditures', 'f.total_revenue')} AS fcf_margin,
+        {_ratio('f.operating_cash_flow', 'f.net_income')} AS cash_flow_quality_ratio,
+        {_ratio('f.total_revenue - lag(f.total_revenue) OVER w', 'lag(f.total_revenue) OVER w')} AS revenue_yoy_growth,
+        {_ratio('f.net_income - lag(f.net_income) OVER w', 'lag(f.net_income) OVER w')} AS net_income_yoy_growth,
+        CASE WHEN last_value(f.total_revenue) OVER wf <> 0 AND first_value(f.total_revenue) OVER wf <> 0
+              AND max(f.fiscal_year) OVER wf > min(f.fiscal_year) OVER wf
+              AND (last_value(f.total_revenue) OVER wf)::DOUBLE / (first_value(f.total_revenue) OVER wf)::DOUBLE >= 0
+             THEN power((last_value(f.total_revenue) OVER wf)::DOUBLE / (first_value(f.total_revenue) OVER wf)::DOUBLE,
+                        1.0 / (max(f.fiscal_year) OVER wf - min(f.fiscal_year) OVER wf)) - 1 END AS revenue_cagr_5yr
+    FROM cyf f JOIN dim_company c ON c.ticker = f.ticker
+    WINDOW w AS (PARTITION BY f.ticker ORDER BY f.fiscal_year),
+           wf AS (PARTITION BY f.ticker ORDER BY f.fiscal_year RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+medians AS (
+    SELECT subsector, fiscal_year, quantile_cont(gross_margin, 0.5) AS median_gross_margin,
+           quantile_cont(net_margin, 0.5) AS median_net_margin, count(DISTINCT ticker) AS subsector_company_count
+    FROM metrics GROUP BY subsector, fiscal_year
+)"""
+)
+
+COMPANY_YEAR_FINANCIALS = _with(*_ALL, METRICS_CTES) + "\nSELECT * FROM cyf"
+
+COMPANY_YEAR_METRICS = _with(*_ALL, METRICS_CTES) + "\nSELECT * FROM metrics"
+
+SUBSECTOR_MEDIANS = _with(*_ALL, METRICS_CTES) + "\nSELECT * FROM medians"
+
+PEER_COMPARISON = _with(*_ALL, METRICS_CTES) + f"""
+SELECT m.ticker, m.company_name, m.subsector, m.fiscal_year,
+       {_exact_ratio('m.gross_profit', 'm.total_revenue')} AS gross_margin,
+       round(s.median_gross_margin, 4) + 0.0 AS subsector_median_gross_margin,
+       round(m.gross_margin - s.median_gross_margin, 4) + 0.0 AS gross_margin_variance_vs_subsector,
+       CASE WHEN m.gross_margin IS NOT NULL THEN round(percent_rank() OVER (
+           PARTITION BY m.subsector, m.fiscal_year ORDER BY m.gross_margin ASC NULLS LAST), 4) + 0.0 END
+           AS gross_margin_percentile_in_subsector,
+       {_exact_ratio('m.net_income', 'm.total_revenue')} AS net_margin,
+       round(s.median_net_margin, 4) + 0.0 AS subsector_median_net_margin,
+       s.subsector_company_count,
+       s.subsector_company_count > 1 AS peer_comparison_available
+FROM metrics m JOIN medians s ON s.subsector = m.subsector AND s.fiscal_year = m.fiscal_year"""
+
+SUBSECTOR_YEAR_TOTALS = _with(*_ALL, METRICS_CTES) + """
+SELECT CASE WHEN GROUPING(subsector) = 1 THEN 'total' WHEN GROUPING(fiscal_year) = 1 THEN 'subsector'
+            ELSE 'subsector_year' END AS level,
+       subsector, fiscal_year,
+       sum(total_revenue)::DECIMAL(38,4) AS total_revenue, sum(net_income)::DECIMAL(38,4) AS net_income,
+       sum(operating_cash_flow)::DECIMAL(38,4) AS operating_cash_flow, count(DISTINCT ticker) AS companies
+FROM metrics GROUP BY ROLLUP (subsector, fiscal_year)"""
+
+TOP_REVENUE_COMPANIES = _with(*_ALL, METRICS_CTES) + f"""
+, ranked AS (
+    SELECT subsector, fiscal_year, ticker, total_revenue,
+           row_number() OVER (PARTITION BY subsector, fiscal_year ORDER BY total_revenue DESC, ticker) AS rank,
+           sum(total_revenue) OVER (PARTITION BY subsector, fiscal_year) AS group_total
+    FROM metrics WHERE total_revenue IS NOT NULL
+)
+SELECT subsector, fiscal_year, rank::INTEGER AS rank, ticker, total_revenue,
+       {_ratio('total_revenue', 'group_total')} AS share
+FROM ranked WHERE rank <= 10"""
+
+UNMAPPED_TAG_FREQUENCY = _with(LANDED_FACTS_CTES) + """
+SELECT taxonomy, tag, unit, count(DISTINCT ticker) AS companies, count(*) AS datapoints,
+       min(fiscal_year) AS first_year, max(fiscal_year) AS last_year
+FROM (SELECT DISTINCT * FROM landed) l
+WHERE form = '10-K'
+  AND NOT (taxonomy = 'us-gaap' AND tag IN (SELECT tag FROM line_item_tags))
+GROUP BY taxonomy, tag, unit"""
+
+PERIOD_FISCAL_YEAR_MISMATCH = _with(LANDED_FACTS_CTES) + f"""
+, r AS (
+    SELECT fiscal_year, {_date('period_end')} AS e
+    FROM (SELECT DISTINCT * FROM landed) l
+    WHERE form = '10-K' AND taxonomy = 'us-gaap' AND fiscal_year IS NOT NULL
+), c AS (
+    SELECT fiscal_year, count(*) AS rows,
+        count(*) FILTER (WHERE e >= make_date(fiscal_year, 1, 1) AND e <= make_date(fiscal_year, 12, 31) + 90) AS same_year,
+        count(*) FILTER (WHERE e < make_date(fiscal_year, 1, 1)) AS earlier,
+        count(*) FILTER (WHERE e > make_date(fiscal_year, 12, 31) + 90) AS later
+    FROM r WHERE e IS NOT NULL GROUP BY fiscal_year
+)
+SELECT *, (earlier + later)::DOUBLE / rows AS share_other FROM c"""
+
+FILING_LAG = _with(LANDED_FACTS_CTES) + f"""
+, r AS (
+    SELECT ticker, accession_number, fiscal_year, {_date('period_end')} AS e, {_date('filed')} AS f
+    FROM (SELECT DISTINCT * FROM landed) l WHERE form = '10-K'
+), ok AS (SELECT * FROM r WHERE e IS NOT NULL AND f IS NOT NULL),
+labels AS (
+    SELECT ticker, accession_number, fiscal_year, count(*) AS n FROM ok WHERE fiscal_year IS NOT NULL GROUP BY ALL
+),
+mode AS (SELECT ticker, accession_number, arg_max(fiscal_year, (n, fiscal_year)) AS fiscal_year FROM labels GROUP BY ALL),
+span AS (SELECT ticker, accession_number, max(e) AS period_end, min(f) AS filed FROM ok GROUP BY ALL)
+SELECT s.ticker, s.accession_number, m.fiscal_year, s.period_end, s.filed, (s.filed - s.period_end)::INTEGER AS lag_days
+FROM span s LEFT JOIN mode m USING (ticker, accession_number)"""
+
+MALFORMED_DATES_REPORT = _with(LANDED_FACTS_CTES) + """
+, l AS (SELECT DISTINCT * FROM landed)
+SELECT ticker, taxonomy, tag, unit, pos, field, raw_text FROM (
+    SELECT ticker, taxonomy, tag, unit, pos, 'period_start' AS field, period_start AS raw_text, 1 AS o FROM l
+    UNION ALL SELECT ticker, taxonomy, tag, unit, pos, 'period_end', period_end, 2 FROM l
+    UNION ALL SELECT ticker, taxonomy, tag, unit, pos, 'filed', filed, 3 FROM l
+) WHERE raw_text IS NOT NULL
+  AND NOT coalesce(regexp_full_match(raw_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                   AND try_strptime(raw_text, '%Y-%m-%d') IS NOT NULL, false)"""
+
+RESTATED_VALUES = _with(LANDED_FACTS_CTES) + f"""
+, r AS (
+    SELECT ticker, taxonomy, tag, unit, pos, value, accession_number, period_start IS NULL AS no_start,
+           {_date('period_start')} AS ps, {_date('period_end')} AS pe, {_date('filed')} AS fd
+    FROM landed WHERE value IS NOT NULL
+), ok AS (SELECT * FROM r WHERE pe IS NOT NULL AND fd IS NOT NULL AND (no_start OR ps IS NOT NULL))
+SELECT ticker, taxonomy, tag, unit, ps AS period_start, pe AS period_end,
+       arg_min(value, (fd, pos)) AS first_value, arg_max(value, (fd, pos)) AS latest_value,
+       (arg_max(value, (fd, pos)) - arg_min(value, (fd, pos)))::DECIMAL(25,4) AS change,
+       count(DISTINCT value) AS distinct_values, count(DISTINCT accession_number) AS filings
+FROM ok GROUP BY ticker, taxonomy, tag, unit, ps, pe HAVING count(DISTINCT value) > 1"""
+
+AMENDMENT_CHANGES = _with(LANDED_FACTS_CTES) + f"""
+, l AS (SELECT DISTINCT * FROM landed),
+orig AS (
+    SELECT ticker, taxonomy, tag, unit, fiscal_year, period_start, period_end,
+           arg_min({{'v': value, 'f': {_date('filed')}}}, ({_date('filed')} IS NULL, {_date('filed')}, pos)) AS o
+    FROM l WHERE form = '10-K' GROUP BY ALL
+)
+SELECT a.ticker, a.tag, a.unit, a.fiscal_year, a.period_end, a.pos AS amended_pos,
+       o.o.v AS original_value, a.value AS amended_value, ({_date('a.filed')} - o.o.f)::INTEGER AS days_later
+FROM l a JOIN orig o
+  ON a.ticker = o.ticker AND a.taxonomy = o.taxonomy AND a.tag = o.tag AND a.unit = o.unit
+ AND a.fiscal_year IS NOT DISTINCT FROM o.fiscal_year
+ AND a.period_start IS NOT DISTINCT FROM o.period_start AND a.period_end IS NOT DISTINCT FROM o.period_end
+WHERE a.form = '10-K/A' AND o.o.v <> a.value"""
+
+RATE_LIMIT_VIOLATIONS = """
+WITH a AS (SELECT DISTINCT run_id, attempt_id, requested_at FROM fetch_attempts)
+SELECT r.run_id, r.attempt_id, r.requested_at AS window_start, count(*) AS requests
+FROM a r JOIN a o ON o.run_id = r.run_id
+ AND o.requested_at >= r.requested_at AND o.requested_at < r.requested_at + INTERVAL 1 SECOND
+GROUP BY r.run_id, r.attempt_id, r.requested_at HAVING count(*) > 4"""
+
+BACKOFF_VIOLATIONS = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+p AS (
+    SELECT cur.run_id, cur.ticker, cur.attempt, cur.attempt_id, cur.requested_at,
+           prev.requested_at + to_milliseconds(prev.elapsed_ms) AS prev_end,
+           (power(2, cur.attempt - 1) * 1000)::BIGINT AS required_ms
+    FROM a cur JOIN a prev ON prev.run_id = cur.run_id AND prev.ticker = cur.ticker AND prev.cik = cur.cik
+     AND prev.attempt = cur.attempt - 1
+    WHERE cur.attempt > 1 AND (prev.status_code IS NULL OR prev.status_code IN (429, 503))
+)
+SELECT run_id, ticker, attempt, attempt_id, required_ms,
+       floor(date_diff('microsecond', prev_end, requested_at) / 1000)::BIGINT AS actual_ms
+FROM p WHERE date_diff('microsecond', prev_end, requested_at) < required_ms * 1000"""
+
+DENSIFY_LINE_ITEMS = _with(*_ALL) + """
+SELECT cy.ticker, cy.fiscal_year, i.statement_type, i.line_item, r.value, coalesce(r.source_tag, 'MISSING') AS source_tag
+FROM company_years cy CROSS JOIN items i
+LEFT JOIN resolved r ON r.ticker = cy.ticker AND r.fiscal_year = cy.fiscal_year AND r.line_item = i.line_item"""
+
+_PICK = """
+SELECT ticker, tag, fiscal_year, value, {start} AS period_start, period_end_date AS period_end, filed_date, accession_number, pos
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, tag, fiscal_year
+        ORDER BY period_end_date DESC NULLS LAST, filed_date ASC NULLS LAST, pos) AS rn
+    FROM annual_spans WHERE {cond} AND tag IN (SELECT tag FROM line_item_tags WHERE fact_type = '{kind}')
+) WHERE rn = 1"""
+
+RESOLVE_DURATION_FACTS = _with(LANDED_FACTS_CTES, ANNUAL_CTES) + _PICK.format(
+    start="period_start_date", cond="full_year", kind="duration"
+)
+
+RESOLVE_INSTANT_FACTS = _with(LANDED_FACTS_CTES, ANNUAL_CTES) + _PICK.format(
+    start="NULL::DATE", cond="true", kind="instant"
+)
+
+TAG_USAGE_STUDY = _with(LANDED_FACTS_CTES, ANNUAL_CTES) + """
+, chosen AS (
+    SELECT DISTINCT a.ticker, a.tag, a.fiscal_year FROM annual_spans a JOIN line_item_tags t ON a.tag = t.tag
+    WHERE t.fact_type = 'instant' OR a.full_year
+), avail AS (SELECT tag, count(*) AS available FROM chosen GROUP BY tag),
+won AS (SELECT source_tag AS tag, count(*) AS won, count(DISTINCT ticker) AS companies FROM resolved GROUP BY source_tag)
+SELECT t.line_item, t.priority, t.tag, coalesce(w.won, 0) AS won, coalesce(v.available, 0) AS available,
+       coalesce(v.available, 0) - coalesce(w.won, 0) AS shadowed, coalesce(w.companies, 0) AS companies
+FROM line_item_tags t LEFT JOIN avail v USING (tag) LEFT JOIN won w USING (tag)"""
+
+NORMALIZATION_SUMMARY = _with(*_ALL) + """
+SELECT {'start': 2019, 'end': 2023} AS fiscal_years,
+       (SELECT count(*) FROM valid) AS total_companies,
+       (SELECT coalesce(list(ticker ORDER BY ticker), []) FROM valid
+         WHERE ticker NOT IN (SELECT ticker FROM winners UNION SELECT ticker FROM fact_points)) AS companies_skipped,
+       count(*) AS total_values_attempted,
+       count(*) FILTER (WHERE source_tag <> 'MISSING' AND NOT starts_with(source_tag, 'COMPUTED:')) AS resolved_directly,
+       count(*) FILTER (WHERE starts_with(source_tag, 'COMPUTED:')) AS resolved_via_fallback,
+       count(*) FILTER (WHERE source_tag = 'MISSING') AS missing,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * (count(*) FILTER (WHERE source_tag = 'MISSING'))::DECIMAL(38,6)
+            / count(*), 1)::DOUBLE END AS missing_rate_pct
+FROM statements"""
+
 # Query name -> statement, for the jobs that have one.
 EXPECTED_SQL = {
     "land_company_facts": LAND_COMPANY_FACTS,
@@ -343,4 +632,30 @@ EXPECTED_SQL = {
     "peer_ranking": PEER_RANKING,
     "fetch_retry_outcomes": FETCH_RETRY_OUTCOMES,
     "duplicate_datapoints": DUPLICATE_DATAPOINTS,
+    "validate_filer_registry": VALIDATE_FILER_REGISTRY,
+    "skipped_companies": SKIPPED_COMPANIES,
+    "dim_line_item": DIM_LINE_ITEM,
+    "provenance_breakdown": PROVENANCE_BREAKDOWN,
+    "company_coverage": COMPANY_COVERAGE,
+    "balance_sheet_identity_check": BALANCE_SHEET_IDENTITY_CHECK,
+    "gross_profit_consistency": GROSS_PROFIT_CONSISTENCY,
+    "company_year_financials": COMPANY_YEAR_FINANCIALS,
+    "company_year_metrics": COMPANY_YEAR_METRICS,
+    "subsector_medians": SUBSECTOR_MEDIANS,
+    "peer_comparison": PEER_COMPARISON,
+    "subsector_year_totals": SUBSECTOR_YEAR_TOTALS,
+    "top_revenue_companies": TOP_REVENUE_COMPANIES,
+    "unmapped_tag_frequency": UNMAPPED_TAG_FREQUENCY,
+    "period_fiscal_year_mismatch": PERIOD_FISCAL_YEAR_MISMATCH,
+    "filing_lag": FILING_LAG,
+    "malformed_dates_report": MALFORMED_DATES_REPORT,
+    "restated_values": RESTATED_VALUES,
+    "amendment_changes": AMENDMENT_CHANGES,
+    "rate_limit_violations": RATE_LIMIT_VIOLATIONS,
+    "backoff_violations": BACKOFF_VIOLATIONS,
+    "densify_line_items": DENSIFY_LINE_ITEMS,
+    "resolve_duration_facts": RESOLVE_DURATION_FACTS,
+    "resolve_instant_facts": RESOLVE_INSTANT_FACTS,
+    "tag_usage_study": TAG_USAGE_STUDY,
+    "normalization_summary": NORMALIZATION_SUMMARY,
 }
