@@ -134,18 +134,40 @@ def write_landed_store(
 ) -> DataFrame:
     """Land newly fetched documents into the store at ``store``; returns the store's rows.
 
-    The first run seeds the store from the earlier landed rows; every run
-    then lands each ticker's latest usable document.  A run stopped part way
-    and started again ends in the same state.
+    The first run writes the earlier landed rows together with each ticker's
+    latest usable document; later runs rewrite only tickers with a newer
+    document.  A run stopped part way and started again ends in the same
+    state.
     """
-    if not store_exists(spark, store):
-        seed_landed_store(spark, fact_points, store)
     # Unusable files are listed beside the store, with their reason.
     D.document_problems(filer_documents).write.mode("overwrite").parquet(f"{store}/quarantine")
-    land_documents(spark, filer_documents, store)
+    if store_exists(spark, store):
+        land_documents(spark, filer_documents, store)
+    else:
+        create_landed_store(spark, filer_documents, fact_points, store)
     return read_landed_store(spark, store)
 
 
+def create_landed_store(spark: SparkSession, filer_documents: DataFrame, fact_points: DataFrame, store: str) -> None:
+    """Write a new store in one pass: the landed rows, then the register.
+
+    Equivalent to seeding from the earlier rows and landing the documents,
+    without writing the replaced tickers twice.  The register is written
+    last, so a stopped run has no register and is simply redone.
+    """
+    winners = D.winners_for_join(filer_documents)
+    rows = land_company_facts(filer_documents, fact_points, winners=winners)
+    rows.hint("rebalance", "ticker").write.mode("overwrite").partitionBy("ticker").parquet(_points_path(store))
+    earlier = (
+        fact_points.join(winners.select("ticker"), "ticker", "left_anti")
+        .groupBy("ticker")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .withColumn("from_document", F.lit(False))
+    )
+    documents = winners.select("ticker", F.col("fetched_at").alias("landed_at"), F.lit(True).alias("from_document"))
+    earlier.unionByName(documents).write.mode("overwrite").parquet(_register_path(store))
+
+
 def read_landed_store(spark: SparkSession, store: str) -> DataFrame:
     """Current rows of a landed store: each ticker's rows of its registered landing."""
     points = spark.read.schema(LANDED_FACT).parquet(_points_path(store))
