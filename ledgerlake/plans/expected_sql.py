@@ -50,7 +50,7 @@ docs AS (
 ),
 usable AS (
     SELECT * FROM docs
-    WHERE ticker IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE ticker IS NOT NULL AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
 winners AS (SELECT ticker, max(fetched_at) AS fetched_at FROM usable GROUP BY ticker),
 win_docs AS (
@@ -82,7 +82,10 @@ landed AS (
     FROM fact_points WHERE ticker NOT IN (SELECT ticker FROM winners)
 )"""
 
-ANNUAL_CTES = f"""
+def annual_ctes(first: int = 2019, last: int = 2023, as_of: str | None = None) -> str:
+    """Annual candidates and resolved cells; ``as_of`` drops later or undated filings."""
+    filed_cut = f" AND a.filed_date <= DATE '{as_of}'" if as_of else ""
+    return f"""
 annual AS (
     SELECT ticker, taxonomy, tag, unit, pos, period_start, period_end, value, accession_number,
            fiscal_year, fiscal_period, form, filed,
@@ -91,7 +94,7 @@ annual AS (
            {_date('filed')} AS filed_date
     FROM landed
     WHERE taxonomy = 'us-gaap' AND unit = 'USD' AND form = '10-K'
-      AND fiscal_year BETWEEN 2019 AND 2023 AND value IS NOT NULL
+      AND fiscal_year BETWEEN {first} AND {last} AND value IS NOT NULL
 ),
 annual_spans AS (
     SELECT *, (period_end_date - period_start_date)::INTEGER AS span_days,
@@ -101,7 +104,7 @@ annual_spans AS (
 candidates AS (
     SELECT a.*, t.line_item, t.fact_type, t.priority
     FROM annual_spans a JOIN line_item_tags t ON a.tag = t.tag
-    WHERE t.fact_type = 'instant' OR (t.fact_type = 'duration' AND a.full_year)
+    WHERE (t.fact_type = 'instant' OR (t.fact_type = 'duration' AND a.full_year)){filed_cut}
 ),
 resolved AS (
     SELECT ticker, fiscal_year, line_item, value::DECIMAL(24,4) AS value, tag AS source_tag,
@@ -115,6 +118,9 @@ resolved AS (
     ) WHERE rn = 1
 )"""
 
+
+ANNUAL_CTES = annual_ctes()
+
 REGISTRY_CTES = """
 entries AS (SELECT DISTINCT ticker, company_name, cik, subsector FROM filers),
 conflicts AS (SELECT ticker FROM entries WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1),
@@ -125,13 +131,15 @@ valid AS (
 ),
 dim_company AS (SELECT ticker, company_name, subsector FROM valid)"""
 
-STATEMENT_CTES = """
+def statement_ctes(first: int = 2019, last: int = 2023) -> str:
+    """Company grid, fallbacks and the statement rows for the years in scope."""
+    return """
 companies AS (
     SELECT ticker FROM valid
     WHERE ticker IN (SELECT ticker FROM winners UNION SELECT ticker FROM fact_points)
 ),
 items AS (SELECT line_item, min(statement_type) AS statement_type FROM line_item_tags WHERE emit GROUP BY line_item),
-company_years AS (SELECT c.ticker, y.range::INTEGER AS fiscal_year FROM companies c CROSS JOIN range(2019, 2024) y),
+company_years AS (SELECT c.ticker, y.range::INTEGER AS fiscal_year FROM companies c CROSS JOIN range({first}, {last_plus}) y),
 r AS (SELECT ticker, fiscal_year, line_item, value FROM resolved),
 wide AS (
     SELECT cy.ticker, cy.fiscal_year,
@@ -177,7 +185,10 @@ statements AS (
     FROM company_years cy CROSS JOIN items i
     LEFT JOIN filled f ON f.ticker = cy.ticker AND f.fiscal_year = cy.fiscal_year AND f.line_item = i.line_item
 ),
-fact_financials AS (SELECT ticker, fiscal_year, line_item, value, source_tag FROM statements)"""
+fact_financials AS (SELECT ticker, fiscal_year, line_item, value, source_tag FROM statements)""".format(first=first, last_plus=last + 1)
+
+
+STATEMENT_CTES = statement_ctes()
 
 
 def _with(*blocks: str) -> str:
@@ -447,7 +458,7 @@ COMPANY_YEAR_METRICS = _with(*_ALL, METRICS_CTES) + "\nSELECT * FROM metrics"
 
 SUBSECTOR_MEDIANS = _with(*_ALL, METRICS_CTES) + "\nSELECT * FROM medians"
 
-PEER_COMPARISON = _with(*_ALL, METRICS_CTES) + f"""
+PEER_COMPARISON_SELECT = f"""
 SELECT m.ticker, m.company_name, m.subsector, m.fiscal_year,
        {_exact_ratio('m.gross_profit', 'm.total_revenue')} AS gross_margin,
        round(s.median_gross_margin, 4) + 0.0 AS subsector_median_gross_margin,
@@ -461,6 +472,8 @@ SELECT m.ticker, m.company_name, m.subsector, m.fiscal_year,
        s.subsector_company_count > 1 AS peer_comparison_available
 FROM metrics m JOIN medians s ON s.subsector = m.subsector AND s.fiscal_year = m.fiscal_year"""
 
+PEER_COMPARISON = _with(*_ALL, METRICS_CTES) + PEER_COMPARISON_SELECT
+
 SUBSECTOR_YEAR_TOTALS = _with(*_ALL, METRICS_CTES) + """
 SELECT CASE WHEN GROUPING(subsector) = 1 THEN 'total' WHEN GROUPING(fiscal_year) = 1 THEN 'subsector'
             ELSE 'subsector_year' END AS level,
@@ -617,6 +630,244 @@ SELECT {'start': 2019, 'end': 2023} AS fiscal_years,
             / count(*), 1)::DOUBLE END AS missing_rate_pct
 FROM statements"""
 
+AS_OF_LINE_ITEMS = _with(
+    LANDED_FACTS_CTES, annual_ctes(as_of="2022-06-30"), REGISTRY_CTES, STATEMENT_CTES
+) + """
+SELECT DATE '2022-06-30' AS as_of, * FROM statements"""
+
+PEER_GROUPS_ALL_YEARS = (
+    _with(LANDED_FACTS_CTES, annual_ctes(2009, 2024), REGISTRY_CTES, statement_ctes(2009, 2024), METRICS_CTES)
+    + PEER_COMPARISON_SELECT
+)
+
+_ALL_DOC_POINTS = f"""
+all_docs AS (
+    SELECT u.file_name, u.fetched_at, u.ticker, json_transform(u.body, '{_DOC_TYPE}') AS j FROM usable u
+),
+all_tax AS (SELECT file_name, fetched_at, ticker, unnest(map_entries(j.facts)) AS e FROM all_docs),
+all_tag AS (SELECT file_name, fetched_at, ticker, e.key AS taxonomy, unnest(map_entries(e.value)) AS t FROM all_tax),
+all_unit AS (
+    SELECT file_name, fetched_at, ticker, taxonomy, t.key AS tag, unnest(map_entries(t.value.units)) AS u FROM all_tag
+),
+all_point AS (
+    SELECT file_name, fetched_at, ticker, taxonomy, tag, u.key AS unit, u.value AS pts,
+           unnest(range(len(u.value))) AS pos
+    FROM all_unit
+),
+all_points AS (
+    SELECT file_name, fetched_at, ticker, taxonomy, tag, unit, pos::INTEGER AS pos,
+           pts[pos + 1]."start" AS period_start, pts[pos + 1]."end" AS period_end,
+           pts[pos + 1].val AS value, pts[pos + 1].accn AS accession_number,
+           pts[pos + 1].fy::INTEGER AS fiscal_year, pts[pos + 1].fp AS fiscal_period,
+           pts[pos + 1].form AS form, pts[pos + 1].filed AS filed
+    FROM all_point
+)"""
+
+FLATTEN_COMPANY_FACTS = _with(LANDED_FACTS_CTES, _ALL_DOC_POINTS) + "\nSELECT * FROM all_points"
+
+UNREADABLE_DOCUMENTS = _with(LANDED_FACTS_CTES, _ALL_DOC_POINTS) + """
+, counts AS (SELECT file_name, fetched_at, count(*) AS n FROM all_points GROUP BY ALL),
+classified AS (
+    SELECT d.file_name, d.fetched_at, d.ticker,
+           CASE WHEN d.ticker IS NULL THEN 'not_companyfacts'
+                WHEN NOT CASE WHEN json_valid(d.body) THEN json_type(d.body) = 'OBJECT' ELSE false END THEN 'unparseable'
+                WHEN coalesce(c.n, 0) = 0 THEN 'empty' END AS reason
+    FROM docs d LEFT JOIN counts c ON c.file_name = d.file_name AND c.fetched_at = d.fetched_at
+),
+latest AS (SELECT ticker, max(fetched_at) AS latest FROM usable GROUP BY ticker)
+SELECT c.file_name, c.fetched_at, c.ticker, c.reason, coalesce(l.latest > c.fetched_at, false) AS superseded
+FROM classified c LEFT JOIN latest l ON l.ticker = c.ticker WHERE c.reason IS NOT NULL"""
+
+LANDED_STORE_FRESHNESS = _with(LANDED_FACTS_CTES, REGISTRY_CTES) + f"""
+, tickers AS (SELECT ticker FROM fact_points UNION SELECT ticker FROM usable),
+landed_at AS (SELECT ticker, max(landed_at) AS landed_at FROM fact_points GROUP BY ticker),
+filed AS (SELECT ticker, max({_date('filed')}) AS latest_filed FROM landed GROUP BY ticker),
+latest_doc AS (SELECT ticker, max(fetched_at) AS latest_doc FROM usable GROUP BY ticker)
+SELECT t.ticker, a.landed_at, f.latest_filed,
+       CASE WHEN a.landed_at IS NULL THEN d.latest_doc IS NOT NULL ELSE coalesce(d.latest_doc > a.landed_at, false) END
+           AS newer_document,
+       t.ticker IN (SELECT ticker FROM valid) AS registered
+FROM tickers t LEFT JOIN landed_at a USING (ticker) LEFT JOIN filed f USING (ticker) LEFT JOIN latest_doc d USING (ticker)"""
+
+INGEST_SUMMARY = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+companies AS (
+    SELECT run_id, ticker, cik, bool_or(coalesce(status_code = 200, false)) AS ok,
+           arg_max({'e': error}, (attempt, requested_at, attempt_id)).e AS error
+    FROM a GROUP BY run_id, ticker, cik
+),
+runs AS (
+    SELECT run_id, max(run_started_at) AS run_started_at,
+           arg_max(requested_at + to_milliseconds(elapsed_ms), (requested_at, requested_at + to_milliseconds(elapsed_ms))) AS run_end
+    FROM a GROUP BY run_id
+)
+SELECT r.run_id, r.run_started_at, count(*) AS total_companies,
+       coalesce(list(DISTINCT c.ticker ORDER BY c.ticker) FILTER (WHERE c.ok), []) AS succeeded,
+       coalesce(list({'ticker': c.ticker, 'cik': c.cik, 'error': c.error} ORDER BY c.ticker, c.cik, c.error)
+                FILTER (WHERE NOT c.ok), []) AS failed,
+       round_even((date_diff('microsecond', r.run_started_at, r.run_end) / 1000000.0)::DECIMAL(38,6), 1)::DOUBLE
+           AS elapsed_seconds
+FROM companies c JOIN runs r USING (run_id) GROUP BY r.run_id, r.run_started_at, r.run_end"""
+
+RUN_RESTART_COVERAGE = _with(LANDED_FACTS_CTES) + """
+, a AS (SELECT DISTINCT * FROM fetch_attempts),
+runs AS (
+    SELECT run_id, max(run_started_at) AS run_started_at,
+           arg_max({'s': status_code, 'e': error}, (requested_at, attempt_id)) AS last,
+           arg_max(requested_at + to_milliseconds(elapsed_ms), (requested_at, requested_at + to_milliseconds(elapsed_ms))) AS run_end
+    FROM a GROUP BY run_id
+),
+pairs AS (
+    SELECT s.run_id AS stopped_run_id, r.run_id AS restart_run_id, s.run_started_at AS w0, r.run_end AS w1
+    FROM runs s JOIN runs r ON r.run_id = s.run_id + 1
+    WHERE s.last.s IS NULL AND s.last.e IS NULL
+),
+t AS (
+    SELECT p.stopped_run_id, p.restart_run_id, p.w0, p.w1, a.ticker,
+           bool_or(a.run_id = p.stopped_run_id AND coalesce(a.status_code = 200, false)) AS in_stopped,
+           bool_or(a.run_id = p.restart_run_id AND coalesce(a.status_code = 200, false)) AS in_restart
+    FROM pairs p JOIN a ON a.run_id IN (p.stopped_run_id, p.restart_run_id)
+    GROUP BY ALL
+)
+SELECT t.stopped_run_id, t.restart_run_id, t.ticker, t.in_stopped, t.in_restart,
+       (SELECT count(*) FROM docs d WHERE d.ticker = t.ticker AND d.fetched_at BETWEEN t.w0 AND t.w1) AS documents
+FROM t"""
+
+def _key(*cols: str) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce({c}::VARCHAR, '')" for c in cols) + ")"
+
+
+WAREHOUSE_CTES = """
+dim_line_item AS (
+    SELECT line_item, min(statement_type) AS statement_type, coalesce(min(display_name), line_item) AS display_name
+    FROM line_item_tags WHERE emit GROUP BY line_item
+)"""
+
+CHECK_PRIMARY_KEYS = _with(*_ALL, WAREHOUSE_CTES) + f"""
+SELECT 'dim_company' AS table_name, {_key('ticker')} AS key_value, count(*) AS occurrences
+FROM dim_company GROUP BY ticker HAVING count(*) > 1 OR ticker IS NULL
+UNION ALL
+SELECT 'dim_line_item', {_key('line_item')}, count(*) FROM dim_line_item GROUP BY line_item
+HAVING count(*) > 1 OR line_item IS NULL
+UNION ALL
+SELECT 'fact_financials', {_key('ticker', 'fiscal_year', 'line_item')}, count(*) FROM fact_financials
+GROUP BY ticker, fiscal_year, line_item HAVING count(*) > 1 OR ticker IS NULL OR fiscal_year IS NULL OR line_item IS NULL"""
+
+CHECK_FOREIGN_KEYS = _with(*_ALL, WAREHOUSE_CTES) + """
+SELECT ticker, fiscal_year, line_item, 'ticker' AS missing FROM fact_financials
+WHERE ticker NOT IN (SELECT ticker FROM dim_company) OR ticker IS NULL
+UNION ALL
+SELECT ticker, fiscal_year, line_item, 'line_item' FROM fact_financials
+WHERE line_item NOT IN (SELECT line_item FROM dim_line_item) OR line_item IS NULL"""
+
+
+def _rule(table: str, key: str, column: str, rule: str, broken: str) -> str:
+    return f"SELECT '{table}' AS table_name, {key} AS row_key, '{column}' AS column_name, '{rule}' AS rule FROM {table} WHERE {broken}"
+
+
+_CK_COMPANY = _key("ticker")
+_CK_ITEM = _key("line_item")
+_CK_FACT = _key("ticker", "fiscal_year", "line_item")
+
+CHECK_COLUMN_CONSTRAINTS = _with(*_ALL, WAREHOUSE_CTES) + "\n" + "\nUNION ALL\n".join(
+    [
+        _rule("dim_company", _CK_COMPANY, c, "not_null", f"{c} IS NULL")
+        for c in ("ticker", "company_name", "subsector")
+    ]
+    + [
+        _rule("dim_company", _CK_COMPANY, c, "max_length", f"length({c}) > {n}")
+        for c, n in (("ticker", 10), ("company_name", 100), ("subsector", 50))
+    ]
+    + [
+        _rule("dim_line_item", _CK_ITEM, c, "not_null", f"{c} IS NULL")
+        for c in ("line_item", "statement_type", "display_name")
+    ]
+    + [
+        _rule("dim_line_item", _CK_ITEM, c, "max_length", f"length({c}) > {n}")
+        for c, n in (("line_item", 50), ("statement_type", 30), ("display_name", 100))
+    ]
+    + [
+        _rule(
+            "dim_line_item",
+            _CK_ITEM,
+            "statement_type",
+            "allowed_values",
+            "statement_type NOT IN ('income_statement', 'balance_sheet', 'cash_flow_statement')",
+        )
+    ]
+    + [
+        _rule("fact_financials", _CK_FACT, c, "not_null", f"{c} IS NULL")
+        for c in ("ticker", "fiscal_year", "line_item", "source_tag")
+    ]
+    + [
+        _rule("fact_financials", _CK_FACT, c, "max_length", f"length({c}) > {n}")
+        for c, n in (("ticker", 10), ("line_item", 50), ("source_tag", 150))
+    ]
+    + [_rule("fact_financials", _CK_FACT, "fiscal_year", "range", "fiscal_year NOT BETWEEN 2000 AND 2100")]
+)
+
+# Value history by brute force: normalization re-run as of every filing date.
+LINE_ITEM_VALUE_HISTORY = _with(LANDED_FACTS_CTES, ANNUAL_CTES, REGISTRY_CTES, STATEMENT_CTES) + """
+, dated AS (
+    SELECT DISTINCT c.ticker, c.fiscal_year, c.filed_date AS d FROM candidates c
+    WHERE c.filed_date IS NOT NULL AND c.ticker IN (SELECT ticker FROM companies)
+),
+picks AS (
+    SELECT * FROM (
+        SELECT d.d, c.ticker, c.fiscal_year, c.line_item, c.value::DECIMAL(24,4) AS value, c.tag AS source_tag,
+               row_number() OVER (PARTITION BY d.d, c.ticker, c.fiscal_year, c.line_item
+                   ORDER BY c.priority, c.period_end_date DESC NULLS LAST, c.filed_date, c.pos) AS rn
+        FROM dated d JOIN candidates c ON c.ticker = d.ticker AND c.fiscal_year = d.fiscal_year AND c.filed_date <= d.d
+    ) WHERE rn = 1
+),
+w AS (
+    SELECT d.d, d.ticker, d.fiscal_year,
+        max(value) FILTER (WHERE line_item = 'total_revenue') AS rev,
+        max(value) FILTER (WHERE line_item = 'cost_of_revenue') AS cost,
+        max(value) FILTER (WHERE line_item = 'gross_profit') AS gp,
+        max(value) FILTER (WHERE line_item = 'operating_income') AS oi,
+        max(value) FILTER (WHERE line_item = 'research_and_development_expense') AS rd,
+        max(value) FILTER (WHERE line_item = 'sga_expense') AS sga,
+        max(value) FILTER (WHERE line_item = 'total_liabilities') AS tl,
+        max(value) FILTER (WHERE line_item = 'current_liabilities') AS cl,
+        max(value) FILTER (WHERE line_item = 'noncurrent_liabilities') AS ncl
+    FROM dated d LEFT JOIN picks p ON p.d = d.d AND p.ticker = d.ticker AND p.fiscal_year = d.fiscal_year
+    GROUP BY d.d, d.ticker, d.fiscal_year
+),
+f AS (
+    SELECT *, CASE WHEN gp IS NULL AND rev IS NOT NULL AND cost IS NOT NULL THEN (rev - cost)::DECIMAL(24,4) END AS gp_c
+    FROM w
+),
+vals AS (
+    SELECT d, ticker, fiscal_year, line_item, value, source_tag FROM picks
+    UNION ALL SELECT d, ticker, fiscal_year, 'gross_profit', gp_c, 'COMPUTED: total_revenue - cost_of_revenue'
+        FROM f WHERE gp_c IS NOT NULL
+    UNION ALL SELECT d, ticker, fiscal_year, 'operating_income', (coalesce(gp, gp_c) - rd - sga)::DECIMAL(24,4),
+        'COMPUTED: gross_profit - research_and_development_expense - sga_expense'
+        FROM f WHERE oi IS NULL AND coalesce(gp, gp_c) IS NOT NULL AND rd IS NOT NULL AND sga IS NOT NULL
+    UNION ALL SELECT d, ticker, fiscal_year, 'total_liabilities', (cl + ncl)::DECIMAL(24,4),
+        'COMPUTED: current_liabilities + LiabilitiesNoncurrent'
+        FROM f WHERE tl IS NULL AND cl IS NOT NULL AND ncl IS NOT NULL
+),
+grid AS (
+    SELECT d.d, d.ticker, d.fiscal_year, i.line_item, v.value, coalesce(v.source_tag, 'MISSING') AS source_tag
+    FROM dated d CROSS JOIN items i
+    LEFT JOIN vals v ON v.d = d.d AND v.ticker = d.ticker AND v.fiscal_year = d.fiscal_year AND v.line_item = i.line_item
+),
+marked AS (
+    SELECT *, lag({'v': value, 's': source_tag}) OVER (PARTITION BY ticker, fiscal_year, line_item ORDER BY d) AS prev
+    FROM grid
+),
+starts AS (
+    SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM {'v': value, 's': source_tag}
+),
+runs AS (
+    SELECT ticker, fiscal_year, line_item, d AS valid_from,
+           lead(d) OVER (PARTITION BY ticker, fiscal_year, line_item ORDER BY d) AS valid_to, value, source_tag
+    FROM starts
+)
+SELECT * FROM runs WHERE value IS NOT NULL"""
+
 # Query name -> statement, for the jobs that have one.
 EXPECTED_SQL = {
     "land_company_facts": LAND_COMPANY_FACTS,
@@ -658,4 +909,15 @@ EXPECTED_SQL = {
     "resolve_instant_facts": RESOLVE_INSTANT_FACTS,
     "tag_usage_study": TAG_USAGE_STUDY,
     "normalization_summary": NORMALIZATION_SUMMARY,
+    "as_of_line_items": AS_OF_LINE_ITEMS,
+    "peer_groups_all_years": PEER_GROUPS_ALL_YEARS,
+    "flatten_company_facts": FLATTEN_COMPANY_FACTS,
+    "unreadable_documents": UNREADABLE_DOCUMENTS,
+    "landed_store_freshness": LANDED_STORE_FRESHNESS,
+    "ingest_summary": INGEST_SUMMARY,
+    "run_restart_coverage": RUN_RESTART_COVERAGE,
+    "check_primary_keys": CHECK_PRIMARY_KEYS,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "check_column_constraints": CHECK_COLUMN_CONSTRAINTS,
+    "line_item_value_history": LINE_ITEM_VALUE_HISTORY,
 }
