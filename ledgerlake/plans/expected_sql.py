@@ -868,6 +868,107 @@ runs AS (
 )
 SELECT * FROM runs WHERE value IS NOT NULL"""
 
+STATEMENT_CSV_ROUND_TRIP = NORMALIZE_STATEMENTS
+
+EXPORT_REPORT_CSV = CASH_FLOW_ANALYSIS
+
+LOAD_WAREHOUSE = _with(*_ALL) + "\nSELECT * FROM fact_financials"
+
+RECONCILE_LOAD = _with(*_ALL) + """
+SELECT count(*) AS rows_read, count(*) AS rows_stored, true AS matches FROM statements"""
+
+INCREMENTAL_FACT_UPSERT = _with(*_ALL) + """
+SELECT *, ticker IN (SELECT ticker FROM winners) AS changed FROM fact_financials"""
+
+REFRESH_FINANCIALS = _with(*_ALL) + """
+SELECT (SELECT count(*) FROM valid) AS total_companies,
+       count(*) AS total_values_attempted,
+       count(*) FILTER (WHERE source_tag <> 'MISSING' AND NOT starts_with(source_tag, 'COMPUTED:')) AS resolved_directly,
+       count(*) FILTER (WHERE starts_with(source_tag, 'COMPUTED:')) AS resolved_via_fallback,
+       count(*) FILTER (WHERE source_tag = 'MISSING') AS missing,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * (count(*) FILTER (WHERE source_tag = 'MISSING'))::DECIMAL(38,6)
+            / count(*), 1)::DOUBLE END AS missing_rate_pct
+FROM statements"""
+
+STREAM_LAND_COMPANY_FACTS = LAND_COMPANY_FACTS
+
+STREAM_FETCH_STATUS = """
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts)
+SELECT run_id, ticker, cik, count(*)::INTEGER AS attempts,
+       CASE WHEN bool_or(coalesce(status_code = 200, false)) THEN 'succeeded'
+            WHEN arg_max({'e': error}, (attempt, requested_at, attempt_id)).e IS NOT NULL THEN 'failed'
+            ELSE 'interrupted' END AS outcome,
+       arg_max({'e': error}, (attempt, requested_at, attempt_id)).e AS last_error
+FROM a GROUP BY run_id, ticker, cik"""
+
+REFETCH_CHANGES = _with(LANDED_FACTS_CTES) + """
+, old AS (
+    SELECT DISTINCT ticker, taxonomy, tag, unit, pos, period_start, period_end, value, accession_number,
+           fiscal_year, fiscal_period, form, filed
+    FROM fact_points WHERE ticker IN (SELECT ticker FROM winners)
+), new AS (
+    SELECT ticker, taxonomy, tag, unit, pos, period_start, period_end, value, accession_number,
+           fiscal_year, fiscal_period, form, filed
+    FROM doc_points
+), cmp AS (
+    SELECT coalesce(n.ticker, o.ticker) AS ticker, n.ticker IS NOT NULL AS in_new, o.ticker IS NOT NULL AS in_old,
+           (n.period_start, n.period_end, n.value, n.accession_number, n.fiscal_year, n.fiscal_period, n.form, n.filed)
+           IS NOT DISTINCT FROM
+           (o.period_start, o.period_end, o.value, o.accession_number, o.fiscal_year, o.fiscal_period, o.form, o.filed)
+           AS same
+    FROM new n FULL OUTER JOIN old o
+      ON n.ticker = o.ticker AND n.taxonomy = o.taxonomy AND n.tag = o.tag AND n.unit = o.unit AND n.pos = o.pos
+)
+SELECT ticker,
+       count(*) FILTER (WHERE in_new AND NOT in_old) AS added,
+       count(*) FILTER (WHERE in_old AND NOT in_new) AS dropped,
+       count(*) FILTER (WHERE in_old AND in_new AND NOT same) AS changed,
+       count(*) FILTER (WHERE in_old AND in_new AND same) AS same
+FROM cmp WHERE ticker IN (SELECT ticker FROM fact_points) GROUP BY ticker"""
+
+MARGIN_OUTLIERS = _with(*_ALL, METRICS_CTES) + """
+, g AS (
+    SELECT ticker, subsector, fiscal_year, gross_margin,
+           quantile_cont(gross_margin, 0.5) OVER (PARTITION BY subsector, fiscal_year) AS subsector_median
+    FROM metrics WHERE gross_margin IS NOT NULL
+), d AS (
+    SELECT *, quantile_cont(abs(gross_margin - subsector_median), 0.5) OVER (PARTITION BY subsector, fiscal_year) AS mad
+    FROM g
+), scored AS (
+    SELECT *, CASE WHEN mad <> 0 THEN (gross_margin - subsector_median) / mad END AS score FROM d
+)
+SELECT ticker, subsector, fiscal_year, gross_margin, subsector_median, mad, score FROM scored WHERE abs(score) > 3"""
+
+PUBLISH_SEMANTIC_VIEWS = _with(*_ALL, METRICS_CTES) + """
+SELECT 'company_year_financials' AS view_name, (SELECT count(*) FROM cyf) AS row_count
+UNION ALL SELECT 'company_year_metrics', (SELECT count(*) FROM metrics)
+UNION ALL SELECT 'subsector_medians', (SELECT count(*) FROM medians)
+UNION ALL SELECT 'peer_comparison',
+    (SELECT count(*) FROM metrics m JOIN medians s ON s.subsector = m.subsector AND s.fiscal_year = m.fiscal_year)"""
+
+REGISTRY_ENTITY_GROUPS = """
+WITH RECURSIVE pairs AS (
+    SELECT ticker, cik FROM filers UNION ALL SELECT ticker, cik FROM fetch_attempts
+), ends AS (
+    SELECT CASE WHEN ticker IS NOT NULL THEN 'ticker:' || ticker END AS a,
+           CASE WHEN cik IS NOT NULL THEN 'cik:' || cik::VARCHAR END AS b
+    FROM pairs
+), nodes AS (
+    SELECT a AS node FROM ends WHERE a IS NOT NULL UNION SELECT b FROM ends WHERE b IS NOT NULL
+), edges AS (
+    SELECT a AS src, b AS dst FROM ends WHERE a IS NOT NULL AND b IS NOT NULL
+    UNION SELECT b, a FROM ends WHERE a IS NOT NULL AND b IS NOT NULL
+), reach(node, root) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT e.dst, r.root FROM reach r JOIN edges e ON e.src = r.node
+), groups AS (
+    SELECT node, min(root COLLATE "binary") AS group_id FROM reach GROUP BY node
+)
+SELECT regexp_extract(node, '^([a-z]+):', 1) AS node_type, regexp_extract(node, '^[a-z]+:(.*)$', 1) AS node_value,
+       group_id, count(*) OVER (PARTITION BY group_id) AS group_size
+FROM groups"""
+
 # Query name -> statement, for the jobs that have one.
 EXPECTED_SQL = {
     "land_company_facts": LAND_COMPANY_FACTS,
@@ -920,4 +1021,16 @@ EXPECTED_SQL = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS,
     "check_column_constraints": CHECK_COLUMN_CONSTRAINTS,
     "line_item_value_history": LINE_ITEM_VALUE_HISTORY,
+    "statement_csv_round_trip": STATEMENT_CSV_ROUND_TRIP,
+    "export_report_csv": EXPORT_REPORT_CSV,
+    "load_warehouse": LOAD_WAREHOUSE,
+    "reconcile_load": RECONCILE_LOAD,
+    "incremental_fact_upsert": INCREMENTAL_FACT_UPSERT,
+    "refresh_financials": REFRESH_FINANCIALS,
+    "stream_land_company_facts": STREAM_LAND_COMPANY_FACTS,
+    "stream_fetch_status": STREAM_FETCH_STATUS,
+    "refetch_changes": REFETCH_CHANGES,
+    "margin_outliers": MARGIN_OUTLIERS,
+    "publish_semantic_views": PUBLISH_SEMANTIC_VIEWS,
+    "registry_entity_groups": REGISTRY_ENTITY_GROUPS,
 }
