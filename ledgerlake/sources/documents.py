@@ -22,6 +22,26 @@ from ledgerlake.settings import COMPANYFACTS_SUFFIX
 _NAME_PATTERN = "^(.+)" + COMPANYFACTS_SUFFIX.replace(".", "\\.") + "$"
 
 
+def read_document_files(spark, folder: str) -> DataFrame:
+    """Fetched documents stored as files: one row per ``*_companyfacts.json``.
+
+    Each file is read whole as text (one row per file, split across tasks by
+    file) and shaped like ``filer_documents``: its name, its modification time
+    as the fetch time, and its body.  Other files in the folder, such as a run
+    summary, are skipped by the name filter.
+    """
+    raw = (
+        spark.read.option("wholetext", True)
+        .option("pathGlobFilter", "*" + COMPANYFACTS_SUFFIX)
+        .text(folder)
+    )
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def companyfacts_ticker(file_name: Column | str = "file_name") -> Column:
     """Ticker from a document's file name (case kept); NULL for other files."""
     col = F.col(file_name) if isinstance(file_name, str) else file_name
