@@ -25,8 +25,13 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def unrounded(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient as a double, unrounded (views keep full precision)."""
-    return ratio(numerator, denominator).cast("double")
+    """The quotient as a double, unrounded (views keep full precision).
+
+    Both amounts are converted to double first (correctly rounded), so the
+    result is within a couple of ulps of the exact ratio even for very small
+    ratios, where a fixed-scale decimal quotient would lose digits.
+    """
+    return F.try_divide(col_(numerator).cast("double"), col_(denominator).cast("double"))
 
 
 def rounded(value: Column | str, places: int = RATIO_PLACES) -> Column:
@@ -62,6 +67,11 @@ def growth_exact(current: Column | str, previous: Column | str) -> Column:
     return ratio(col_(current) - col_(previous), previous)
 
 
+def growth(current: Column | str, previous: Column | str) -> Column:
+    """Unrounded signed growth as a double."""
+    return unrounded(col_(current) - col_(previous), previous)
+
+
 def power_or_null(base: Column, exponent: Column) -> Column:
     """``base ** exponent`` with NULL where the power is undefined (negative base)."""
     b = base.cast("double")
@@ -70,13 +80,13 @@ def power_or_null(base: Column, exponent: Column) -> Column:
 
 def fixed_anchor_cagr(start_revenue: Column, end_revenue: Column, years: int) -> Column:
     """``(end / start) ** (1 / years) - 1``; -1 when end revenue is 0."""
-    return power_or_null(ratio(end_revenue, start_revenue), F.lit(1.0 / years)) - F.lit(1.0)
+    return power_or_null(unrounded(end_revenue, start_revenue), F.lit(1.0 / years)) - F.lit(1.0)
 
 
 def observed_span_cagr(first: Column, last: Column, first_year: Column, last_year: Column) -> Column:
     """Growth rate over the observed span; NULL for a zero endpoint or one year."""
     span = F.nullif(last_year - first_year, F.lit(0))
-    base = ratio(F.nullif(last, F.lit(0)), F.nullif(first, F.lit(0)))
+    base = unrounded(F.nullif(last, F.lit(0)), F.nullif(first, F.lit(0)))
     return power_or_null(base, F.lit(1.0) / span) - F.lit(1.0)
 
 

@@ -183,7 +183,7 @@ def balance_sheet_identity_check(rows: DataFrame) -> DataFrame:
         "total_liabilities",
         "total_equity",
         gap.alias("gap"),
-        F.try_divide(F.abs(gap), F.abs(F.col("total_assets"))).cast("double").alias("relative_gap"),
+        F.try_divide(F.abs(gap).cast("double"), F.abs(F.col("total_assets")).cast("double")).alias("relative_gap"),
         is_computed(F.col("total_liabilities_source")).alias("liabilities_computed"),
     )
 
@@ -202,5 +202,7 @@ def gross_profit_consistency(resolved: DataFrame) -> DataFrame:
         F.col("gross_profit").cast(AMOUNT).alias("gross_profit"),
         implied.alias("implied"),
         diff.alias("difference"),
-        F.try_divide(F.abs(diff), F.abs(F.col("total_revenue"))).cast("double").alias("relative_difference"),
+        F.try_divide(F.abs(diff).cast("double"), F.abs(F.col("total_revenue")).cast("double")).alias(
+            "relative_difference"
+        ),
     )

@@ -62,10 +62,10 @@ def company_year_metrics(financials: DataFrame, companies: DataFrame) -> DataFra
         M.unrounded("gross_profit", "total_revenue").alias("gross_margin"),
         M.unrounded("net_income", "total_revenue").alias("net_margin"),
         M.free_cash_flow().alias("free_cash_flow"),
-        M.fcf_margin_exact().cast("double").alias("fcf_margin"),
-        M.cash_flow_quality_exact().cast("double").alias("cash_flow_quality_ratio"),
-        M.growth_exact(F.col("total_revenue"), prev_rev).cast("double").alias("revenue_yoy_growth"),
-        M.growth_exact(F.col("net_income"), prev_ni).cast("double").alias("net_income_yoy_growth"),
+        M.unrounded(M.free_cash_flow(), "total_revenue").alias("fcf_margin"),
+        M.unrounded("operating_cash_flow", "net_income").alias("cash_flow_quality_ratio"),
+        M.growth(F.col("total_revenue"), prev_rev).alias("revenue_yoy_growth"),
+        M.growth(F.col("net_income"), prev_ni).alias("net_income_yoy_growth"),
         M.observed_span_cagr(
             F.first_value("total_revenue").over(whole),
             F.last_value("total_revenue").over(whole),
