@@ -40,3 +40,34 @@ def test_report_item_filter_and_columns_reach_stored_fact_scan(spark, small_dir,
 def test_tag_map_is_broadcast(spark, small_dir):
     text = plan_text(FilingRun(spark, small_dir).resolved)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def window_partitions(df):
+    """Partition columns of every window operator in the physical plan."""
+    import json
+
+    plan = df._jdf.queryExecution().executedPlan()
+    if "Adaptive" in plan.getClass().getName():
+        plan = plan.inputPlan()
+    specs = []
+    for node in json.loads(plan.toJSON()):
+        if node["class"].endswith("WindowExec"):
+            specs.append([expr[0].get("name") for expr in node["partitionSpec"]])
+    return specs
+
+
+def test_no_datapoint_window_is_global_or_per_ticker(spark, small_dir):
+    # One company may hold a large share of all datapoints, so windows over
+    # datapoints must partition below the ticker.
+    for name in (
+        "resolve_line_items",
+        "resolve_duration_facts",
+        "resolve_instant_facts",
+        "line_item_value_history",
+        "rate_limit_violations",
+        "backoff_violations",
+    ):
+        specs = window_partitions(getattr(jobs, name)(spark, small_dir))
+        assert specs, name
+        for spec in specs:
+            assert len(spec) >= 2, (name, spec)
