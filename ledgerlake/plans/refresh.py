@@ -10,7 +10,6 @@ overwrites its own outputs, so redoing it duplicates nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import landing, quality, registry
@@ -116,6 +115,3 @@ _SUMMARY_COUNTS = (
     "missing_rate_pct",
 )
 
-
-def summary_counts(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in _SUMMARY_COUNTS])
