@@ -164,17 +164,18 @@ def statement_rows(
 
 
 def fallback_values(filled: DataFrame, rules=S.FALLBACK_RULES) -> DataFrame:
-    """The values filled by formula, with their operands and whether they chain."""
-    parts = [
-        filled.select(
-            "ticker",
-            "fiscal_year",
-            F.lit(rule.target).alias("line_item"),
-            F.col(_fill_column(rule)).alias("fill"),
-        )
-        for rule in rules
-    ]
-    stacked = reduce(DataFrame.unionByName, parts)
+    """The values filled by formula, with their operands and whether they chain.
+
+    One pass: the rules' fill columns are exploded side by side instead of
+    reading the filled frame once per rule.
+    """
+    fills = F.array(
+        *[
+            F.struct(F.lit(rule.target).alias("line_item"), F.col(_fill_column(rule)).alias("fill"))
+            for rule in rules
+        ]
+    )
+    stacked = filled.select("ticker", "fiscal_year", F.inline(fills))
     computed = stacked.where(is_computed(F.col("fill.source_tag")))
     return computed.select(
         "ticker",
