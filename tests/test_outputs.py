@@ -66,11 +66,15 @@ def test_stream_fetch_status_equals_batch(spark, medium_dir):
 
 
 def test_refresh_resumes_after_stop(spark, small_dir):
+    fresh = refresh.refresh_financials(spark, small_dir, fresh_dir(spark, "test-refresh-full"))
+    for stage in ("land", "load"):
+        stopped = fresh_dir(spark, f"test-refresh-{stage}")
+        refresh.refresh_financials(spark, small_dir, stopped, stop_after=stage)
+        assert same(refresh.refresh_financials(spark, small_dir, stopped), fresh)
     work = fresh_dir(spark, "test-refresh")
     refresh.refresh_financials(spark, small_dir, work, stop_after="normalize")
     assert not path_exists(spark, f"{work}/_DONE_load")
     resumed = refresh.refresh_financials(spark, small_dir, work)
-    fresh = refresh.refresh_financials(spark, small_dir, fresh_dir(spark, "test-refresh-full"))
     assert same(resumed, fresh)
     stored = warehouse.read_fact(spark, f"{work}/warehouse")
     assert same(stored, FilingRun(spark, small_dir).fact)
