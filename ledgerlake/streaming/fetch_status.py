@@ -40,10 +40,27 @@ def fetch_log_stream(spark: SparkSession, folder: str, file_glob: str = "*", fil
     )
 
 
-def fetch_status(log: DataFrame) -> DataFrame:
-    """Streaming aggregate: attempts, outcome and last error per run and company."""
+def fetch_status(log: DataFrame, late_limit: str | None = None) -> DataFrame:
+    """Streaming aggregate: attempts, outcome and last error per run and company.
+
+    By default every seen ``attempt_id`` stays in the deduplication state, so
+    a repeat is ignored however late it arrives.  With ``late_limit`` (for
+    example ``"1 day"``) ids are kept only within that watermark on
+    ``requested_at``, which bounds the state for a log that never ends; a
+    repeat arriving later than the limit would then be counted again.
+    """
     last = F.struct("attempt", "requested_at", "attempt_id")
-    agg = log.dropDuplicates(["attempt_id"]).groupBy("run_id", "ticker", "cik").agg(
+    if late_limit is None:
+        unique = log.dropDuplicates(["attempt_id"])
+    else:
+        # Watermarks need a zoned timestamp; the session-zone shift of the
+        # wall-clock time does not change which ids are within the limit.
+        unique = (
+            log.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
+            .withWatermark("_event_time", late_limit)
+            .dropDuplicatesWithinWatermark(["attempt_id"])
+        )
+    agg = unique.groupBy("run_id", "ticker", "cik").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("succeeded"),
         F.max_by(F.struct("status_code", "error"), last).alias("last"),
@@ -61,7 +78,9 @@ def fetch_status(log: DataFrame) -> DataFrame:
     )
 
 
-def stream_fetch_status(spark: SparkSession, log: DataFrame, work_dir: str) -> DataFrame:
+def stream_fetch_status(
+    spark: SparkSession, log: DataFrame, work_dir: str, late_limit: str | None = None
+) -> DataFrame:
     """Run the status stream over the available log; returns the final table."""
     out = f"{work_dir}/fetch_status"
 
@@ -69,7 +88,7 @@ def stream_fetch_status(spark: SparkSession, log: DataFrame, work_dir: str) -> D
         batch.write.mode("overwrite").parquet(out)
 
     query = (
-        fetch_status(log)
+        fetch_status(log, late_limit)
         .writeStream.outputMode("complete")
         .foreachBatch(write_table)
         .option("checkpointLocation", f"{work_dir}/_checkpoint/fetch_status")

@@ -82,3 +82,14 @@ def test_refresh_resumes_after_stop(spark, small_dir):
     summary = resumed.collect()[0]
     assert summary.total_values_attempted == summary.resolved_directly + summary.resolved_via_fallback + summary.missing
     assert spark.read.parquet(f"{work}/reports/core_ratios").where(F.col("ticker").isNull()).count() == 0
+
+
+def test_stream_fetch_status_with_bounded_dedupe_state(spark, medium_dir):
+    from ledgerlake.streaming import fetch_status as status
+
+    log = status.fetch_log_stream(spark, medium_dir, file_glob="fetch_attempts.parquet")
+    got = status.stream_fetch_status(spark, log, fresh_dir(spark, "test-status"), late_limit="1 day")
+    batch = jobs.fetch_retry_outcomes(spark, medium_dir).select(
+        "run_id", "ticker", "cik", "attempts", "outcome", "last_error"
+    )
+    assert same(got, batch)
