@@ -294,11 +294,12 @@ def _annual_reports(run: FilingRun) -> DataFrame:
 
 def tag_usage_study(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
-    annual = run.annual()
-    chosen = resolve.resolve_duration_facts(annual, run.tag_map).unionByName(
-        resolve.resolve_instant_facts(annual, run.tag_map)
+    # A tag is available for a company-year exactly when the per-tag choice
+    # has a datapoint there, i.e. when an eligible candidate exists.
+    available = (
+        resolve.line_item_candidates(run.annual(), run.tag_map).select("tag", "ticker", "fiscal_year").distinct()
     )
-    return studies.tag_usage_study(run.tag_map, run.resolved, chosen)
+    return studies.tag_usage_study(run.tag_map, run.resolved, available)
 
 
 def unmapped_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
