@@ -16,6 +16,7 @@ from ledgerlake.llm import (
     decontamination,
     html_text,
     licenses,
+    ngram_lm,
     quality,
     secrets,
     sentencepiece_codec,
@@ -118,3 +119,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences and licence notices in the documents, with their places."""
     return licenses.scan(read_table(spark, data_dir, "documents"), licenses.known_digests(spark))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word pairs of all other documents predict each document."""
+    return ngram_lm.scores(read_table(spark, data_dir, "documents"))
