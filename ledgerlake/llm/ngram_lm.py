@@ -152,28 +152,40 @@ def _pairs(corpus: Corpus):
     return of
 
 
-def _gathered(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """The pairs of a partition: text ids, first and second words; and the sums already known by text."""
-    docs, first, second, summed, sums = [], [], [], [], []
-    for row in rows.to_pylist():
-        ids = np.frombuffer(row["docs"], dtype=np.int64)
+@dataclass(frozen=True)
+class _Gathered:
+    """The pairs of a partition, each with the place of its text in ``ids``, and the sums known so far."""
+
+    ids: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    sums: np.ndarray
+
+    def with_scores(self, scores: np.ndarray) -> np.ndarray:
+        """Sums by text after adding a row of scores for each pair."""
+        added = [np.bincount(self.at, column, minlength=len(self.ids)) for column in scores.T]
+        return self.sums + np.stack(added, axis=1)
+
+
+def _gathered(table: pa.Table) -> _Gathered:
+    rows = table.to_pylist()
+    docs = [np.frombuffer(row["docs"], dtype=np.int64) for row in rows]
+    ids = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *docs]))
+    sums = np.zeros((len(ids), SUMS))
+    none = np.zeros(0, dtype=np.uint64)
+    at, first, second = [none.astype(np.int64)], [none], [none]
+    for row, own in zip(rows, docs, strict=True):
+        places = np.searchsorted(ids, own)
         if row["sums"]:
-            summed.append(ids)
-            sums.append(np.frombuffer(row["sums"], dtype=np.float64).reshape(-1, SUMS))
+            np.add.at(sums, places, np.frombuffer(row["sums"], dtype=np.float64).reshape(-1, SUMS))
             continue
         words = _unpack(row["second"])
         wide = len(row["at"]) == 4 * len(words)
-        docs.append(ids[np.frombuffer(row["at"], dtype="<u4" if wide else "<u2")])
+        at.append(places[np.frombuffer(row["at"], dtype="<u4" if wide else "<u2")])
         first.append(np.repeat(_unpack(row["first"]), np.frombuffer(row["runs"], dtype="<u4")))
         second.append(words)
-    none = np.zeros(0, dtype=np.uint64)
-    return (
-        np.concatenate([none.astype(np.int64), *docs]),
-        np.concatenate([none, *first]),
-        np.concatenate([none, *second]),
-        np.concatenate([none.astype(np.int64), *summed]),
-        np.concatenate([np.zeros((0, SUMS)), *sums]),
-    )
+    return _Gathered(ids, np.concatenate(at), np.concatenate(first), np.concatenate(second), sums)
 
 
 def _counts_of(words: np.ndarray, corpus: Corpus, table: pa.Table) -> np.ndarray:
@@ -184,37 +196,38 @@ def _counts_of(words: np.ndarray, corpus: Corpus, table: pa.Table) -> np.ndarray
     return counts[order[np.searchsorted(known, words, sorter=order)]]
 
 
-def _summed(docs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the value columns by text."""
-    ids, at = np.unique(docs, return_inverse=True)
-    return ids, np.stack([np.bincount(at, column, minlength=len(ids)) for column in values.T], axis=1)
-
-
 def _repeats(keys: np.ndarray) -> np.ndarray:
     """For each key, how often it occurs."""
     _, at, counts = np.unique(keys, return_inverse=True, return_counts=True)
     return counts[at]
 
 
+def _in_other_texts(pairs: _Gathered) -> np.ndarray:
+    """For each pair, how often texts other than its own have it."""
+    key = _mixed(pairs.first * np.uint64(0x9E3779B97F4A7C15) + pairs.second)
+    counts = _repeats(key)
+    shared = counts > 1
+    counts[shared] -= _repeats(_mixed(key[shared] * np.uint64(31) + pairs.at[shared].astype(np.uint64)))
+    return np.where(shared, counts, 0)
+
+
 def _score_pairs(corpus: Corpus):
     """Scores of the pairs of a partition; pairs that no other text has go on with their second word."""
 
-    def of(pairs: pa.Table, words: pa.Table) -> pa.Table:
-        docs, first, second, _, _ = _gathered(pairs)
-        if not len(docs):
+    def of(table: pa.Table, words: pa.Table) -> pa.Table:
+        pairs = _gathered(table)
+        if not len(pairs.at):
             return pa.Table.from_batches([_batch([])])
-        pair = _mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
-        elsewhere = _repeats(pair) - _repeats(_mixed(pair * np.uint64(31) + docs.astype(np.uint64)))
+        first, second, elsewhere = pairs.first, pairs.second, _in_other_texts(pairs)
         hit = elsewhere > 0
         frequent = ~hit & np.isin(second, corpus.hot)
         left = ~hit & ~frequent
-        scores = np.stack([np.zeros(len(docs)), ~hit, np.ones(len(docs))], axis=1)
+        scores = np.stack([np.zeros(len(hit)), ~hit, np.ones(len(hit))], axis=1)
         scores[hit, 0] = np.log(elsewhere[hit] / _counts_of(first[hit], corpus, words))
         scores[frequent, 0] = np.log(BACKOFF * _counts_of(second[frequent], corpus, words[:0]) / corpus.words)
-        ids, sums = _summed(docs, scores)
-        done = {"part": pairs["part"][0].as_py(), "docs": ids.tobytes(), "sums": sums.tobytes()}
+        done = {"part": table["part"][0].as_py(), "docs": pairs.ids.tobytes(), "sums": pairs.with_scores(scores).tobytes()}
         none = np.zeros(int(left.sum()), dtype=np.uint64)
-        rest = _packed_pairs(corpus.part(second[left], none), ids, np.searchsorted(ids, docs[left]), second[left], none)
+        rest = _packed_pairs(corpus.part(second[left], none), pairs.ids, pairs.at[left], second[left], none)
         return pa.Table.from_batches([_batch([done | dict.fromkeys(("at", "first", "runs", "second"), b""), *rest])])
 
     return of
@@ -223,14 +236,13 @@ def _score_pairs(corpus: Corpus):
 def _score_words(corpus: Corpus):
     """Adds the scores of single words to the sums that come along."""
 
-    def of(rows: pa.Table, words: pa.Table) -> pa.Table:
-        docs, word, _, summed, sums = _gathered(rows)
-        scores = np.zeros((len(docs), SUMS))
-        scores[:, 0] = np.log(BACKOFF * _counts_of(word, corpus, words) / corpus.words) if len(docs) else 0
-        ids, totals = _summed(np.concatenate((summed, docs)), np.concatenate((sums, scores)))
-        return pa.table(
-            {"id": ids, "log_score": totals[:, 0], "backed_off": totals[:, 1].astype(np.int64), "words": totals[:, 2].astype(np.int64)}
-        )
+    def of(table: pa.Table, words: pa.Table) -> pa.Table:
+        rows = _gathered(table)
+        scores = np.zeros((len(rows.at), SUMS))
+        if len(rows.at):
+            scores[:, 0] = np.log(BACKOFF * _counts_of(rows.first, corpus, words) / corpus.words)
+        log_score, backed_off, n = rows.with_scores(scores).T
+        return pa.table({"id": rows.ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": n.astype(int)})
 
     return of
 
