@@ -8,8 +8,8 @@ it.
 The tables of counts are partitioned by hash.  Each text is taken apart into
 its word pairs, which travel to the partition of their first word, where its
 count and those of all pairs that it starts are known.  Pairs that nothing else
-has go on to the partition of their second word.  What a partition finds is
-summed by text.
+has go on to the partition of their second word.  What the partitions find
+comes together in blocks of texts and is summed by text.
 
 Pairs travel as packed arrays, a few thousand to a row, since a row for each
 would cost several times the bytes.  Words that make up more than a thousandth
@@ -241,12 +241,30 @@ def _score_words(corpus: Corpus):
         scores = np.zeros((len(rows.at), SUMS))
         if len(rows.at):
             scores[:, 0] = np.log(BACKOFF * _counts_of(rows.first, corpus, words) / corpus.words)
-        log_score, backed_off, n = rows.with_scores(scores).T
-        return pa.table({"id": rows.ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": n.astype(int)})
+        sums, block = rows.with_scores(scores), _mixed(rows.ids.astype(np.uint64)) % np.uint64(corpus.parts)
+        order = np.argsort(block, kind="stable")
+        blocks, starts = np.unique(block[order], return_index=True)
+        of_block = np.split(order, starts[1:]) if len(blocks) else []
+        return pa.table(
+            {
+                "block": blocks.astype(np.int64),
+                "docs": pa.array([rows.ids[at].tobytes() for at in of_block], pa.binary()),
+                "sums": pa.array([sums[at].tobytes() for at in of_block], pa.binary()),
+            }
+        )
 
     return of
 
 
+def _sum_texts(rows: pa.Table) -> pa.Table:
+    """A row for each text of a block with its sums over all partitions."""
+    docs = np.concatenate([np.frombuffer(packed, dtype=np.int64) for packed in rows["docs"].to_pylist()])
+    sums = np.concatenate([np.frombuffer(p, dtype=np.float64).reshape(-1, SUMS) for p in rows["sums"].to_pylist()])
+    ids, at = np.unique(docs, return_inverse=True)
+    log_score, backed_off, words = (np.bincount(at, column) for column in sums.T)
+    return pa.table({"id": ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": words.astype(int)})
+
+
 def scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_words, n_backed_off, log_score, mean_log_score) for each id of ``docs``.
 
@@ -269,10 +287,8 @@ def scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     rare = counts.where(F.col("n") * HOT_SHARE <= total).select(part_of("word").alias("part"), "word", "n")
     by_part = rare.groupBy("part")
     pairs = texts.mapInArrow(_pairs(corpus), PACKED).groupBy("part").cogroup(by_part).applyInArrow(_score_pairs(corpus), PACKED)
-    found = pairs.groupBy("part").cogroup(by_part).applyInArrow(
-        _score_words(corpus), "id long, log_score double, backed_off long, words long"
-    )
-    summed = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("log_score", "backed_off", "words")))
+    found = pairs.groupBy("part").cogroup(by_part).applyInArrow(_score_words(corpus), "block long, docs binary, sums binary")
+    summed = found.groupBy("block").applyInArrow(_sum_texts, "id long, log_score double, backed_off long, words long")
     zero = F.lit(0).cast("long")
     return (
         given.select(id_column)
