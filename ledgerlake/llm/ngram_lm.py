@@ -84,6 +84,35 @@ def _unpack(packed: bytes) -> np.ndarray:
     return ids.view("<u8").ravel()
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed; text ids go as steps and sums column by column, which repeat themselves."""
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+
+
+def _ids_packed(ids: np.ndarray) -> bytes:
+    return _squeezed(np.diff(ids, prepend=np.int64(0)))
+
+
+def _ids_unpacked(packed: bytes) -> np.ndarray:
+    import zstandard
+
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), dtype=np.int64))
+
+
+def _sums_packed(sums: np.ndarray) -> bytes:
+    """Log scores in single precision, and the counts."""
+    return _squeezed(np.concatenate((sums[:, :1].T.astype("<f4").view("<u4"), sums[:, 1:].T.astype("<u4"))))
+
+
+def _sums_unpacked(packed: bytes) -> np.ndarray:
+    import zstandard
+
+    columns = np.frombuffer(zstandard.decompress(packed), dtype="<u4").reshape(SUMS, -1)
+    return np.concatenate((columns[:1].view("<f4"), columns[1:]), dtype=np.float64).T
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Texts with words, as ids and word arrays, about a million words at a time."""
     docs, texts, size = [], [], 0
@@ -124,7 +153,7 @@ def _packed_pairs(part, doc_ids, at, first, second) -> Iterator[dict]:
         words, runs = np.unique(first[start:end], return_counts=True)
         yield {
             "part": int(part[start]),
-            "docs": doc_ids[used].tobytes(),
+            "docs": _ids_packed(doc_ids[used]),
             "sums": b"",
             "at": where.astype("<u2" if len(used) <= 1 << 16 else "<u4").tobytes(),
             "first": _pack(words),
@@ -170,7 +199,7 @@ class _Gathered:
 
 def _gathered(table: pa.Table) -> _Gathered:
     rows = table.to_pylist()
-    docs = [np.frombuffer(row["docs"], dtype=np.int64) for row in rows]
+    docs = [_ids_unpacked(row["docs"]) for row in rows]
     ids = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *docs]))
     sums = np.zeros((len(ids), SUMS))
     none = np.zeros(0, dtype=np.uint64)
@@ -178,7 +207,7 @@ def _gathered(table: pa.Table) -> _Gathered:
     for row, own in zip(rows, docs, strict=True):
         places = np.searchsorted(ids, own)
         if row["sums"]:
-            np.add.at(sums, places, np.frombuffer(row["sums"], dtype=np.float64).reshape(-1, SUMS))
+            np.add.at(sums, places, _sums_unpacked(row["sums"]))
             continue
         words = _unpack(row["second"])
         wide = len(row["at"]) == 4 * len(words)
@@ -225,7 +254,7 @@ def _score_pairs(corpus: Corpus):
         scores = np.stack([np.zeros(len(hit)), ~hit, np.ones(len(hit))], axis=1)
         scores[hit, 0] = np.log(elsewhere[hit] / _counts_of(first[hit], corpus, words))
         scores[frequent, 0] = np.log(BACKOFF * _counts_of(second[frequent], corpus, words[:0]) / corpus.words)
-        done = {"part": table["part"][0].as_py(), "docs": pairs.ids.tobytes(), "sums": pairs.with_scores(scores).tobytes()}
+        done = {"part": table["part"][0].as_py(), "docs": _ids_packed(pairs.ids), "sums": _sums_packed(pairs.with_scores(scores))}
         none = np.zeros(int(left.sum()), dtype=np.uint64)
         rest = _packed_pairs(corpus.part(second[left], none), pairs.ids, pairs.at[left], second[left], none)
         return pa.Table.from_batches([_batch([done | dict.fromkeys(("at", "first", "runs", "second"), b""), *rest])])
@@ -248,8 +277,8 @@ def _score_words(corpus: Corpus):
         return pa.table(
             {
                 "block": blocks.astype(np.int64),
-                "docs": pa.array([rows.ids[at].tobytes() for at in of_block], pa.binary()),
-                "sums": pa.array([sums[at].tobytes() for at in of_block], pa.binary()),
+                "docs": pa.array([_ids_packed(rows.ids[at]) for at in of_block], pa.binary()),
+                "sums": pa.array([_sums_packed(sums[at]) for at in of_block], pa.binary()),
             }
         )
 
@@ -258,8 +287,8 @@ def _score_words(corpus: Corpus):
 
 def _sum_texts(rows: pa.Table) -> pa.Table:
     """A row for each text of a block with its sums over all partitions."""
-    docs = np.concatenate([np.frombuffer(packed, dtype=np.int64) for packed in rows["docs"].to_pylist()])
-    sums = np.concatenate([np.frombuffer(p, dtype=np.float64).reshape(-1, SUMS) for p in rows["sums"].to_pylist()])
+    docs = np.concatenate([_ids_unpacked(packed) for packed in rows["docs"].to_pylist()])
+    sums = np.concatenate([_sums_unpacked(packed) for packed in rows["sums"].to_pylist()])
     ids, at = np.unique(docs, return_inverse=True)
     log_score, backed_off, words = (np.bincount(at, column) for column in sums.T)
     return pa.table({"id": ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": words.astype(int)})
