@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import is_bad_date, parse_date
 from ledgerlake.schemas import DATAPOINT_KEY, LANDED_COLUMNS, LANDED_FACT
-from ledgerlake.session import bounded_broadcast, path_exists
+from ledgerlake.session import newest_version
 from ledgerlake.sources import documents as D
 
 
@@ -65,7 +65,7 @@ def _register_path(store: str) -> str:
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
-    return path_exists(spark, f"{_register_path(store)}/_SUCCESS")
+    return newest_version(spark, _register_path(store)) > 0
 
 
 def seed_landed_store(spark: SparkSession, fact_points: DataFrame, store: str) -> None:
@@ -84,12 +84,20 @@ def seed_landed_store(spark: SparkSession, fact_points: DataFrame, store: str) -
         .agg(F.max("landed_at").alias("landed_at"))
         .withColumn("from_document", F.lit(False))
         .write.mode("overwrite")
-        .parquet(_register_path(store))
+        .parquet(f"{_register_path(store)}/1")
     )
 
 
 def read_register(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(_register_path(store))
+    """The newest completely written version of the register."""
+    folder = _register_path(store)
+    return spark.read.parquet(f"{folder}/{newest_version(spark, folder)}")
+
+
+def _write_register(register: DataFrame, store: str) -> None:
+    folder = _register_path(store)
+    version = newest_version(register.sparkSession, folder) + 1
+    register.write.mode("overwrite").parquet(f"{folder}/{version}")
 
 
 def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> DataFrame:
@@ -97,13 +105,14 @@ def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> Dat
     store holds for their ticker; returns the keys that were landed.
 
     Only partitions of tickers with a newer document are rewritten (dynamic
-    partition overwrite), and the register is replaced afterwards, staged in
-    a sibling folder because it is computed from itself.  Running the same
+    partition overwrite), and a new version of the register is written afterwards.  A run
+    that stops in between leaves the last version, so the next one lands the same
+    documents again.  Running the same
     call twice leaves the same store: the second time nothing is newer.
     """
     register = read_register(spark, store)
     candidates = D.winning_documents(documents)
-    newer = bounded_broadcast(
+    newer = (
         candidates.join(register, "ticker", "left")
         .where(
             F.col("from_document").isNull()
@@ -111,6 +120,7 @@ def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> Dat
             | (candidates["fetched_at"] > register["landed_at"])
         )
         .select("ticker", candidates["fetched_at"])
+        .checkpoint()
     )
     fresh = D.winning_datapoints(documents, newer)
     (
@@ -123,9 +133,7 @@ def land_documents(spark: SparkSession, documents: DataFrame, store: str) -> Dat
     merged = register.join(newer.select("ticker"), "ticker", "left_anti").unionByName(
         newer.select("ticker", F.col("fetched_at").alias("landed_at"), F.lit(True).alias("from_document"))
     )
-    staged = f"{store}/register_next"
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(_register_path(store))
+    _write_register(merged, store)
     return newer
 
 
@@ -165,14 +173,16 @@ def create_landed_store(spark: SparkSession, filer_documents: DataFrame, fact_po
         .withColumn("from_document", F.lit(False))
     )
     documents = winners.select("ticker", F.col("fetched_at").alias("landed_at"), F.lit(True).alias("from_document"))
-    earlier.unionByName(documents).write.mode("overwrite").parquet(_register_path(store))
+    _write_register(earlier.unionByName(documents), store)
 
 
 def read_landed_store(spark: SparkSession, store: str) -> DataFrame:
-    """Current rows of a landed store: each ticker's rows of its registered landing."""
+    """Current rows of a landed store: of a ticker landed from a document that
+    landing's rows, of any other all rows that it came with."""
     points = spark.read.schema(LANDED_FACT).parquet(_points_path(store))
-    register = read_register(spark, store).select("ticker", "landed_at")
-    return points.join(register, ["ticker", "landed_at"], "left_semi").select(*LANDED_COLUMNS)
+    register = read_register(spark, store).select("ticker", F.col("landed_at").alias("registered"), "from_document")
+    current = points.join(register, "ticker").where(~F.col("from_document") | (F.col("landed_at") == F.col("registered")))
+    return current.select(*LANDED_COLUMNS)
 
 
 # --- store diagnostics ------------------------------------------------------

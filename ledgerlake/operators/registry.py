@@ -78,13 +78,13 @@ def _node(kind: str, value) -> "F.Column":
     return F.when(value.isNotNull(), F.concat(F.lit(kind + ":"), value.cast("string")))
 
 
-def registry_entity_groups(filers: DataFrame, fetch_attempts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def registry_entity_groups(filers: DataFrame, fetch_attempts: DataFrame) -> DataFrame:
     """Connected components of tickers and registrant numbers that share a row.
 
     Nodes are labelled 'ticker:<t>' and 'cik:<n>'; each group is named by its
-    smallest label in binary string order.  Labels spread along links one hop
-    per round (each round is a join and a grouped minimum, pre-aggregated
-    map-side) until no label changes.  Every round's labels are checkpointed
+    smallest label in binary string order.  In each round a node takes the
+    smallest label of its neighbours and then that label's own label, until no
+    label changes; the second step makes labels leap along chains.  Every round's labels are checkpointed
     to the shared checkpoint folder, which cuts the growing lineage and lets a
     lost executor recompute from the last round instead of the first.
     """
@@ -96,23 +96,25 @@ def registry_entity_groups(filers: DataFrame, fetch_attempts: DataFrame, max_rou
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).checkpoint()
     labels = nodes.select("node", F.col("node").alias("group_id")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("group_id")
         )
+        nearest = labels.unionByName(offers).groupBy("node").agg(F.min("group_id").alias("group_id"))
+        onward = labels.select(F.col("node").alias("group_id"), F.col("group_id").alias("onward"))
         updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("group_id").alias("group_id")).checkpoint()
+            nearest.join(onward, "group_id")
+            .select("node", F.least("group_id", "onward").alias("group_id"))
+            .checkpoint()
         )
-        changed = (
+        changed = not (
             updated.alias("u")
             .join(labels.alias("l"), "node")
             .where(F.col("u.group_id") != F.col("l.group_id"))
-            .limit(1)
-            .count()
+            .isEmpty()
         )
         labels = updated
-        if changed == 0:
-            break
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select(
         F.regexp_extract("node", "^([a-z]+):", 1).alias("node_type"),

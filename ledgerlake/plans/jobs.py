@@ -173,13 +173,14 @@ def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_flow_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report, exported as CSV with NULL written as NULL.
 
-    The rows returned are the exported file read back (the round trip is
-    exact), so the report is computed once.
+    The report is computed once and kept as Parquet, from which the CSV is
+    written and the rows returned.
     """
-    report = cash_flow_report(spark, data_dir)
     folder = fresh_dir(spark, "cash-flow-report")
-    files.export_report_csv(report, folder)
-    return files.read_report_csv(spark, folder, report.schema).orderBy("ticker", "fiscal_year")
+    cash_flow_report(spark, data_dir).write.parquet(f"{folder}/rows")
+    report = spark.read.parquet(f"{folder}/rows")
+    files.export_report_csv(report, f"{folder}/csv")
+    return report.orderBy("ticker", "fiscal_year")
 
 
 def cash_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ WAREHOUSE_TABLES = ("dim_company", "dim_line_item", "fact_financials")
 
 # Column rules whose findings are reported but do not stop a load: registry
 # labels longer than the report limits do not break keys or joins.
-NON_BLOCKING = (("dim_company", "max_length"),)
+NON_BLOCKING = (("dim_company", "company_name", "max_length"), ("dim_company", "subsector", "max_length"))
 
 
 class WarehouseCheckError(RuntimeError):
@@ -57,8 +57,9 @@ def check_findings(tables: dict[str, DataFrame]) -> DataFrame:
 
 def blocking(findings: DataFrame) -> DataFrame:
     cond = F.lit(False)
-    for table, rule in NON_BLOCKING:
-        cond = cond | ((F.col("check") == "column") & (F.col("table_name") == table) & (F.col("rule") == rule))
+    for table, column, rule in NON_BLOCKING:
+        found = (F.col("check") == "column") & (F.col("table_name") == table) & (F.col("rule") == rule)
+        cond = cond | (found & F.coalesce(F.col("detail").endswith(f":{column}"), F.lit(False)))
     return findings.where(~cond)
 
 

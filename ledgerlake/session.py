@@ -1,15 +1,10 @@
-"""Session-level helpers: shared work folders, file checks and bounded broadcasts."""
+"""Session-level helpers: shared work folders and versions of stored tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Per-company key tables (one short row per company) are broadcast when they
-# hold at most this many rows; beyond it the join falls back to a shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,14 +45,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The frame is cached first so the check and the join read it once.  Larger
-    frames are returned as they are and joined by shuffle (AQE may still pick
-    a broadcast at run time if they turn out small).
-    """
-    cached = df.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """Number of the newest completely written version in ``folder``; 0 if there is none."""
+    fs, hpath = _hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    versions = sorted((int(name) for name in names if name.isdigit()), reverse=True)
+    return next((n for n in versions if path_exists(spark, f"{folder}/{n}/_SUCCESS")), 0)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import COMPANY_FACTS, LANDED_COLUMNS
-from ledgerlake.session import bounded_broadcast
 from ledgerlake.settings import COMPANYFACTS_SUFFIX
 
 _NAME_PATTERN = "^(.+)" + COMPANYFACTS_SUFFIX.replace(".", "\\.") + "$"
@@ -49,9 +48,10 @@ def companyfacts_ticker(file_name: Column | str = "file_name") -> Column:
 
 
 def is_json_object(body: Column | str = "body") -> Column:
-    """True when the text is valid JSON holding one object."""
+    """True when the text is valid JSON holding one object and nothing after it."""
     col = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(col).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.json_object_keys(col).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def document_index(filer_documents: DataFrame) -> DataFrame:
@@ -236,5 +236,5 @@ def document_problems(filer_documents: DataFrame) -> DataFrame:
 
 
 def winners_for_join(filer_documents: DataFrame) -> DataFrame:
-    """The winning-document keys, broadcast after a size check."""
-    return bounded_broadcast(winning_documents(filer_documents))
+    """The winning-document keys; Spark picks the join from their size at run time."""
+    return winning_documents(filer_documents)
