@@ -1,8 +1,8 @@
 """The metric formulas, each defined once and shared by reports and views.
 
-Amounts are ``decimal(24,4)``.  Dividing two such decimals keeps 13-14
-fractional digits, so a ratio is exact before it is rounded half away from
-zero to four places as the last step.  A zero or NULL divisor gives NULL.
+Amounts are ``decimal(24,4)``.  Reported ratios are rounded half away from zero
+to four places; the remainder of the division decides the half, so no digit is
+lost on the way.  A zero or NULL divisor gives NULL.
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Exact decimal quotient; NULL for a NULL operand or a zero divisor."""
-    return F.try_divide(col_(numerator), col_(denominator))
-
-
 def unrounded(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, unrounded (views keep full precision).
 
@@ -40,7 +35,13 @@ def rounded(value: Column | str, places: int = RATIO_PLACES) -> Column:
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    return rounded(ratio(numerator, denominator))
+    """The quotient of two amounts, rounded exactly; NULL for a NULL operand or a zero divisor."""
+    n, d = col_(numerator), F.nullif(F.abs(col_(denominator)), F.lit(0).cast(AMOUNT))
+    scaled = F.abs(n) * F.lit(10**RATIO_PLACES)
+    rest = scaled % d
+    steps = (scaled - rest) / d + F.when(rest >= d - rest, 1).otherwise(0)
+    signed = F.when((n < 0) == (col_(denominator) < 0), steps).otherwise(-steps)
+    return signed.cast("double") / F.lit(10.0**RATIO_PLACES)
 
 
 def difference(a: Column | str, b: Column | str) -> Column:
@@ -54,17 +55,9 @@ def free_cash_flow(ocf="operating_cash_flow", capex="capital_expenditures") -> C
     return difference(ocf, capex)
 
 
-def fcf_margin_exact() -> Column:
-    return ratio(free_cash_flow(), "total_revenue")
-
-
-def cash_flow_quality_exact() -> Column:
-    return ratio("operating_cash_flow", "net_income")
-
-
-def growth_exact(current: Column | str, previous: Column | str) -> Column:
+def rounded_growth(current: Column | str, previous: Column | str) -> Column:
     """Signed growth ``(x - prev) / prev``; recovery from a loss is negative."""
-    return ratio(col_(current) - col_(previous), previous)
+    return rounded_ratio(difference(current, previous), previous)
 
 
 def growth(current: Column | str, previous: Column | str) -> Column:

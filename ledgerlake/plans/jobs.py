@@ -3,6 +3,8 @@ returns the job's result as a DataFrame (lazy unless the job writes files)."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,7 +252,9 @@ def audit_sample_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = FilingRun(spark, data_dir, first_year=S.FULL_HISTORY_FIRST_YEAR, last_year=S.FULL_HISTORY_LAST_YEAR)
+    # Fiscal years may run one ahead of the calendar.
+    last_year = datetime.date.today().year + 1
+    run = FilingRun(spark, data_dir, first_year=S.FULL_HISTORY_FIRST_YEAR, last_year=last_year)
     return reports.revenue_forecast(run.metrics)
 
 

@@ -1,15 +1,18 @@
 """End-to-end refresh: land documents, normalize, load, report, publish.
 
 Each stage reads what the previous stage wrote under ``work_dir`` and marks
-itself done with an empty ``_DONE_<stage>`` file after its outputs are
-complete.  A run stopped at any point and started again with the same work
-folder skips finished stages and redoes the interrupted one; every stage
-overwrites its own outputs, so redoing it duplicates nothing.
+itself done with an empty file ``_DONE/<input version>/<stage>`` after its
+outputs are complete.  A run stopped at any point and started again with the
+same work folder skips finished stages and redoes the interrupted one; every
+stage overwrites its own outputs, so redoing it duplicates nothing.  Newly
+fetched documents, or a changed registry or tag map, make a new input version:
+all stages run again, and landing rewrites only companies with a newer document.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import landing, quality, registry
@@ -17,7 +20,7 @@ from ledgerlake.plans import reports, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import path_exists, write_marker
 from ledgerlake.sources import files
-from ledgerlake.sources.tables import read_filing_tables
+from ledgerlake.sources.tables import FilingTables, read_filing_tables
 
 STAGES = ("land", "normalize", "load", "reports")
 
@@ -35,12 +38,19 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _done(spark: SparkSession, work_dir: str, stage: str) -> bool:
-    return path_exists(spark, f"{work_dir}/_DONE_{stage}")
+def input_version(tables: FilingTables) -> str:
+    """Names the documents, registry and tag map of a refresh; equal for equal rows in any order."""
 
+    def folded(table: DataFrame) -> int:
+        row = F.xxhash64(*table.columns)
+        return table.agg(F.xxhash64(F.count("*"), F.bit_xor(row), F.sum(F.shiftrightunsigned(row, 32)))).first()[0]
 
-def _finish(spark: SparkSession, work_dir: str, stage: str) -> None:
-    write_marker(spark, f"{work_dir}/_DONE_{stage}")
+    fetched = tables.filer_documents.select("file_name", "fetched_at")
+    return "-".join(f"{folded(table) % 2**64:016x}" for table in (fetched, tables.filers, tables.line_item_tags))
+
+
+def done_marker(work_dir: str, version: str, stage: str) -> str:
+    return f"{work_dir}/_DONE/{version}/{stage}"
 
 
 def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_after: str | None = None) -> DataFrame:
@@ -51,8 +61,9 @@ def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_a
     """
     tables = read_filing_tables(spark, data_dir)
     store = f"{work_dir}/landed"
+    version = input_version(tables)
     for stage in STAGES:
-        if _done(spark, work_dir, stage):
+        if path_exists(spark, done_marker(work_dir, version, stage)):
             continue
         if stage == "land":
             landing.write_landed_store(spark, tables.filer_documents, tables.fact_points, store)
@@ -68,7 +79,7 @@ def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_a
             reports.core_ratios(fact, companies).write.mode("overwrite").parquet(f"{work_dir}/reports/core_ratios")
             reports.trend_analysis(fact, companies).write.mode("overwrite").parquet(f"{work_dir}/reports/trend_analysis")
             reports.peer_ranking(fact, companies).write.mode("overwrite").parquet(f"{work_dir}/reports/peer_ranking")
-        _finish(spark, work_dir, stage)
+        write_marker(spark, done_marker(work_dir, version, stage))
         if stage == stop_after:
             return read_summary(spark, work_dir)
     fact = warehouse.read_fact(spark, f"{work_dir}/warehouse")

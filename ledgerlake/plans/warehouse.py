@@ -112,12 +112,14 @@ def upsert_tickers(spark: SparkSession, fact: DataFrame, changed: DataFrame, tab
 
     Only partitions of changed tickers are rewritten (dynamic partition
     overwrite), so repeating the same merge changes nothing.  A changed ticker
-    without new rows is hidden on read.  Returns the merged table with a
-    ``changed`` flag per row.
+    without new rows is overwritten with one row that has no fiscal year, which
+    readers skip.  Returns the merged table with a ``changed`` flag per row.
     """
-    new_rows = fact.join(changed, "ticker", "left_semi")
+    changed = changed.select("ticker").distinct()
     (
-        new_rows.hint("rebalance", "ticker")
+        changed.join(fact, "ticker", "left")
+        .select(*FACT_COLUMNS)
+        .hint("rebalance", "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ticker")
@@ -126,11 +128,8 @@ def upsert_tickers(spark: SparkSession, fact: DataFrame, changed: DataFrame, tab
     schema = T.StructType(
         [f for f in FACT_SCHEMA.fields if f.name != "ticker"] + [T.StructField("ticker", T.StringType())]
     )
-    stored = spark.read.schema(schema).parquet(table)
-    vanished = changed.join(new_rows.select("ticker").distinct(), "ticker", "left_anti")
-    flags = changed.select("ticker", F.lit(True).alias("changed"))
-    return (
-        stored.join(vanished, "ticker", "left_anti")
-        .join(flags, "ticker", "left")
-        .select(*FACT_COLUMNS, F.coalesce(F.col("changed"), F.lit(False)).alias("changed"))
+    stored = spark.read.schema(schema).parquet(table).where("fiscal_year is not null")
+    flags = changed.withColumn("changed", F.lit(True))
+    return stored.join(flags, "ticker", "left").select(
+        *FACT_COLUMNS, F.coalesce(F.col("changed"), F.lit(False)).alias("changed")
     )

@@ -1,9 +1,10 @@
 """Ratios, growth rates, medians and percentile ranks on hand-made company-years."""
 
-from decimal import Decimal
+from decimal import ROUND_DOWN, Decimal
 
 from pyspark.sql import types as T
 
+from ledgerlake.functions import metrics
 from ledgerlake.plans import reports, semantic
 
 FACT = T.StructType(
@@ -31,6 +32,15 @@ def test_margin_is_exact_before_rounding(spark):
     assert row.gross_margin == 0.1234
 
 
+def test_ratios_next_to_a_half_round_exactly(spark):
+    revenue = Decimal("99999999999999999999.9999")
+    below = (revenue * Decimal("0.12345")).quantize(Decimal("0.0001"), ROUND_DOWN)
+    amounts = [(below, revenue), (below + Decimal("0.0001"), revenue), (Decimal("-12345"), Decimal(100000)), (Decimal(1), None)]
+    rows = spark.createDataFrame(list(enumerate(amounts)), "id int, of struct<n:decimal(24,4),d:decimal(24,4)>")
+    got = rows.select("id", metrics.rounded_ratio("of.n", "of.d")).orderBy("id").collect()
+    assert [r[1] for r in got] == [0.1234, 0.1235, -0.1235, None]
+
+
 def test_zero_revenue_gives_null_margins(spark):
     f = fact(spark, [("A", 2020, "gross_profit", 5), ("A", 2020, "total_revenue", 0), ("A", 2020, "net_income", 1)])
     dim = spark.createDataFrame([("A", "A Co", "S")], DIM)

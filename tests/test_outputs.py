@@ -7,6 +7,7 @@ from ledgerlake.operators import landing
 from ledgerlake.plans import jobs, refresh, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import fresh_dir, path_exists
+from ledgerlake.sources.tables import read_filing_tables
 from ledgerlake.sources import files
 
 
@@ -73,7 +74,9 @@ def test_refresh_resumes_after_stop(spark, small_dir):
         assert same(refresh.refresh_financials(spark, small_dir, stopped), fresh)
     work = fresh_dir(spark, "test-refresh")
     refresh.refresh_financials(spark, small_dir, work, stop_after="normalize")
-    assert not path_exists(spark, f"{work}/_DONE_load")
+    version = refresh.input_version(read_filing_tables(spark, small_dir))
+    assert path_exists(spark, refresh.done_marker(work, version, "normalize"))
+    assert not path_exists(spark, refresh.done_marker(work, version, "load"))
     resumed = refresh.refresh_financials(spark, small_dir, work)
     assert same(resumed, fresh)
     stored = warehouse.read_fact(spark, f"{work}/warehouse")

@@ -1,13 +1,18 @@
 """Documents, groups, reports and load checks on inputs with awkward content."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.registry import registry_entity_groups
+from ledgerlake.plans import warehouse
 from ledgerlake.plans.warehouse import blocking
+from ledgerlake.schemas import LANDED_FACT
 from ledgerlake.session import newest_version
 from ledgerlake.sources import files
 from ledgerlake.sources.documents import is_json_object
+from ledgerlake.streaming import landing as landing_stream
 
 
 def test_only_one_json_object_counts(spark):
@@ -46,3 +51,29 @@ def test_an_unfinished_version_is_not_read(spark, tmp_path):
     spark.range(1).write.parquet(f"{folder}/1")
     (tmp_path / "register" / "2").mkdir()
     assert newest_version(spark, folder) == 1
+
+
+def test_a_removed_company_stays_removed(spark, tmp_path):
+    table, schema = str(tmp_path / "fact"), "ticker string, fiscal_year int, line_item string, value decimal(24,4), source_tag string"
+    stored = spark.createDataFrame([("A", 2020, "x", None, "T"), ("B", 2020, "x", None, "T")], schema)
+    warehouse.seed_ticker_table(stored, table)
+    without_a = stored.where("ticker = 'B'")
+    for changed in ("A", "B"):
+        merged = warehouse.upsert_tickers(spark, without_a, spark.createDataFrame([(changed,)], "ticker string"), table)
+        assert [r.ticker for r in merged.collect()] == ["B"]
+
+
+def test_superseded_looks_across_batches(spark, tmp_path):
+    def document(ticker, day, body):
+        return (f"{ticker}_companyfacts.json", datetime(2024, 1, day), body)
+
+    for name, row in {"1": document("A", 1, "{"), "2": document("A", 2, "{}"), "3": document("A", 3, "{")}.items():
+        spark.createDataFrame([row], landing_stream.DOCUMENT_SCHEMA).write.parquet(str(tmp_path / "in" / name))
+    documents = spark.readStream.schema(landing_stream.DOCUMENT_SCHEMA).option("maxFilesPerTrigger", 1)
+    landing_stream.stream_land_company_facts(
+        spark, documents.parquet(str(tmp_path / "in" / "*")), spark.createDataFrame([], LANDED_FACT), str(tmp_path / "work")
+    )
+    found = landing_stream.read_quarantine(spark, str(tmp_path / "work")).collect()
+    assert sorted((r.fetched_at.day, r.reason, r.superseded) for r in found) == [
+        (1, "unparseable", True), (2, "empty", False), (3, "unparseable", False)
+    ]
