@@ -36,13 +36,14 @@ def is_computed(source_tag: Column | str = "source_tag") -> Column:
 
 
 def company_year_cells(resolved: DataFrame) -> DataFrame:
-    """One row per company-year: ``cells`` maps line_item -> (value, source_tag)."""
+    """One row per company-year: ``cells`` maps line_item -> (value, source_tag),
+    ``periods`` maps it to (period_start, period_end)."""
+
+    def by_item(*fields: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("line_item", F.struct(*fields).alias("cell"))))
+
     return resolved.groupBy("ticker", "fiscal_year").agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct("line_item", F.struct("value", "source_tag").alias("cell"))
-            )
-        ).alias("cells")
+        by_item("value", "source_tag").alias("cells"), by_item("period_start", "period_end").alias("periods")
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings as S
 from ledgerlake.functions.dates import parse_date
+from ledgerlake.functions.metrics import unrounded
 from ledgerlake.operators.derive import apply_fallbacks, statement_rows
 from ledgerlake.operators.resolve import line_item_candidates
 
 
-def _filing_order(filed: Column, pos: Column) -> Column:
+def filing_order(filed: Column, pos: Column) -> Column:
     """One sortable number for (filing date, position), so that earliest and
     latest filings are plain hash-aggregated minima and maxima."""
     days = F.datediff(filed, F.lit("1970-01-01").cast("date")).cast("bigint")
@@ -45,7 +46,7 @@ def restated_values(landed: DataFrame) -> DataFrame:
             F.col("period_start").isNotNull().alias("has_start"),
             start.alias("start_date"),
             end.alias("period_end"),
-            _filing_order(filed, F.col("pos")).alias("filing_order"),
+            filing_order(filed, F.col("pos")).alias("filing_order"),
         )
         .where(
             F.col("period_end").isNotNull()
@@ -134,6 +135,49 @@ def amendment_changes(
     )
 
 
+def company_year_restatements(cells: DataFrame, landed: DataFrame) -> DataFrame:
+    """Statement values that a later filing reports differently.
+
+    ``cells`` are the reported statement values with their tag, period and
+    filing date.  They meet later datapoints of the same tag and period, which
+    are reduced to one row for each cell by hash aggregates.
+    """
+    later = landed.select(
+        F.col("ticker").alias("later_ticker"),
+        F.col("tag").alias("later_tag"),
+        F.col("value").alias("later_value"),
+        parse_date("period_start").alias("later_start"),
+        parse_date("period_end").alias("later_end"),
+        parse_date("filed").alias("later_filed"),
+        "pos",
+    )
+    same_period = (
+        (F.col("ticker") == F.col("later_ticker"))
+        & (F.col("source_tag") == F.col("later_tag"))
+        & (F.col("period_end") == F.col("later_end"))
+        & (F.col("period_start").isNull() | (F.col("period_start") == F.col("later_start")))
+        & (F.col("later_filed") > F.col("filed_date"))
+    )
+    change = (F.col("latest_value") - F.col("original_value")).cast("decimal(25,4)")
+    return (
+        cells.join(later, same_period)
+        .groupBy(
+            "ticker",
+            "fiscal_year",
+            "statement_type",
+            "line_item",
+            F.col("value").alias("original_value"),
+            F.col("filed_date").alias("original_filed"),
+        )
+        .agg(
+            F.min(F.when(F.col("later_value") != F.col("value"), F.col("later_filed"))).alias("first_changed"),
+            F.max_by("later_value", filing_order(F.col("later_filed"), F.col("pos"))).alias("latest_value"),
+        )
+        .where("first_changed is not null")
+        .select("*", change.alias("change"), unrounded(change, F.abs("original_value")).alias("relative_change"))
+    )
+
+
 def _merge_latest(maps: Column) -> Column:
     """Fold a list of maps so later entries replace earlier ones for the same key."""
     empty = F.create_map().cast("map<string,struct<value:decimal(24,4),source_tag:string>>")

@@ -128,9 +128,13 @@ def resolve_instant_facts(annual: DataFrame, tag_map: DataFrame) -> DataFrame:
 
 
 def line_item_candidates(annual: DataFrame, tag_map: DataFrame) -> DataFrame:
-    """Eligible datapoints tagged with their line item, priority and fact type."""
-    tags = F.broadcast(tag_map.select("tag", "line_item", "fact_type", "priority"))
-    return annual.join(tags, "tag").where(
+    """Eligible datapoints tagged with their line item, priority and fact type.
+
+    A tag map with a ``unit`` column reads each tag in that unit only.
+    """
+    key = ["tag", "unit"] if "unit" in tag_map.columns else ["tag"]
+    tags = F.broadcast(tag_map.select(*key, "line_item", "fact_type", "priority"))
+    return annual.join(tags, key).where(
         (F.col("fact_type") == "instant") | ((F.col("fact_type") == "duration") & F.col("full_year"))
     )
 

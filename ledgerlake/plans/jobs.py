@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import settings as S
-from ledgerlake.operators import derive, fetch_log, history, landing, quality, registry, resolve, studies
+from ledgerlake.operators import derive, fetch_log, history, landing, periods, quality, registry, resolve, studies
 from ledgerlake.plans import refresh as refresh_plan
-from ledgerlake.plans import reports, semantic, warehouse
+from ledgerlake.plans import comparison, reports, saved_views, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import documents as D
@@ -227,8 +227,16 @@ def peer_groups_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_semantic_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = FilingRun(spark, data_dir)
-    return semantic.publish_semantic_views(spark, run.fact, run.dim_company)
+    """Load the warehouse and name the shared views over its stored tables for this session."""
+    fact, target = _loaded_warehouse(spark, data_dir)
+    return semantic.publish_semantic_views(spark, fact, warehouse.read_table(spark, target, "dim_company"))
+
+
+def semantic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, save the shared views over it in the catalog and describe their columns."""
+    _, target = _loaded_warehouse(spark, data_dir)
+    saved_views.save_views(spark, target)
+    return saved_views.data_dictionary(spark)
 
 
 def subsector_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +266,33 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_forecast(run.metrics)
 
 
+def quarterly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return periods.quarterly_statements(run.reported, run.landed(where=periods.interim_predicate(), distinct=False))
+
+
+def calendar_year_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    statements = derive.statement_rows(run.filled, run.tag_map, keys=("ticker", "fiscal_year", "periods"))
+    return periods.calendar_year_financials(statements, run.tag_map)
+
+
+def earnings_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.earnings_per_share(FilingRun(spark, data_dir))
+
+
+def comparability_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.comparability_review(FilingRun(spark, data_dir))
+
+
+def comparable_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return comparison.comparable_companies(comparison.financial_profiles(run.fact, run.dim_company))
+
+
+def peer_group_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.peer_group_drift(FilingRun(spark, data_dir).metrics)
+
 
 # --- fetch log ------------------------------------------------------------------
 
@@ -339,6 +374,13 @@ def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.amendment_changes(FilingRun(spark, data_dir).landed(where=forms))
 
 
+def company_year_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    in_dollars = (F.col("taxonomy") == S.GAAP_TAXONOMY) & F.col("unit").isin(*S.REPORTING_UNITS)
+    later = run.landed(where=in_dollars & F.col("value").isNotNull(), distinct=False)
+    return history.company_year_restatements(run.reported, later)
+
+
 def line_item_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
     return history.line_item_value_history(run.annual(), run.tag_map, run.companies)

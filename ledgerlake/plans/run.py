@@ -20,6 +20,8 @@ from ledgerlake.schemas import FACT_COLUMNS
 from ledgerlake.sources import documents as D
 from ledgerlake.sources.tables import FilingTables, read_filing_tables
 
+MEASURE_PREFIX = "measure:"
+
 
 class FilingRun:
     """Lazy DataFrames of one run; years default to the standard scope."""
@@ -76,11 +78,11 @@ class FilingRun:
         return self.registry.join(self.tickers_with_data, "ticker", "left_semi")
 
     # --- resolution ---------------------------------------------------------
-    def annual(self, distinct: bool = False) -> DataFrame:
+    def annual(self, distinct: bool = False, units: tuple[str, ...] = S.REPORTING_UNITS) -> DataFrame:
         """Datapoints that can feed an annual value, with parsed dates."""
-        predicate = resolve.annual_filing_predicate(self.first_year, self.last_year)
+        predicate = resolve.annual_filing_predicate(self.first_year, self.last_year, units=units)
         annual = resolve.filter_annual_filings(
-            self.landed(where=predicate, distinct=distinct), self.first_year, self.last_year
+            self.landed(where=predicate, distinct=distinct), self.first_year, self.last_year, units=units
         )
         if self.as_of is not None:
             annual = annual.where(F.col("filed_date") <= F.lit(self.as_of).cast("date"))
@@ -90,6 +92,39 @@ class FilingRun:
     def resolved(self) -> DataFrame:
         return resolve.resolve_line_items(self.annual(), self.tag_map)
 
+    @property
+    def reported(self) -> DataFrame:
+        """Resolved cells that reach the statements: emitted items of companies in scope."""
+        emitted = F.broadcast(resolve.emitted_items(self.tag_map))
+        return self.resolved.join(emitted, "line_item").join(self.companies, "ticker", "left_semi")
+
+    def filled_with(self, *measures: tuple[str, str, str, str], per_share: tuple[str, ...] = ()) -> DataFrame:
+        """``filled`` with more cells: further ``measures`` (name, tag, unit, fact type),
+        and the line items ``per_share`` read from amounts per share.
+
+        The added cells are named with ``MEASURE_PREFIX`` before the name.  All
+        cells come from one pass over the landed datapoints.
+        """
+        items = self.tag_map.select("tag", "line_item", "fact_type", "priority")
+        name = F.concat(F.lit(MEASURE_PREFIX), "line_item").alias("line_item")
+        tags = items.withColumn("unit", F.explode(F.array(*map(F.lit, S.REPORTING_UNITS)))).unionByName(
+            items.where(F.col("line_item").isin(*per_share)).select(
+                "tag", name, "fact_type", "priority", F.lit(S.PER_SHARE_UNIT).alias("unit")
+            )
+        )
+        for measure, tag, unit, fact_type in measures:
+            added = self.spark.range(1).select(
+                F.lit(tag).alias("tag"),
+                F.lit(MEASURE_PREFIX + measure).alias("line_item"),
+                F.lit(fact_type).alias("fact_type"),
+                F.lit(1).alias("priority"),
+                F.lit(unit).alias("unit"),
+            )
+            tags = tags.unionByName(added)
+        units = {*S.REPORTING_UNITS, *(unit for _, _, unit, _ in measures), *([S.PER_SHARE_UNIT] if per_share else [])}
+        cells = resolve.resolve_line_items(self.annual(units=tuple(sorted(units))), tags)
+        return derive.filled_company_years(cells, self.companies, self.first_year, self.last_year)
+
     # --- statements ---------------------------------------------------------
     @cached_property
     def filled(self) -> DataFrame:

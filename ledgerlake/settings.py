@@ -23,12 +23,25 @@ AMENDED_ANNUAL_FORM = "10-K/A"
 MIN_FULL_YEAR_DAYS = 330
 MAX_FULL_YEAR_DAYS = 380
 
+# Interim reports: forms that report quarters, the length of a quarter and the
+# spans in days that count as three months.
+QUARTERLY_FORMS = ("10-Q", "10-K")
+QUARTER_DAYS = 91
+MIN_THREE_MONTH_DAYS = 80
+MAX_THREE_MONTH_DAYS = 100
+
 # Provenance markers written to source_tag.
 MISSING_TAG = "MISSING"
 COMPUTED_PREFIX = "COMPUTED: "
 
 STATEMENT_TYPES = ("income_statement", "balance_sheet", "cash_flow_statement")
 
+# Measures that some reports need beside the statements: name, tag, unit, fact type.
+STOCK_COMPENSATION = ("stock_compensation", "ShareBasedCompensation", "USD", "duration")
+LEASE_LIABILITY = ("lease_liability", "OperatingLeaseLiabilityNoncurrent", "USD", "instant")
+DILUTED_SHARES = ("diluted_shares", "WeightedAverageNumberOfDilutedSharesOutstanding", "shares", "duration")
+PER_SHARE_UNIT = "USD/shares"
+
 # Suffix of a company-facts document file name; the ticker is the text before it.
 COMPANYFACTS_SUFFIX = "_companyfacts.json"
 
