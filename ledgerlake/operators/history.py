@@ -22,12 +22,8 @@ def filing_order(filed: Column, pos: Column) -> Column:
 def restated_values(landed: DataFrame) -> DataFrame:
     """Periods reported with more than one value by the same company, tag and unit.
 
-    The rows are shuffled once on the period key; every later aggregation
-    and the final join group by that key or a superset, so they reuse the
-    partitioning (the exchange is shared, not repeated).  All aggregates are
-    hash aggregates: per (period, value) the earliest and latest filing, per
-    period the value count and the first and latest values, and, separately,
-    the number of distinct filings.  A missing period start is carried as a
+    The rows are read and shuffled once, on the period key; every later step
+    groups by that key or more, so it reuses the partitioning.  A missing period start is carried as a
     flag plus a placeholder date so the key has no NULLs.  Exact repeats
     cannot change any result, so the input need not be deduplicated.
     """
@@ -56,15 +52,21 @@ def restated_values(landed: DataFrame) -> DataFrame:
         .withColumn("start_key", F.coalesce(F.col("start_date"), placeholder))
         .drop("start_date")
     )
-    # Both branches below read the same columns of this one exchange, so
-    # Spark shares it instead of shuffling the store twice.
     by_filing = (
         rows.repartition(*key)
         .groupBy(*key, "value", "accession_number")
         .agg(F.min("filing_order").alias("first_seen"), F.max("filing_order").alias("last_seen"))
     )
-    per_value = by_filing.groupBy(*key, "value").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    # A filing with several values of one period counts at the first of them only.
+    of_filing = Window.partitionBy(*key, "accession_number").orderBy("value")
+    per_value = (
+        by_filing.withColumn("new_filing", (F.row_number().over(of_filing) == 1).cast("long"))
+        .groupBy(*key, "value")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("new_filing").alias("filings"),
+        )
     )
     per_period = (
         per_value.groupBy(*key)
@@ -72,16 +74,11 @@ def restated_values(landed: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_values"),
             F.min_by("value", "first_seen").alias("first_value"),
             F.max_by("value", "last_seen").alias("latest_value"),
+            F.sum("filings").alias("filings"),
         )
         .where(F.col("distinct_values") > 1)
     )
-    filings = (
-        by_filing.groupBy(*key, "accession_number")
-        .agg(F.min("first_seen").alias("_first"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("filings"))
-    )
-    return per_period.join(filings, key).select(
+    return per_period.select(
         "ticker",
         "taxonomy",
         "tag",

@@ -91,10 +91,20 @@ def peer_rank(margin_col: str = "gross_margin"):
     return F.when(F.col(margin_col).isNotNull(), F.percent_rank().over(w))
 
 
-def peer_comparison(metrics: DataFrame, medians: DataFrame) -> DataFrame:
-    """Peer ranking columns plus peer-group size and whether comparison is meaningful."""
-    joined = metrics.join(medians, ["subsector", "fiscal_year"])
-    return joined.select(
+def peer_comparison(metrics: DataFrame) -> DataFrame:
+    """Peer ranking columns plus peer-group size and whether comparison is meaningful.
+
+    Medians and size are window aggregates, so the company-years behind
+    ``metrics`` are built once and not again for a join with their medians.
+    """
+    peers = Window.partitionBy("subsector", "fiscal_year")
+    compared = metrics.select(
+        "*",
+        M.interpolated_median("gross_margin").over(peers).alias("median_gross_margin"),
+        M.interpolated_median("net_margin").over(peers).alias("median_net_margin"),
+        F.count("ticker").over(peers).alias("subsector_company_count"),
+    )
+    return compared.select(
         "ticker",
         "company_name",
         "subsector",
@@ -115,12 +125,11 @@ def peer_comparison(metrics: DataFrame, medians: DataFrame) -> DataFrame:
 def semantic_views(fact: DataFrame, companies: DataFrame) -> dict[str, DataFrame]:
     financials = company_year_financials(fact)
     metrics = company_year_metrics(financials, companies)
-    medians = subsector_medians(metrics)
     return {
         "company_year_financials": financials,
         "company_year_metrics": metrics,
-        "subsector_medians": medians,
-        "peer_comparison": peer_comparison(metrics, medians),
+        "subsector_medians": subsector_medians(metrics),
+        "peer_comparison": peer_comparison(metrics),
     }
 
 
