@@ -1,11 +1,13 @@
 """Benchmark items that occur in training texts, edited or not.
 
-Word n-grams of the items are seeds.  One pass counts in how many texts each
-seed occurs; an item keeps the rarer half of its seeds, so that its stock
-phrases attract no texts while a widely copied item still has seeds.  Where a
-text holds a seed, the words around it are aligned with the item by Smith and
-Waterman's algorithm.  The score is the share of the greatest score that the
-item can reach, so changed, missing and added words lower it gradually.
+Word n-grams of the items are seeds.  Where a text holds one, the words around
+it are aligned with the item by Smith and Waterman's algorithm.  The score is
+the share of the greatest score that the item can reach, so changed, missing
+and added words lower it gradually.
+
+All seeds count, however common: an edited copy may have kept only a stock
+phrase.  Places that hold too few of the item's words to reach the least score
+are passed over before the alignment, which loses nothing.
 
 Items are handled in blocks of a bounded number of words, each held against
 all texts; what travels to the executors is one block.
@@ -70,33 +72,8 @@ def _block(rows: list) -> Items:
     return Items([row["id"] for row in rows], codes, vocabulary, keys[order], item[order], position[order])
 
 
-def _rarer_half(items: Items, texts: DataFrame) -> Items:
-    distinct = np.unique(items.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(distinct) + 1, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                codes = items.text_codes(text.as_py() or "")
-                if codes.any():
-                    keys = np.unique(items.seed_keys(codes))
-                    at = np.searchsorted(distinct, keys)
-                    counts[at[distinct[np.minimum(at, len(distinct) - 1)] == keys]] += 1
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["seed", "texts"])
-
-    counted = texts.mapInArrow(count, "seed long, texts long").groupBy("seed").agg(F.sum("texts").alias("texts"))
-    occurs = np.zeros(len(distinct), dtype=np.int64)
-    for row in counted.toLocalIterator():
-        occurs[row["seed"]] = row["texts"]
-    common = occurs[np.searchsorted(distinct, items.keys)]
-    usual = np.array([np.median(common[items.item == i]) for i in range(len(items.ids))])
-    kept = common <= usual[items.item]
-    return Items(items.ids, items.codes, items.vocabulary, items.keys[kept], items.item[kept], items.position[kept])
-
-
-def blocks(benchmark: DataFrame, docs: DataFrame, id_column="item_id", text_column="text", docs_text="text") -> list[Items]:
-    """The benchmark's items in blocks, each with the seeds that are rare in ``docs``.
+def blocks(benchmark: DataFrame, id_column="item_id", text_column="text") -> list[Items]:
+    """The benchmark's items in blocks.
 
     Items without a word or without an id can't be looked for and are left out.
     """
@@ -104,9 +81,8 @@ def blocks(benchmark: DataFrame, docs: DataFrame, id_column="item_id", text_colu
     given = given.where(F.col("id").isNotNull() & F.col("text").rlike(r"(?U)\w")).distinct()
     size = given.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
     number = -(-size // BLOCK_WORDS)
-    texts = docs.select(F.col(docs_text).alias("text"))
     parts = (given.where(F.pmod(F.xxhash64("id", "text"), F.lit(number)) == k).collect() for k in range(number))
-    return [_rarer_half(_block(part), texts) for part in parts if part]
+    return [_block(part) for part in parts if part]
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -123,26 +99,31 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _windows(items: Items, keys: np.ndarray, words: int) -> Iterator[tuple[int, int, int]]:
+def _windows(items: Items, codes: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int]]:
     """(item, first word, last word) of the places where a text may hold an item, each once."""
+    keys = items.seed_keys(codes)
     low, high = np.searchsorted(items.keys, keys), np.searchsorted(items.keys, keys, side="right")
-    places = sorted(
-        (int(items.item[k]), int(at - items.position[k]))
-        for at in np.flatnonzero(high > low)
-        for k in range(low[at], high[at])
-    )
-    current = None
-    for item, first in places:
-        length = len(items.codes[item])
-        start, end = max(0, first - length // 2), min(words, first + length + length // 2)
-        if current and current[0] == item and start <= current[2]:
-            current = (item, current[1], max(end, current[2]))
-        else:
-            if current:
-                yield current
-            current = (item, start, end)
-    if current:
-        yield current
+    hits = high - low
+    if not hits.any():
+        return
+    seeds = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
+    item, first = items.item[seeds], np.repeat(np.arange(len(keys)), hits) - items.position[seeds]
+    order = np.lexsort((first, item))
+    item, first = item[order], first[order]
+    present = np.zeros(len(items.vocabulary) + 1, dtype=bool)
+    present[codes] = True
+    present[0] = False
+    bounds = np.flatnonzero(np.diff(item, prepend=-1, append=-1))
+    for low_at, high_at in zip(bounds[:-1], bounds[1:], strict=True):
+        wanted = items.codes[item[low_at]]
+        length = len(wanted)
+        if np.count_nonzero(present[wanted]) < least_score * length:
+            continue
+        starts = np.maximum(first[low_at:high_at] - length // 2, 0)
+        ends = np.minimum(first[low_at:high_at] + length + length // 2, len(codes))
+        apart = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+        for start, end in zip(starts[[0, *apart]], ends[[*(apart - 1), -1]], strict=True):
+            yield int(item[low_at]), int(start), int(end)
 
 
 def _found(items: Items, text: str, least_score: float) -> list[tuple[int, float, int, int]]:
@@ -150,7 +131,7 @@ def _found(items: Items, text: str, least_score: float) -> list[tuple[int, float
     if not codes.any():
         return []
     best: dict[int, tuple[float, int, int]] = {}
-    for item, start, end in _windows(items, items.seed_keys(codes), len(codes)):
+    for item, start, end in _windows(items, codes, least_score):
         part, wanted = codes[start:end], items.codes[item]
         full = MATCH * len(wanted)
         if MATCH * np.isin(wanted, part).sum() < least_score * full:
@@ -183,7 +164,7 @@ def found(text: Column, items: Items, least_score: float = LEAST_SCORE) -> Colum
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column="text", least_score=LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
-    for items in blocks(benchmark, docs, docs_text=text_column):
+    for items in blocks(benchmark):
         docs = docs.where(F.size(found(F.col(text_column), items, least_score)) == 0)
     return docs
 
@@ -191,7 +172,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column="text", lea
 def leaks(docs: DataFrame, benchmark: DataFrame, id_column="doc_id", text_column="text", least_score=LEAST_SCORE) -> DataFrame:
     """(id, item_id, score, start, end) for every benchmark item that a text of ``docs`` holds."""
     result = None
-    for items in blocks(benchmark, docs, docs_text=text_column):
+    for items in blocks(benchmark):
         part = docs.select(id_column, F.explode(found(F.col(text_column), items, least_score)).alias("found"))
         result = part if result is None else result.union(part)
     if result is None:

@@ -129,6 +129,15 @@ def test_benchmark_items_are_found_edited_too(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_when_the_only_copy_is_edited_throughout(spark):
+    # Invented item; three separate words of its only copy are changed.
+    item = "a1 a2 a3 a4 a5 a6 a7 a8 a9 a10 a11 a12 a13 a14 a15 a16 a17 a18"
+    edited = item.replace("a4 ", "x ").replace("a9 ", "y ").replace("a14 ", "z ")
+    docs = spark.createDataFrame([(1, edited), (2, "a1 a2 a3 and nothing else")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in decontamination.leaks(docs, benchmark).collect()] == [(1, 7, 0.75)]
+
+
 def test_secrets_weak_parts_need_their_complement():
     # Invented credentials.
     alone = "see https://db.example.com/x for user_name: maria"
