@@ -1,9 +1,9 @@
 """Benchmark items that occur in training texts, edited or not.
 
-Word n-grams of the items are seeds.  Where a text holds one, the words around
-it are aligned with the item by Smith and Waterman's algorithm.  The score is
-the share of the greatest score that the item can reach, so changed, missing
-and added words lower it gradually.
+Word n-grams of the items are seeds; an item of one or two words is a seed of
+its own.  Where a text holds one, the words around it are aligned with the item
+by Smith and Waterman's algorithm.  The score is the share of the greatest score
+that the item can reach, so changed, missing and added words lower it gradually.
 
 All seeds count, however common: an edited copy may have kept only a stock
 phrase.  Places that hold too few of the item's words to reach the least score
@@ -44,15 +44,17 @@ class Items:
     keys: np.ndarray
     item: np.ndarray
     position: np.ndarray
+    widths: list[int]
 
     def text_codes(self, text: str) -> np.ndarray:
         """Codes of a text's words; 0 for words that no item has."""
         words = WORD.findall(text.lower())
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), dtype=np.int64, count=len(words))
 
-    def seed_keys(self, codes: np.ndarray) -> np.ndarray:
-        """One key for each n-gram of a text; -1 where a word belongs to no item."""
-        width = min(SEED_WORDS, len(codes))
+    def seed_keys(self, codes: np.ndarray, width: int) -> np.ndarray:
+        """One key for each n-gram of a text; -1 where a word belongs to no item.  Widths share no key."""
+        if len(codes) < width:
+            return np.zeros(0, dtype=np.int64)
         parts = [codes[i : len(codes) - width + 1 + i] for i in range(width)]
         known = np.logical_and.reduce([part > 0 for part in parts])
         base = len(self.vocabulary) + 1
@@ -63,13 +65,14 @@ def _block(rows: list) -> Items:
     words = [WORD.findall(row["text"].lower()) for row in rows]
     vocabulary = {word: code for code, word in enumerate(sorted({w for item in words for w in item}), 1)}
     codes = [np.array([vocabulary[w] for w in item], dtype=np.int64) for item in words]
-    empty = Items([], [], vocabulary, *([np.zeros(0, dtype=np.int64)] * 3))
-    seeds = [empty.seed_keys(item) for item in codes]
+    empty = Items([], [], vocabulary, *([np.zeros(0, dtype=np.int64)] * 3), [])
+    widths = [min(SEED_WORDS, len(item)) for item in codes]
+    seeds = [empty.seed_keys(item, width) for item, width in zip(codes, widths, strict=True)]
     keys = np.concatenate(seeds)
     item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
     position = np.concatenate([np.arange(len(s)) for s in seeds])
     order = np.argsort(keys, kind="stable")
-    return Items([row["id"] for row in rows], codes, vocabulary, keys[order], item[order], position[order])
+    return Items([row["id"] for row in rows], codes, vocabulary, keys[order], item[order], position[order], sorted(set(widths)))
 
 
 def blocks(benchmark: DataFrame, id_column="item_id", text_column="text") -> list[Items]:
@@ -101,13 +104,14 @@ def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
 
 def _windows(items: Items, codes: np.ndarray, least_score: float) -> Iterator[tuple[int, int, int]]:
     """(item, first word, last word) of the places where a text may hold an item, each once."""
-    keys = items.seed_keys(codes)
+    of_width = [items.seed_keys(codes, width) for width in items.widths]
+    keys, at = np.concatenate(of_width), np.concatenate([np.arange(len(part)) for part in of_width])
     low, high = np.searchsorted(items.keys, keys), np.searchsorted(items.keys, keys, side="right")
     hits = high - low
     if not hits.any():
         return
     seeds = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
-    item, first = items.item[seeds], np.repeat(np.arange(len(keys)), hits) - items.position[seeds]
+    item, first = items.item[seeds], np.repeat(at, hits) - items.position[seeds]
     order = np.lexsort((first, item))
     item, first = item[order], first[order]
     present = np.zeros(len(items.vocabulary) + 1, dtype=bool)

@@ -138,6 +138,12 @@ def test_benchmark_items_are_found_when_the_only_copy_is_edited_throughout(spark
     assert [(r.doc_id, r.item_id, r.score) for r in decontamination.leaks(docs, benchmark).collect()] == [(1, 7, 0.75)]
 
 
+def test_benchmark_items_of_one_and_two_words_are_found_in_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "they met in Samarkand last year"), (2, "a purple heron flew by"), (3, "purple")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Samarkand"), (8, "purple heron"), (9, "six words that no text has")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(1, 7), (2, 8)}
+
+
 def test_secrets_weak_parts_need_their_complement():
     # Invented credentials.
     alone = "see https://db.example.com/x for user_name: maria"
