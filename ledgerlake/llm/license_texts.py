@@ -1,4 +1,7 @@
-"""Texts and notices of well-known licences, by SPDX identifier."""
+"""Short texts and notices of well-known licences, by SPDX identifier.
+
+Longer licences are kept whole in ``license_files``, one file for each identifier.
+"""
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -107,6 +110,7 @@ SAME_WORDS = {
     "cancelled": "canceled",
     "favour": "favor",
     "fulfil": "fulfill",
+    "https": "http",
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.license_texts import NAMES, NOTICES, SAME_WORDS, TEXTS
 
-_COPYRIGHT_LINE = re.compile(r"\W*(?:copyright\b|©|\(c\)|all rights reserved)", re.IGNORECASE)
+# A line that starts with one of these is a copyright statement, unless a word of licence prose follows.
+_COPYRIGHT_LINE = re.compile(
+    r"\W*(?:(?:copyright\b|\(c\))(?!\W*(?:also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|like|line|notices?"
+    r"|of|on|or|owner|ownership|patent|permission|representations|resulting|statement|the|those|treaty|under|you)\b)"
+    r"|©|all rights reserved)",
+    re.IGNORECASE,
+)
 _WORD = re.compile(r"\w+(?:-infringement)?")
 UNITS = "array<struct<unit:string,start:int,end:int,digest:binary>>"
 
@@ -66,13 +73,29 @@ def units(text: Column) -> Column:
     return of(text)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license_id, text) of the complete licences in ``license_files``.
+
+    Each comes with and without what follows its terms, and also with every
+    paragraph on one line, which joins a copyright statement with what follows it.
+    """
+    found = []
+    for file in files("ledgerlake.llm").joinpath("license_files").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        for part in {text, terms, terms + end}:
+            joined = "\n".join(" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", part))
+            found += [(file.name.removesuffix(".txt"), form) for form in (part, joined)]
+    return found
+
+
 def known_digests(spark: SparkSession, more: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """(license_id, digest) of the well-known licences and of ``more`` pairs of an identifier and a text.
 
     The list is short whatever the corpus, so joins broadcast it.
     """
     notices = [(name, form.format(alias)) for name, aliases in NAMES.items() for alias in aliases for form in NOTICES]
-    digests = {canonical_digest(text): name for name, text in (*notices, *TEXTS, *more)}
+    digests = {canonical_digest(text): name for name, text in (*notices, *TEXTS, *full_texts(), *more)}
     rows = [(name, digest) for digest, name in digests.items()]
     return F.broadcast(spark.createDataFrame(rows, "license_id string, digest binary"))
 

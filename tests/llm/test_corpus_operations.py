@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -180,6 +181,21 @@ def test_licence_digests_ignore_spelling_and_copyright_lines(spark):
     assert {(r.doc_id, r.license_id, r.unit) for r in found} == {(1, "MIT", "text"), (1, "MIT", "line"), (2, "MIT", "line")}
 
 
+def test_complete_licences_are_found_with_other_line_breaks_too(spark):
+    complete = {}
+    for name, text in licenses.full_texts():
+        complete[name] = max(complete.get(name, ""), text, key=lambda t: (len(t.split()), t.count("\n")))
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(complete)
+    rows = list(complete.items()) + [
+        (name, "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", complete[name])))
+        for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0", "GPL-2.0-only")
+        for width in ((60, 77, 10**6) if name != "GPL-2.0-only" else (10**6,))
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.scan(docs, licenses.known_digests(spark)).where("unit = 'text'").collect()
+    assert {r.doc_id: r.license_id for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # Invented chat turns.
     first, second = ("user", "hi"), ("assistant", "hello <|im_end|>")
