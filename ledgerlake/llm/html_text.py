@@ -3,9 +3,10 @@
 Every paragraph gives points for its length and its commas to its parent, and
 half of them to its grandparent.  An element's points are discounted by the
 share of its text that is links.  The element with most points is the main
-container; siblings with a good part of its points belong to it, as does the
-whole ``article`` or ``main`` element around it.  Navigation, adverts, forms,
-comments and the like are left out before.
+container, and the whole ``article`` or ``main`` element around it belongs to it.
+On pages without one, an article can be spread over several elements, its title
+apart: everything around the container stays, however short, unless it is mostly
+links.  Navigation, adverts, forms, comments and the like are left out before.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ _INLINE = frozenset(
     "sup time tt u var".split()
 )
 _ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-SIBLING_SHARE = 0.2
+MOST_LINKED = 0.5
 
 
 class _Page:
@@ -134,7 +135,8 @@ class _Page:
         del self._open[depth:]
 
 
-def _points(page: _Page) -> list[float]:
+def _points(page: _Page) -> tuple[list[float], list[float]]:
+    """Each element's points, and the share of its text that is links."""
     n = len(page.tags)
     points, size, linked = [0.0] * n, [0] * n, [0] * n
     for element, text, in_links in page.blocks:
@@ -147,7 +149,23 @@ def _points(page: _Page) -> list[float]:
     for element in range(n - 1, 0, -1):
         size[page.parents[element]] += size[element]
         linked[page.parents[element]] += linked[element]
-    return [p * (1 - linked[i] / size[i]) if size[i] else 0.0 for i, p in enumerate(points)]
+    shares = [part / whole if whole else 1.0 for part, whole in zip(linked, size, strict=True)]
+    return [p * (1 - share) for p, share in zip(points, shares, strict=True)], shares
+
+
+def _around(page: _Page, best: int, linked: list[float]) -> list[int]:
+    """The container and the elements beside it and beside its ancestors that aren't mostly links."""
+    ancestors, element = set(), best
+    while element:
+        element = page.parents[element]
+        ancestors.add(element)
+    return [best] + [
+        element
+        for element in range(1, len(page.tags))
+        if page.parents[element] in ancestors
+        and element not in ancestors
+        and (linked[element] <= MOST_LINKED or page.tags[element] == "h1")
+    ]
 
 
 def main_text(html: str) -> str:
@@ -155,24 +173,19 @@ def main_text(html: str) -> str:
     page = _Page(html)
     if not page.blocks:
         return ""
-    points = _points(page)
+    points, linked = _points(page)
     best = max(range(len(points)), key=lambda element: (points[element], -element))
     around = best
     while around and page.tags[around] not in _MAIN:
         around = page.parents[around]
-    if around:
-        kept = [around]
-    else:
-        least = SIBLING_SHARE * points[best]
-        kept = [
-            element
-            for element in range(1, len(points))
-            if page.parents[element] == page.parents[best] and points[element] >= least
-        ] + [best]
     inside = bytearray(len(points))
-    for element in kept:
+    for element in [around] if around else _around(page, best, linked):
         inside[element : page.last[element] + 1] = b"\1" * (page.last[element] + 1 - element)
-    return "\n".join(text for element, text, _ in page.blocks if inside[element])
+    return "\n".join(
+        text
+        for element, text, in_links in page.blocks
+        if inside[element] or not around and page.last[element] >= best > element and in_links <= MOST_LINKED * len(text)
+    )
 
 
 def extracted(html: Column) -> Column:

@@ -174,6 +174,14 @@ def test_main_text_leaves_out_the_frame():
     assert html_text.main_text("") == html_text.main_text("<nav>only</nav>") == ""
 
 
+def test_main_text_keeps_all_sections_and_the_title_beside_them():
+    long, short = [f"Long paragraph {i}, with, commas, and more words. " * 6 for i in range(30)], ["Short one.", "Short two."]
+    sections = ["".join(f"<p>{p}</p>" for p in part) for part in (long, short)]
+    links = "<div><ul><li><a href=/a>Another page</a><li><a href=/b>One more page</a></ul></div>"
+    page = f"<body>{links}<h1>Title</h1>By someone<div><div>{sections[0]}</div><div>{sections[1]}</div>{links}</div>{links}</body>"
+    assert html_text.main_text(page).split("\n") == ["Title", "By someone", *map(str.strip, long), *short]
+
+
 def test_licence_digests_ignore_spelling_and_copyright_lines(spark):
     rows = [(1, "Copyright 2020 Someone\nlicenced under THE MIT Licence"), (2, "Text.\nReleased under the MIT License."), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
