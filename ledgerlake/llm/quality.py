@@ -4,7 +4,10 @@ Prose of a given length compresses to a predictable share of its size.  Text
 that shrinks much further repeats itself; text that hardly shrinks is noise such
 as encoded binary data.  The share is taken over the whole text and over chunks
 of a fixed size, so that a long text can't hide junk in its average, and is
-held against limits for the length in question.
+held against limits for the length in question.  These come from ordinary prose
+in some eighty languages, whose scripts differ so much that encoded data can lie
+between them.  A chunk is therefore also compressed with its bytes shuffled: prose
+loses by that, noise does not.
 """
 
 from __future__ import annotations
@@ -24,11 +27,13 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30
-CHUNK_BYTES = 4096
-MOST_BAD_CHUNKS = 0.5
+CHUNK_BYTES = 2048
+MOST_BAD_CHUNKS = 0.15
 LEVEL = 3
 # Least and greatest compressed share of texts from so many bytes up.  Shorter texts are not judged.
-BANDS = ((256, 0.35, 0.95), (1024, 0.25, 0.85), (4096, 0.20, 0.75), (16384, 0.15, 0.70))
+BANDS = ((256, 0.35, 1.0), (512, 0.35, 0.95), (1024, 0.25, 0.82), (1536, 0.25, 0.75), (4096, 0.20, 0.62), (16384, 0.15, 0.50))
+# Compressed size over that of the shuffled bytes: at most 0.95 for prose from so many bytes up, at least 0.97 for noise.
+ORDERED_FROM, MOST_OF_SHUFFLED = 1536, 0.96
 MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -89,9 +94,24 @@ def _outside_limits(share: float, size: int) -> bool:
     return False
 
 
+@lru_cache(maxsize=CHUNK_BYTES)
+def _shuffled_places(size: int) -> np.ndarray:
+    return np.random.default_rng(0).permutation(size)
+
+
+def _is_bad(chunk: bytes) -> bool:
+    share = _share(chunk)
+    if _outside_limits(share, len(chunk)):
+        return True
+    if len(chunk) < ORDERED_FROM:
+        return False
+    shuffled = np.frombuffer(chunk, dtype=np.uint8)[_shuffled_places(len(chunk))].tobytes()
+    return share > MOST_OF_SHUFFLED * _share(shuffled)
+
+
 def _bad_chunk_share(data: bytes) -> float:
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-    return sum(len(chunk) for chunk in chunks if _outside_limits(_share(chunk), len(chunk))) / len(data)
+    return sum(len(chunk) for chunk in chunks if _is_bad(chunk)) / len(data)
 
 
 def measure(text: str) -> dict:

@@ -1,7 +1,9 @@
 """Each corpus operation on small made-up rows, against plain versions of the same rules."""
 
+import base64
 import math
 import os
+import random
 import re
 import textwrap
 from collections import Counter
@@ -164,6 +166,29 @@ def test_quality_measures_and_verdict(spark, docs):
     assert by_id[0].n_words == 0 and not by_id[0].kept and by_id[6].n_repeat_words == 24
 
 
+def _prose(rng, size):
+    """Made-up prose: random words of two or three syllables, short ones more often."""
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    words = ["".join(rng.choices(syllables, k=2 + i % 2)) for i in range(600)]
+    return " ".join(rng.choices(words, [1 / (i + 3) for i in range(600)], k=size))[:size]
+
+
+@pytest.mark.parametrize("size", [2_000, 4_000, 40_000])
+def test_quality_rejects_encoded_noise(size):
+    # Made-up texts: random bytes in two encodings.
+    rng = random.Random(size)
+    for encoded in (base64.b64encode(rng.randbytes(size)).decode(), rng.randbytes(size).hex()):
+        assert not quality.measure(textwrap.fill(encoded[:size], 76))["kept"]
+    assert quality.measure(_prose(rng, size))["kept"]
+
+
+def test_quality_rejects_a_text_that_is_partly_noise():
+    # Made-up text: 40% of it are random bytes.
+    rng = random.Random(1)
+    prose, noise = _prose(rng, 24_000), textwrap.fill(base64.b64encode(rng.randbytes(12_000)).decode(), 76)[:16_000]
+    assert quality.measure(prose)["kept"] and not quality.measure(prose[:12_000] + noise + prose[12_000:])["kept"]
+
+
 def test_main_text_leaves_out_the_frame():
     page = (
         "<body><nav><a href=/>Home</a></nav><div class='sidebar'><p>Other, news, here</p></div><div id=story>"
