@@ -23,12 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group.
+    """The document with the smallest doc_id of each near-duplicate group; rows without one come last.
 
-    Rows that repeat one doc_id stay or go together.
+    Rows are told apart by a key of their own, so missing and repeated ids do no harm.
     """
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    found = simhash.near_duplicates(keyed.select(rank.alias("rank"), "text"), shingle_words=3, max_bits=2, id_column="rank")
+    first = found.where("rank.row_key = component_id.row_key").select("rank.row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

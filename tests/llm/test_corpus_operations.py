@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import (
     chat,
     decontamination,
@@ -78,6 +79,13 @@ def test_near_duplicates_keeps_rows_and_joins_equal_texts(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_without_ids_too(spark):
+    rows = [(None, "a text of its own without an id"), (5, "copied words here"), (5, "copied words here"), (None, "copied words here"), (6, "something else entirely")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_language_model_equals_plain_counts(spark, docs, monkeypatch):
     monkeypatch.setattr(ngram_lm, "PART_WORDS", 20_000)
     words = {r.doc_id: re.findall(r"\w+", (r.text or "").lower()) for r in docs.collect()}
