@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A date is a four-digit year, a month and a day of one or two digits, joined
 # by '-', and nothing else.  The pattern rejects '2018', '20200331', time parts
-# and padding; the cast then rejects days that do not exist.  Within that
+# padding and line breaks; the cast then rejects days that do not exist.  Within that
 # shape a plain cast parses exactly like the 'yyyy-M-d' pattern and is several
 # times cheaper.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_date(text: Column | str) -> Column:

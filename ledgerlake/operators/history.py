@@ -98,37 +98,41 @@ def amendment_changes(
 ) -> DataFrame:
     """Amended annual-report values that differ from the original report's value.
 
-    Originals are first reduced to one row per period (the earliest filed),
-    then joined to the amended rows, so no pairs are generated.
+    An amended value is compared with the earliest-filed original that has a
+    different one.  Originals are reduced to their two earliest distinct values
+    a period, one of which always differs, so no pairs are formed.  A missing
+    amended value differs from every value; missing originals don't count.
     """
     key = ["ticker", "taxonomy", "tag", "unit", "fiscal_year", "period_start", "period_end"]
     filed = parse_date("filed")
+    order = F.struct(filed.isNull().alias("undated"), filed.alias("filed"), "pos")
+    earliest = Window.partitionBy(*key).orderBy("first")
     originals = (
-        landed.where(F.col("form") == original_form)
+        landed.where((F.col("form") == original_form) & F.col("value").isNotNull() & F.col("fiscal_year").isNotNull())
+        .groupBy(*key, "value")
+        .agg(F.min(order).alias("first"))
+        .withColumn("place", F.row_number().over(earliest))
+        .where("place <= 2")
         .groupBy(*key)
-        .agg(
-            F.min_by(
-                F.struct(F.col("value").alias("original_value"), filed.alias("original_filed")),
-                F.struct(filed.isNull(), filed, F.col("pos")),
-            ).alias("o")
-        )
-        .select(*[F.col(k).alias(f"o_{k}") for k in key], "o.*")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value", "first.filed"))).alias("values"))
+        .select(*[F.col(k).alias(f"o_{k}") for k in key], "values")
     )
     amended = landed.where(F.col("form") == amended_form).select(
         *key, F.col("pos").alias("amended_pos"), F.col("value").alias("amended_value"), filed.alias("amended_filed")
     )
     cond = [amended[k].eqNullSafe(originals[f"o_{k}"]) for k in key]
-    joined = amended.join(originals, cond)
-    return joined.where(F.col("original_value") != F.col("amended_value")).select(
+    different = F.filter("values", lambda original: ~original["value"].eqNullSafe(F.col("amended_value")))
+    joined = amended.join(originals, cond).withColumn("original", F.get(different, F.lit(0)))
+    return joined.where("original is not null").select(
         "ticker",
         "tag",
         "unit",
         "fiscal_year",
         "period_end",
         "amended_pos",
-        "original_value",
+        F.col("original.value").alias("original_value"),
         "amended_value",
-        F.datediff("amended_filed", "original_filed").alias("days_later"),
+        F.datediff("amended_filed", "original.filed").alias("days_later"),
     )
 
 

@@ -45,7 +45,7 @@ _DOC_TYPE = (
 LANDED_FACTS_CTES = f"""
 docs AS (
     SELECT file_name, fetched_at, body,
-           nullif(regexp_extract(file_name, '^(.+)_companyfacts\\.json$', 1), '') AS ticker
+           nullif(regexp_extract(file_name, '(?s)^(.+)_companyfacts\\.json$', 1), '') AS ticker
     FROM filer_documents
 ),
 usable AS (
@@ -551,19 +551,16 @@ SELECT ticker, taxonomy, tag, unit, ps AS period_start, pe AS period_end,
 FROM ok GROUP BY ticker, taxonomy, tag, unit, ps, pe HAVING count(DISTINCT value) > 1"""
 
 AMENDMENT_CHANGES = _with(LANDED_FACTS_CTES) + f"""
-, l AS (SELECT DISTINCT * FROM landed),
-orig AS (
-    SELECT ticker, taxonomy, tag, unit, fiscal_year, period_start, period_end,
-           arg_min({{'v': value, 'f': {_date('filed')}}}, ({_date('filed')} IS NULL, {_date('filed')}, pos)) AS o
-    FROM l WHERE form = '10-K' GROUP BY ALL
-)
+, l AS (SELECT DISTINCT *, {_date('filed')} AS day FROM landed)
 SELECT a.ticker, a.tag, a.unit, a.fiscal_year, a.period_end, a.pos AS amended_pos,
-       o.o.v AS original_value, a.value AS amended_value, ({_date('a.filed')} - o.o.f)::INTEGER AS days_later
-FROM l a JOIN orig o
+       o.value AS original_value, a.value AS amended_value, (a.day - o.day)::INTEGER AS days_later
+FROM l a JOIN l o
   ON a.ticker = o.ticker AND a.taxonomy = o.taxonomy AND a.tag = o.tag AND a.unit = o.unit
- AND a.fiscal_year IS NOT DISTINCT FROM o.fiscal_year
+ AND a.fiscal_year = o.fiscal_year
  AND a.period_start IS NOT DISTINCT FROM o.period_start AND a.period_end IS NOT DISTINCT FROM o.period_end
-WHERE a.form = '10-K/A' AND o.o.v <> a.value"""
+WHERE a.form = '10-K/A' AND o.form = '10-K' AND o.value IS NOT NULL AND o.value IS DISTINCT FROM a.value
+QUALIFY row_number() OVER (
+    PARTITION BY a.ticker, a.taxonomy, a.tag, a.unit, a.pos ORDER BY o.day ASC NULLS LAST, o.pos) = 1"""
 
 RATE_LIMIT_VIOLATIONS = """
 WITH a AS (SELECT DISTINCT run_id, attempt_id, requested_at FROM fetch_attempts)

@@ -406,6 +406,7 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     work = fresh_dir(spark, "warehouse-load")
     files.write_statement_csv(run.statements, f"{work}/statements")
     stored = warehouse.load_warehouse(spark, f"{work}/statements", run.registry, run.tag_map, f"{work}/warehouse")
+    saved_views.follow_load(spark, f"{work}/warehouse")
     return stored, f"{work}/warehouse"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import landing, quality, registry
-from ledgerlake.plans import reports, semantic, warehouse
+from ledgerlake.plans import reports, saved_views, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import path_exists, write_marker
 from ledgerlake.sources import files
@@ -72,6 +72,7 @@ def refresh_financials(spark: SparkSession, data_dir: str, work_dir: str, stop_a
         elif stage == "load":
             run = FilingRun(spark, tables=tables, landed_store=store)
             warehouse.load_warehouse(spark, f"{work_dir}/statements", run.registry, run.tag_map, f"{work_dir}/warehouse")
+            saved_views.follow_load(spark, f"{work_dir}/warehouse")
         elif stage == "reports":
             fact = warehouse.read_fact(spark, f"{work_dir}/warehouse")
             companies = warehouse.read_table(spark, f"{work_dir}/warehouse", "dim_company")

@@ -3,7 +3,8 @@
 Views that outlast a session are SQL text over stored tables, so the metric
 definitions of ``plans.semantic`` are written here a second time; the tests
 hold both against each other.  The views name the folder of a warehouse and
-hold no data: they show whatever the latest load stored there.
+hold no data: they show whatever the latest load stored there, and a load into
+another folder turns them to it once it has succeeded.
 """
 
 from __future__ import annotations
@@ -108,6 +109,12 @@ def save_views(spark: SparkSession, target: str, schema: str = "semantic") -> No
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {definition.format(**sources)}")
 
 
+def follow_load(spark: SparkSession, target: str, schema: str = "semantic") -> None:
+    """Turn saved views to the warehouse of a new load; without saved views nothing happens."""
+    if spark.catalog.tableExists(f"{schema}.{VIEW_NAMES[0]}"):
+        save_views(spark, target, schema)
+
+
 def data_dictionary(spark: SparkSession, schema: str = "semantic") -> DataFrame:
     """One row for each column of the saved views: place, type, rows and NULLs."""
     return reduce(DataFrame.unionByName, [_columns_of(name, spark.table(f"{schema}.{name}")) for name in VIEW_NAMES])

@@ -5,20 +5,23 @@ A fetched file is a company-facts document when its name is
 of one object.  Per ticker the usable document fetched last wins; its
 datapoints replace the company's earlier landed rows.
 
-Validity is tested with ``json_object_keys`` (a streaming check that builds
-no objects) and only the winning bodies are parsed into the nested schema,
-so each body is tokenised at most twice and no body crosses a shuffle.
+Validity is tested by a strict pass that builds no nested values, and only the
+winning bodies are parsed into the nested schema, so each body is tokenised at
+most twice and no body crosses a shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.schemas import COMPANY_FACTS, LANDED_COLUMNS
 from ledgerlake.settings import COMPANYFACTS_SUFFIX
 
-_NAME_PATTERN = "^(.+)" + COMPANYFACTS_SUFFIX.replace(".", "\\.") + "$"
+_NAME_PATTERN = r"(?s)^(.+)" + re.escape(COMPANYFACTS_SUFFIX) + r"\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_document_files(spark, folder: str) -> DataFrame:
@@ -48,10 +51,17 @@ def companyfacts_ticker(file_name: Column | str = "file_name") -> Column:
 
 
 def is_json_object(body: Column | str = "body") -> Column:
-    """True when the text is valid JSON holding one object and nothing after it."""
+    """True when the text is valid JSON holding one object and nothing after it.
+
+    The body is read as the first element of an array that ends with the body's
+    own hash.  Text after the object, even text that closes the array itself,
+    keeps that hash from being the second element.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
-    return F.json_object_keys(col).isNotNull() & F.coalesce(alone, F.lit(False))
+    end = F.xxhash64(col).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(","), end, F.lit("]")), "array<string>", _STRICT_JSON)
+    alone = F.slice(elements, 2, 2) == F.array(end)
+    return F.coalesce(col.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def document_index(filer_documents: DataFrame) -> DataFrame:
@@ -112,7 +122,7 @@ def count_datapoints(facts: Column) -> Column:
 
 
 def _to_int(text: Column) -> Column:
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def flatten_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

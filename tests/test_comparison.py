@@ -187,3 +187,11 @@ def test_semantic_schema_job_describes_all_columns(spark, small_dir):
     found = jobs.semantic_schema(spark, small_dir).collect()
     assert len(found) == 11 + 21 + 5 + 12
     assert all(0 <= r["null_count"] <= r["row_count"] for r in found)
+
+
+def test_saved_views_turn_to_the_next_load(spark, small_dir, medium_dir):
+    jobs.semantic_schema(spark, small_dir)
+    before = spark.table("semantic.company_year_financials").count()
+    loaded = jobs.load_warehouse(spark, medium_dir)
+    after = spark.table("semantic.company_year_financials").count()
+    assert before < after == loaded.select("ticker", "fiscal_year").distinct().count()
