@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    alignment,
+    centroids,
     chat,
     decontamination,
     html_text,
@@ -22,10 +24,13 @@ from ledgerlake.llm import (
     sentencepiece_codec,
     simhash,
     toxicity,
+    warc,
 )
+from ledgerlake.session import fresh_dir
 from ledgerlake.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model() -> bytes:
@@ -124,3 +129,30 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the word pairs of all other documents predict each document."""
     return ngram_lm.scores(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What WARC archives of the pages hold: each page's payload, and the page that it repeats."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(spark, folder).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among eight, with distances and inertia."""
+    return centroids.clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = alignment.Tokenizers.read(*(os.path.join(folder, name) for name in (BYTE_LEVEL_TOKENIZER, PIECE_MODEL)))
+    docs = read_table(spark, data_dir, "documents")
+    counts = alignment.pair_counts(docs, tokenizers)
+    return docs.select("doc_id", alignment.alignment(F.col("text"), tokenizers, counts).alias("aligned")).select("doc_id", "aligned.*")
