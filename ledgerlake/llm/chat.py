@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def _role(given: Column) -> Column:
+    """A role in lower case, without signs that could end its line or frame another turn."""
+    word = F.trim(F.regexp_replace(F.lower(given), r"[^\p{L}\p{N}_ -]", ""))
+    return F.coalesce(F.nullif(word, F.lit("")), F.lit("unknown"))
+
+
 def _turns(conversations: DataFrame) -> DataFrame:
     """Turns by place with two hashes of everything up to and including them."""
     given = conversations.where("conv_id is not null").select(
         "conv_id",
         "turn",
-        F.lower(F.trim(F.coalesce("role", F.lit("unknown")))).alias("role"),
+        _role(F.col("role")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     within = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
@@ -53,7 +59,7 @@ def training_texts(conversations: DataFrame) -> DataFrame:
     """(conv_id, n_turns, copies, text): every maximal conversation as one framed text.
 
     Turns go by their number, then role and text; exact repeats of a turn count
-    once.  A missing role reads ``unknown``, a missing text is empty, and rows
+    once.  A missing or empty role reads ``unknown``, a missing text is empty, and rows
     without a conv_id belong to no conversation and are left out.
     """
     turns = _turns(conversations)
