@@ -3,16 +3,23 @@
 Every paragraph gives points for its length and its commas to its parent, and
 half of them to its grandparent.  An element's points are discounted by the
 share of its text that is links.  The element with most points is the main
-container, and the whole ``article`` or ``main`` element around it belongs to it.
+container, and the whole ``article`` or ``main`` element around it belongs to it,
+as do articles beside it that have few links, and a title outside.
 On pages without one, an article can be spread over several elements, its title
 apart: everything around the container stays, however short, unless it is mostly
-links.  Navigation, adverts, forms, comments and the like are left out before.
+links.
+
+Navigation, adverts, forms, comments and the like are left out before.  A name such
+as ``sidebar`` or an enclosing form says what an element is only if it doesn't hold
+the page itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,14 +33,16 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*"
-    r"|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: First or last parts of the names of elements around an article, and whole names.
+_ASIDE = frozenset(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion "
+    "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
-_HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
-_LEFT_OUT = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
+_ASIDE_WHOLE = frozenset(("widget", "widgets"))
+_SAYS_ELSE = frozenset("has with no without hide".split())
+_OF_ARTICLE = frozenset("post entry article story content page".split())
+_LEFT_OUT = frozenset("head nav footer aside button select dialog menu object audio video canvas".split())
 _MAIN = frozenset(("article", "main"))
 _WHOLE = frozenset(("html", "body", "article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +52,21 @@ _INLINE = frozenset(
 )
 _ENDED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 MOST_LINKED = 0.5
+MOST_LINKED_BESIDE = 0.2
+#: An element with this share of the page's text is the page, whatever its name; with a title, this.
+PAGE_SHARE, TITLED_SHARE = 0.9, 0.5
+
+
+def _names_aside(attributes: str) -> bool:
+    """Whether a class, id or role names something around an article."""
+    for found in _NAMES.findall(attributes):
+        for name in " ".join(found).lower().split():
+            parts = name.replace("_", "-").split("-")
+            if name in _ASIDE_WHOLE or parts[0] not in _SAYS_ELSE and (parts[0] in _ASIDE or parts[-1] in _ASIDE):
+                return True
+            if "header" in (parts[0], parts[-1]) and parts[0] not in _OF_ARTICLE:
+                return True
+    return False
 
 
 class _Page:
@@ -51,7 +75,9 @@ class _Page:
     def __init__(self, html: str):
         self.tags, self.parents, self.last = ["#page"], [0], [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of it in links
+        self.asides: list[int] = []
         self._open = [(0, "#page", False)]
+        self._n_open = Counter()
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
@@ -67,6 +93,7 @@ class _Page:
         self._finish_block()
         for element in range(len(self.tags) - 1, 0, -1):
             self.last[self.parents[element]] = max(self.last[self.parents[element]], self.last[element])
+        self._leave_out_asides()
 
     def _add(self, text: str) -> None:
         if text and not self._open[-1][2]:
@@ -92,23 +119,37 @@ class _Page:
             self._finish_block()
             self._end_implied(tag)
         outer = self._open[-1]
-        left_out = outer[2] or self._is_aside(tag, attributes)
+        aside = tag not in _WHOLE and (tag == "form" or self._is_header(tag) or bool(attributes) and _names_aside(attributes))
+        if aside and tag not in _INLINE:
+            self.asides.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(outer[0])
         self.last.append(len(self.tags) - 1)
-        self._open.append((len(self.tags) - 1, tag, left_out))
+        self._open.append((len(self.tags) - 1, tag, outer[2] or tag in _LEFT_OUT or aside and tag in _INLINE))
+        self._n_open[tag] += 1
         self._links += tag == "a"
 
-    def _is_aside(self, tag: str, attributes: str) -> bool:
-        if tag in _LEFT_OUT:
-            return True
-        if tag in _WHOLE:
-            return False
-        names = [" ".join(filter(None, found)) for found in _NAMES.findall(attributes)] if attributes else []
-        if any(map(_ASIDE.search, names)):
-            return True
-        is_header = tag == "header" or any(map(_HEADER.search, names))
-        return is_header and not any(tag in _MAIN for _, tag, _ in self._open)
+    def _is_header(self, tag: str) -> bool:
+        return tag == "header" and not any(self._n_open[main] for main in _MAIN)
+
+    def _leave_out_asides(self) -> None:
+        """Drop the text of elements named as something else, unless one holds the page itself."""
+        if not self.asides:
+            return
+        before, titles = [0] * (len(self.tags) + 1), [0] * (len(self.tags) + 1)
+        for element, text, _ in self.blocks:
+            before[element + 1] += len(text)
+            titles[element + 1] += self.tags[element] == "h1"
+        before, titles = list(accumulate(before)), list(accumulate(titles))
+        dropped, upto = bytearray(len(self.tags)), 0
+        for element in self.asides:
+            end = self.last[element] + 1
+            share = (before[end] - before[element]) / max(before[-1], 1)
+            if element < upto or share >= (TITLED_SHARE if titles[end] > titles[element] else PAGE_SHARE):
+                continue
+            dropped[element:end] = b"\1" * (end - element)
+            upto = end
+        self.blocks = [block for block in self.blocks if not dropped[block[0]]]
 
     def _end_implied(self, tag: str) -> None:
         """A block ends an open paragraph, a list item the one before it, and so on."""
@@ -123,6 +164,8 @@ class _Page:
     def _end(self, tag: str, _: str) -> None:
         if tag not in _INLINE:
             self._finish_block()
+        if not self._n_open[tag]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][1] == tag:
                 self._close_to(depth)
@@ -131,7 +174,8 @@ class _Page:
                 break
 
     def _close_to(self, depth: int) -> None:
-        self._links -= sum(tag == "a" for _, tag, _ in self._open[depth:])
+        self._n_open.subtract(tag for _, tag, _ in self._open[depth:])
+        self._links = self._n_open["a"]
         del self._open[depth:]
 
 
@@ -168,6 +212,21 @@ def _around(page: _Page, best: int, linked: list[float]) -> list[int]:
     ]
 
 
+def _of_article(page: _Page, around: int, linked: list[float]) -> list[int]:
+    """The article, those beside it that have few links, and the title before it if it has none."""
+    beside = [
+        element
+        for element in range(1, len(page.tags))
+        if page.tags[element] == page.tags[around] == "article"
+        and page.parents[element] == page.parents[around]
+        and linked[element] <= MOST_LINKED_BESIDE
+    ]
+    titles = [element for element, _, _ in page.blocks if page.tags[element] == "h1"]
+    if not any(around <= title <= page.last[around] for title in titles):
+        beside += [title for title in titles if title < around][-1:]
+    return [around, *beside]
+
+
 def main_text(html: str) -> str:
     """The text blocks of a page's main container in page order, one a line."""
     page = _Page(html)
@@ -179,7 +238,7 @@ def main_text(html: str) -> str:
     while around and page.tags[around] not in _MAIN:
         around = page.parents[around]
     inside = bytearray(len(points))
-    for element in [around] if around else _around(page, best, linked):
+    for element in _of_article(page, around, linked) if around else _around(page, best, linked):
         inside[element : page.last[element] + 1] = b"\1" * (page.last[element] + 1 - element)
     return "\n".join(
         text
