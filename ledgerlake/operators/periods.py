@@ -167,3 +167,50 @@ def calendar_year_financials(
             "covered_days",
         )
     )
+
+
+def trailing_twelve_months(
+    points: DataFrame, tag_map: DataFrame, max_interim_days: int = S.MIN_FULL_YEAR_DAYS, most_apart: int = 7
+) -> DataFrame:
+    """Amounts over the twelve months up to each interim report.
+
+    The last annual value, plus the year to date, less the year to date a year
+    before.  ``points`` are landed us-gaap amounts with a value.  Joins run over one
+    company's tag and the day on which periods meet, never over its whole history.
+    """
+    items = tag_map.where("emit and fact_type = 'duration'").select("tag", "line_item", "priority")
+    start, end, filed = parse_date("period_start"), parse_date("period_end"), parse_date("filed")
+    first = F.struct(filed.isNull().alias("undated"), filed.alias("filed"), "pos")
+    dated = points.join(F.broadcast(items.select("tag").distinct()), "tag", "left_semi").select(
+        "ticker", "tag", "form", "value", start.alias("start"), end.alias("end"), F.datediff(end, start).alias("days"), first.alias("first")
+    )
+    interim = (
+        dated.where((F.col("form") == "10-Q") & (F.col("days") < max_interim_days))
+        .groupBy("ticker", "tag", "start", "end", "days")
+        .agg(F.min(F.struct("first", "value")).alias("chosen"))
+    )
+    annual = (
+        dated.where((F.col("form") == S.ANNUAL_FORM) & F.col("days").between(S.MIN_FULL_YEAR_DAYS, S.MAX_FULL_YEAR_DAYS))
+        .groupBy("ticker", "tag", "end")
+        .agg(F.min(F.struct("first", "value", "start")).alias("chosen"))
+        .select("ticker", "tag", F.date_add("end", 1).alias("start"), F.col("chosen.value").alias("annual"), F.col("chosen.start").alias("year_start"))
+    )
+    to_date = (
+        interim.join(annual, ["ticker", "tag", "start"])
+        .groupBy("ticker", "tag", "end")
+        .agg(F.min(F.struct("chosen", "days", "annual", "year_start")).alias("latest"))
+        .select("ticker", "tag", "end", "latest.*")
+    )
+    earlier = interim.select("ticker", "tag", F.col("start").alias("year_start"), F.col("days").alias("earlier_days"), F.col("chosen").alias("earlier"))
+    whole = (
+        to_date.join(earlier, ["ticker", "tag", "year_start"])
+        .where(F.abs(F.col("days") - F.col("earlier_days")) <= most_apart)
+        .groupBy("ticker", "tag", "end", "annual", F.col("chosen.value").alias("year_to_date"))
+        .agg(F.min("earlier")["value"].alias("prior_year_to_date"))
+    )
+    amount = (F.col("annual") + F.col("year_to_date") - F.col("prior_year_to_date")).cast("decimal(26,4)")
+    value = F.struct("priority", F.col("tag").alias("source_tag"), "annual", "year_to_date", "prior_year_to_date", amount.alias("amount"))
+    best = whole.join(F.broadcast(items), "tag").groupBy("ticker", "line_item", F.col("end").alias("period_end")).agg(F.min(value).alias("v"))
+    return best.select(
+        "ticker", "line_item", "period_end", "v.source_tag", "v.annual", "v.year_to_date", "v.prior_year_to_date", "v.amount"
+    )

@@ -195,3 +195,49 @@ def _nearest_in_cells(companies: DataFrame, others: DataFrame, grid: int, peers:
         .withColumn("peer_rank", F.row_number().over(by_distance))
         .where(F.col("peer_rank") <= peers)
     )
+
+
+def financial_strength(run: FilingRun) -> DataFrame:
+    """Piotroski's nine tests of each company-year and how many it passes.
+
+    They compare closing balances with the fiscal year before.  A test is NULL if a
+    value that it needs is missing or a divisor is 0.
+    """
+    assets, revenue = _value("total_assets"), _value("total_revenue")
+    measures = {
+        "return": M.unrounded(_value("net_income"), assets),
+        "debt": M.unrounded(_value("total_debt_long_term"), assets),
+        "liquidity": M.unrounded(_value("current_assets"), _value("current_liabilities")),
+        "shares": _measure(S.DILUTED_SHARES),
+        "margin": M.unrounded(F.col("fill_gross_profit")["value"], revenue),
+        "turnover": M.unrounded(revenue, assets),
+    }
+    years = run.filled_with(S.DILUTED_SHARES).select(
+        "ticker",
+        "fiscal_year",
+        _value("net_income").alias("net_income"),
+        _value("operating_cash_flow").alias("cash_flow"),
+        F.struct(*[measure.alias(name) for name, measure in measures.items()]).alias("now"),
+    )
+    by_year = Window.partitionBy("ticker").orderBy("fiscal_year").rangeBetween(-1, -1)
+    now, before = F.col("now"), F.col("before")
+    tests = {
+        "profitable": now["return"] > 0,
+        "cash_positive": F.col("cash_flow") > 0,
+        "return_up": now["return"] > before["return"],
+        "cash_backed": F.col("cash_flow") > F.col("net_income"),
+        "debt_down": now["debt"] < before["debt"],
+        "liquidity_up": now["liquidity"] > before["liquidity"],
+        "no_dilution": now["shares"] <= before["shares"],
+        "margin_up": now["margin"] > before["margin"],
+        "turnover_up": now["turnover"] > before["turnover"],
+    }
+    found = years.withColumn("before", F.first("now").over(by_year)).select(
+        "ticker", "fiscal_year", *[test.alias(name) for name, test in tests.items()]
+    )
+    all_tests = F.array(*tests)
+    return found.select(
+        "*",
+        F.size(F.filter(all_tests, lambda test: test)).alias("score"),
+        F.size(F.array_compact(all_tests)).alias("tests_known"),
+    )

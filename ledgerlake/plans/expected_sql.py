@@ -967,6 +967,182 @@ SELECT regexp_extract(node, '^([a-z]+):', 1) AS node_type, regexp_extract(node,
 FROM groups"""
 
 # Query name -> statement, for the jobs that have one.
+
+# Values that can show how tags relate, by the parsed dates of their period.
+_REPORTED_CTES = f"""
+reported AS (
+    SELECT DISTINCT ticker, taxonomy, unit, tag, pos, value, accession_number,
+           {_date('period_start')} AS s, {_date('period_end')} AS e, {_date('filed')} AS f
+    FROM landed
+    WHERE form = '10-K' AND value <> 0 AND {_date('period_end')} IS NOT NULL
+      AND (period_start IS NULL OR {_date('period_start')} IS NOT NULL)
+),
+in_report AS (
+    SELECT * FROM reported QUALIFY row_number() OVER (
+        PARTITION BY ticker, accession_number, taxonomy, unit, s, e, tag ORDER BY pos) = 1
+),
+formula_cases AS (
+    SELECT a.taxonomy, a.unit, a.tag AS tag_a, b.tag AS tag_b, c.tag AS total_tag,
+           count(*) AS cases, count(*) FILTER (WHERE a.value + b.value = c.value) AS holding,
+           count(DISTINCT a.ticker) FILTER (WHERE a.value + b.value = c.value) AS companies
+    FROM in_report a
+    JOIN in_report b ON a.ticker = b.ticker AND a.accession_number = b.accession_number AND a.taxonomy = b.taxonomy
+     AND a.unit = b.unit AND a.s IS NOT DISTINCT FROM b.s AND a.e = b.e AND a.tag < b.tag
+    JOIN in_report c ON a.ticker = c.ticker AND a.accession_number = c.accession_number AND a.taxonomy = c.taxonomy
+     AND a.unit = c.unit AND a.s IS NOT DISTINCT FROM c.s AND a.e = c.e AND c.tag NOT IN (a.tag, b.tag)
+    GROUP BY ALL
+),
+formulas AS (
+    SELECT *, holding / cases AS share FROM formula_cases WHERE companies >= 2 AND 2 * holding >= cases
+)"""
+
+STATEMENT_FORMULAS = _with(LANDED_FACTS_CTES, _REPORTED_CTES) + "\nSELECT * FROM formulas"
+
+EQUIVALENT_TAGS = _with(LANDED_FACTS_CTES, _REPORTED_CTES) + """
+, first_reported AS (
+    SELECT * FROM reported QUALIFY row_number() OVER (
+        PARTITION BY ticker, taxonomy, unit, s, e, tag ORDER BY f ASC NULLS LAST, pos) = 1
+)
+SELECT a.taxonomy, a.unit, a.tag AS tag_a, b.tag AS tag_b,
+       CASE WHEN a.taxonomy = 'us-gaap' THEN (SELECT line_item FROM line_item_tags t WHERE t.tag = a.tag) END AS line_item_a,
+       CASE WHEN a.taxonomy = 'us-gaap' THEN (SELECT line_item FROM line_item_tags t WHERE t.tag = b.tag) END AS line_item_b,
+       count(*) AS compared, count(*) FILTER (WHERE a.value = b.value) AS equal,
+       count(DISTINCT a.ticker) FILTER (WHERE a.value = b.value) AS companies
+FROM first_reported a JOIN first_reported b
+  ON a.ticker = b.ticker AND a.taxonomy = b.taxonomy AND a.unit = b.unit
+ AND a.s IS NOT DISTINCT FROM b.s AND a.e = b.e AND a.tag < b.tag
+GROUP BY a.taxonomy, a.unit, a.tag, b.tag
+HAVING companies >= 2 AND 2 * equal >= compared"""
+
+GAP_PROPOSALS = _with(*_ALL, _REPORTED_CTES) + """
+, solutions AS (
+    SELECT *, total_tag AS missing_tag, tag_a AS x, tag_b AS y, 1 AS sign FROM formulas
+    UNION ALL SELECT *, tag_a, total_tag, tag_b, -1 FROM formulas
+    UNION ALL SELECT *, tag_b, total_tag, tag_a, -1 FROM formulas
+),
+picked AS (
+    SELECT k.kind, a.* FROM annual_spans a, (VALUES ('duration'), ('instant')) k(kind)
+    WHERE k.kind = 'instant' OR a.full_year
+    QUALIFY row_number() OVER (PARTITION BY k.kind, ticker, tag, fiscal_year
+        ORDER BY period_end_date DESC NULLS LAST, filed_date ASC NULLS LAST, pos) = 1
+)
+SELECT m.ticker, m.fiscal_year, m.line_item, (x.value + o.sign * y.value)::DECIMAL(26,4) AS proposed_value,
+       o.missing_tag, o.tag_a, o.tag_b, o.total_tag, o.share
+FROM statements m
+JOIN line_item_tags t ON t.line_item = m.line_item
+JOIN solutions o ON o.missing_tag = t.tag AND o.taxonomy = 'us-gaap' AND o.unit = 'USD'
+JOIN picked x ON x.ticker = m.ticker AND x.fiscal_year = m.fiscal_year AND x.tag = o.x AND x.kind = t.fact_type
+JOIN picked y ON y.ticker = m.ticker AND y.fiscal_year = m.fiscal_year AND y.tag = o.y AND y.kind = t.fact_type
+WHERE m.source_tag = 'MISSING' AND x.period_end_date = y.period_end_date
+  AND (t.fact_type = 'instant' OR x.period_start_date = y.period_start_date)
+QUALIFY row_number() OVER (PARTITION BY m.ticker, m.fiscal_year, m.line_item
+    ORDER BY o.share DESC, o.companies DESC, o.tag_a, o.tag_b, o.total_tag) = 1"""
+
+_PLAIN_NAME = "trim(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g'))"
+_NAME_PIECES = (
+    "list_filter(list_distinct(list_transform(range(1, greatest(length({n}) - 2, 1) + 1), lambda i: substr({n}, i, 3))), lambda g: g <> '')"
+)
+
+
+def _pieces(column: str) -> str:
+    return _NAME_PIECES.format(n=_PLAIN_NAME.format(c=column))
+
+
+_SIMILARITY = "(len(list_intersect({a}, {b})) / greatest(len(list_distinct(list_concat({a}, {b}))), 1))"
+
+# Every document name against every registered name.
+DOCUMENT_COMPANY_MATCH = _with(LANDED_FACTS_CTES, REGISTRY_CTES) + f"""
+, named AS (
+    SELECT u.ticker, u.body ->> '$.entityName' AS name, TRY_CAST(u.body ->> '$.cik' AS BIGINT) AS cik
+    FROM usable u JOIN winners w ON u.ticker = w.ticker AND u.fetched_at = w.fetched_at
+),
+d AS (SELECT *, {_pieces('name')} AS p FROM named),
+v AS (SELECT *, {_pieces('company_name')} AS p FROM valid),
+best AS (
+    SELECT d.ticker, v.ticker AS best_ticker, {_SIMILARITY.format(a='d.p', b='v.p')} AS s
+    FROM d, v WHERE s > 0
+    QUALIFY row_number() OVER (PARTITION BY d.ticker ORDER BY s DESC, v.ticker <> d.ticker, v.ticker) = 1
+)
+SELECT d.ticker, d.name AS document_name, d.cik AS document_cik, v.company_name AS registered_name, v.cik AS registered_cik,
+       CASE WHEN d.name IS NOT NULL AND v.company_name IS NOT NULL THEN {_SIMILARITY.format(a='d.p', b='v.p')} END AS similarity,
+       best_ticker, best.s AS best_similarity, best.s > similarity AS misfiled
+FROM d LEFT JOIN v ON v.ticker = d.ticker LEFT JOIN best ON best.ticker = d.ticker"""
+
+OVERDUE_FETCH_ALARMS = """
+WITH successes AS (SELECT DISTINCT ticker, requested_at AS at FROM fetch_attempts WHERE status_code = 200),
+waits AS (SELECT ticker, min(requested_at) AS since FROM fetch_attempts GROUP BY ticker UNION SELECT * FROM successes)
+SELECT w.ticker, w.since AS waiting_since, w.since + INTERVAL 90 DAY AS alarm_at, min(s.at) AS fetched_at
+FROM waits w LEFT JOIN successes s ON s.ticker = w.ticker AND s.at > w.since
+GROUP BY w.ticker, w.since
+HAVING coalesce(min(s.at), (SELECT max(requested_at) FROM fetch_attempts)) >= alarm_at"""
+
+TRAILING_TWELVE_MONTHS = _with(LANDED_FACTS_CTES, REGISTRY_CTES) + f"""
+, p AS (
+    SELECT DISTINCT l.ticker, l.tag, l.pos, l.value, l.form, {_date('period_start')} AS s, {_date('period_end')} AS e,
+           (e - s)::INTEGER AS days, {_date('filed')} AS f
+    FROM landed l
+    WHERE l.taxonomy = 'us-gaap' AND l.unit = 'USD' AND l.value IS NOT NULL AND l.ticker IN (SELECT ticker FROM dim_company)
+),
+annuals AS (
+    SELECT * FROM p WHERE form = '10-K' AND days BETWEEN 330 AND 380
+    QUALIFY row_number() OVER (PARTITION BY ticker, tag, e ORDER BY f ASC NULLS LAST, pos) = 1
+),
+to_date AS (
+    SELECT q.*, a.value AS annual, a.s AS year_start
+    FROM p q JOIN annuals a ON a.ticker = q.ticker AND a.tag = q.tag AND q.s = a.e + 1
+    WHERE q.form = '10-Q' AND q.days < 330
+    QUALIFY row_number() OVER (PARTITION BY q.ticker, q.tag, q.e ORDER BY q.f ASC NULLS LAST, q.pos) = 1
+),
+whole AS (
+    SELECT t.*, b.value AS before
+    FROM to_date t JOIN p b ON b.ticker = t.ticker AND b.tag = t.tag AND b.form = '10-Q' AND b.s = t.year_start
+     AND abs(b.days - t.days) <= 7
+    QUALIFY row_number() OVER (PARTITION BY t.ticker, t.tag, t.e ORDER BY b.f ASC NULLS LAST, b.pos) = 1
+)
+SELECT w.ticker, i.line_item, w.e AS period_end, w.tag AS source_tag, w.annual, w.value AS year_to_date,
+       w.before AS prior_year_to_date, (w.annual + w.value - w.before)::DECIMAL(26,4) AS amount
+FROM whole w JOIN line_item_tags i ON i.tag = w.tag
+WHERE i.emit AND i.fact_type = 'duration'
+QUALIFY row_number() OVER (PARTITION BY w.ticker, i.line_item, w.e ORDER BY i.priority) = 1"""
+
+_STRENGTH_TESTS = (
+    "profitable", "cash_positive", "return_up", "cash_backed", "debt_down",
+    "liquidity_up", "no_dilution", "margin_up", "turnover_up",
+)
+
+FINANCIAL_STRENGTH = _with(*_ALL) + f"""
+, shares AS (
+    SELECT ticker, fiscal_year, value
+    FROM (SELECT *, {_date('period_start')} AS s, {_date('period_end')} AS e, {_date('filed')} AS f FROM landed)
+    WHERE taxonomy = 'us-gaap' AND tag = 'WeightedAverageNumberOfDilutedSharesOutstanding' AND unit = 'shares'
+      AND form = '10-K' AND value IS NOT NULL AND e - s BETWEEN 330 AND 380
+    QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year ORDER BY e DESC, f ASC NULLS LAST, pos) = 1
+),
+y AS (
+    SELECT ticker, fiscal_year,
+           {", ".join(f"max(value) FILTER (WHERE line_item = '{item}')::DOUBLE AS {item}" for item in (
+               "net_income", "total_assets", "operating_cash_flow", "total_debt_long_term", "current_assets",
+               "current_liabilities", "gross_profit", "total_revenue"))}
+    FROM statements GROUP BY ticker, fiscal_year
+),
+m AS (
+    SELECT y.*, s.value AS shares, net_income / nullif(total_assets, 0) AS earned,
+           total_debt_long_term / nullif(total_assets, 0) AS debt, current_assets / nullif(current_liabilities, 0) AS liquidity,
+           gross_profit / nullif(total_revenue, 0) AS margin, total_revenue / nullif(total_assets, 0) AS turnover
+    FROM y LEFT JOIN shares s USING (ticker, fiscal_year)
+),
+t AS (
+    SELECT n.ticker, n.fiscal_year, n.earned > 0 AS profitable, n.operating_cash_flow > 0 AS cash_positive,
+           n.earned > b.earned AS return_up, n.operating_cash_flow > n.net_income AS cash_backed, n.debt < b.debt AS debt_down,
+           n.liquidity > b.liquidity AS liquidity_up, n.shares <= b.shares AS no_dilution, n.margin > b.margin AS margin_up,
+           n.turnover > b.turnover AS turnover_up
+    FROM m n LEFT JOIN m b ON b.ticker = n.ticker AND b.fiscal_year = n.fiscal_year - 1
+)
+SELECT *, {" + ".join(f"coalesce({test}::INTEGER, 0)" for test in _STRENGTH_TESTS)} AS score,
+       {" + ".join(f"({test} IS NOT NULL)::INTEGER" for test in _STRENGTH_TESTS)} AS tests_known
+FROM t"""
+
+
 EXPECTED_SQL = {
     "land_company_facts": LAND_COMPANY_FACTS,
     "filter_annual_filings": FILTER_ANNUAL_FILINGS,
@@ -1030,4 +1206,11 @@ EXPECTED_SQL = {
     "margin_outliers": MARGIN_OUTLIERS,
     "publish_semantic_views": PUBLISH_SEMANTIC_VIEWS,
     "registry_entity_groups": REGISTRY_ENTITY_GROUPS,
+    "statement_formulas": STATEMENT_FORMULAS,
+    "equivalent_tags": EQUIVALENT_TAGS,
+    "gap_proposals": GAP_PROPOSALS,
+    "document_company_match": DOCUMENT_COMPANY_MATCH,
+    "overdue_fetch_alarms": OVERDUE_FETCH_ALARMS,
+    "trailing_twelve_months": TRAILING_TWELVE_MONTHS,
+    "financial_strength": FINANCIAL_STRENGTH,
 }

@@ -9,7 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import settings as S
-from ledgerlake.operators import derive, fetch_log, history, landing, periods, quality, registry, resolve, studies
+from ledgerlake.operators import (
+    derive,
+    fetch_log,
+    history,
+    landing,
+    name_match,
+    periods,
+    phases,
+    quality,
+    registry,
+    resolve,
+    studies,
+    tag_relations,
+)
 from ledgerlake.plans import refresh as refresh_plan
 from ledgerlake.plans import comparison, reports, saved_views, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
@@ -19,6 +32,7 @@ from ledgerlake.sources import files
 from ledgerlake.sources.tables import read_filing_tables
 from ledgerlake.streaming import fetch_status as fetch_status_stream
 from ledgerlake.streaming import landing as landing_stream
+from ledgerlake.streaming import overdue as overdue_stream
 
 
 # --- landing -----------------------------------------------------------------
@@ -277,6 +291,23 @@ def calendar_year_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.calendar_year_financials(statements, run.tag_map)
 
 
+def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    landed = run.landed(where=periods.interim_predicate(), distinct=False)
+    return periods.trailing_twelve_months(landed.join(run.dim_company, "ticker", "left_semi"), run.tag_map)
+
+
+def revenue_growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    revenue = run.reported.where("line_item = 'total_revenue'")
+    interim = run.landed(where=periods.interim_predicate(), distinct=False)
+    return phases.revenue_growth_phases(periods.quarterly_statements(revenue, interim))
+
+
+def financial_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparison.financial_strength(FilingRun(spark, data_dir))
+
+
 def earnings_per_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.earnings_per_share(FilingRun(spark, data_dir))
 
@@ -342,6 +373,33 @@ def tag_usage_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.tag_usage_study(run.tag_map, run.resolved, available)
 
 
+def _relation_values(run: FilingRun) -> DataFrame:
+    # Copies of a datapoint are equal, so they change no relation.
+    return run.landed(where=tag_relations.annual_report_predicate(), distinct=False)
+
+
+def statement_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_relations.statement_formulas(_relation_values(FilingRun(spark, data_dir)))
+
+
+def equivalent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return tag_relations.equivalent_tags(_relation_values(run), run.tag_map)
+
+
+def gap_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    # The formulas are few and read three times below.
+    formulas = tag_relations.statement_formulas(_relation_values(run)).checkpoint()
+    missing = run.statements.where(F.col("source_tag") == S.MISSING_TAG)
+    return tag_relations.gap_proposals(missing, formulas, run.annual(), run.tag_map)
+
+
+def document_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return name_match.document_company_match(D.document_names(run.documents, run.winners), run.registry)
+
+
 def unmapped_tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
     return studies.unmapped_tag_frequency(_annual_reports(run), run.tag_map)
@@ -448,3 +506,8 @@ def stream_land_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     log = fetch_status_stream.fetch_log_stream(spark, data_dir, file_glob="fetch_attempts.parquet")
     return fetch_status_stream.stream_fetch_status(spark, log, fresh_dir(spark, "stream-fetch-status"))
+
+
+def overdue_fetch_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fetch_status_stream.fetch_log_stream(spark, data_dir, file_glob="fetch_attempts.parquet")
+    return overdue_stream.stream_overdue_alarms(spark, log, fresh_dir(spark, "overdue-fetches"))

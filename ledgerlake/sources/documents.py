@@ -201,6 +201,15 @@ def winning_datapoints(filer_documents: DataFrame, winners: DataFrame) -> DataFr
     return flat.withColumnRenamed("fetched_at", "landed_at").select(*LANDED_COLUMNS)
 
 
+def document_names(filer_documents: DataFrame, winners: DataFrame) -> DataFrame:
+    """Company name and registrant number that each winning document states."""
+    stated = F.from_json("body", "entityName string, cik string")
+    docs = named_documents(filer_documents).join(winners, ["ticker", "fetched_at"], "left_semi")
+    return docs.select("ticker", stated.alias("stated")).select(
+        "ticker", F.col("stated.entityName").alias("document_name"), F.col("stated.cik").try_cast("bigint").alias("document_cik")
+    )
+
+
 def document_problems(filer_documents: DataFrame) -> DataFrame:
     """Fetched files that are unusable or empty, with the reason.
 
