@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +36,10 @@ from ledgerlake.llm.perfect_hash import PerfectHash
 SPACE_MARK = "▁"
 BLOCK = 64
 BUNDLE = 64
-TABLE_CHARACTERS = 4_000_000
+TABLE_CHARACTERS = 8_000_000
 TEXTS_AT_ONCE = 64
 _SPACE_AFTER_SPACE = re.compile(r"[\s᠎] ")
 _WORD_END = re.compile(r"(?<=[^\s᠎])(?= )")
-_JOINABLE = re.compile(r"[^\s᠎]\Z")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: How byte-level BPE splits texts before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -62,13 +60,8 @@ class Tokenizers:
             return cls(a.read(), b.read())
 
 
-class Aligned(NamedTuple):
-    """A word's tokens and links; ``links`` are pair numbers, packed."""
-
-    n_a: int
-    n_b: int
-    links: bytes
-    groups: str
+#: A word's number of A and B tokens, its links as packed pair numbers, and its groups as text.
+Aligned = tuple[int, int, bytes, str]
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -121,6 +114,8 @@ class Aligner:
         self._a_tokens[list(ranks.values())] = list(ranks)
         self._b_tokens = np.array([_piece_token(self._b.id_to_piece(i)) for i in range(self._b.vocab_size())], dtype=object)
         self._a_sizes, self._b_sizes = (np.array(list(map(len, tokens))) for tokens in (self._a_tokens, self._b_tokens))
+        ids = range(max(len(self._a_tokens), len(self._b_tokens)))
+        self._marked_ids = np.array([[f"{i}{mark}" for i in ids] for mark in (",", "|", ";", "\n")], dtype=object)
         self.pairs = PerfectHash(linkable_pairs(ranks, list(self._b_tokens)))
         self.pair_b = self.pairs.keys % len(self._b_tokens)
         self._words: dict[str, Aligned | None] = {}
@@ -133,7 +128,7 @@ class Aligner:
             self._words, self._taken, new = {}, 0, words
         self._taken += sum(map(len, new))
         # A space after one of these belongs to the next word; others can only end a text.
-        joinable = [word for word in new if _JOINABLE.search(word)]
+        joinable = [word for word in new if word and not word[-1].isspace() and word[-1] != "᠎"]
         for some in [joinable, *([word] for word in new.difference(joinable))]:
             self._words.update(zip(some, self._aligned(some), strict=True))
 
@@ -154,17 +149,16 @@ class Aligner:
         word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
         n_a, n_b, n_links = (np.searchsorted(ends, word_ends, side="right") for ends in (a_ends, b_ends, link_ends))
         # A group's A ids come before its B ids, so each id moves back by the other side's earlier ones.
-        a_group = np.searchsorted(a_last, np.arange(len(a)))
-        b_group = np.searchsorted(b_last, np.arange(len(b)))
-        after_a, after_b = np.full(len(a), ","), np.full(len(b), ",")
-        after_a[a_last], after_b[b_last], after_b[n_b - 1] = "|", ";", "\n"
+        a_place = np.arange(len(a)) + np.concatenate(([0], b_last + 1))[np.searchsorted(a_last, np.arange(len(a)))]
+        b_place = np.arange(len(b)) + (a_last + 1)[np.searchsorted(b_last, np.arange(len(b)))]
+        a_mark, b_mark = np.zeros_like(a), np.zeros_like(b)
+        a_mark[a_last], b_mark[b_last], b_mark[n_b - 1] = 1, 2, 3
         ids = np.empty(len(a) + len(b), dtype=object)
-        ids[np.arange(len(a)) + np.concatenate(([0], b_last + 1))[a_group]] = list(map("%d%s".__mod__, zip(a.tolist(), after_a.tolist())))
-        ids[np.arange(len(b)) + (a_last + 1)[b_group]] = list(map("%d%s".__mod__, zip(b.tolist(), after_b.tolist())))
-        groups = "".join(ids.tolist()).split("\n")[:-1]
+        ids[a_place], ids[b_place] = self._marked_ids[a_mark, a], self._marked_ids[b_mark, b]
+        groups = "".join(ids.tolist()).split("\n")
         ends = (4 * n_links).tolist()
         parts = [links[start:end] for start, end in zip([0, *ends], ends)]
-        return list(map(Aligned, np.diff(n_a, prepend=0).tolist(), np.diff(n_b, prepend=0).tolist(), parts, groups))
+        return list(zip(np.diff(n_a, prepend=0).tolist(), np.diff(n_b, prepend=0).tolist(), parts, groups))
 
     def texts(self, texts: pa.Array) -> Iterator[list[Aligned]]:
         """The aligned words of each text; none if it is missing, empty or not given back whole."""
@@ -190,7 +184,7 @@ def _aligner(tokenizers: Tokenizers) -> Aligner:
 
 
 def _links(aligned: list[Aligned]) -> np.ndarray:
-    return np.frombuffer(b"".join([word.links for word in aligned]), dtype="<i4")
+    return np.frombuffer(b"".join([links for _, _, links, _ in aligned]), dtype="<i4")
 
 
 def pair_counts(texts: DataFrame, tokenizers: Tokenizers, text_column: str = "text") -> np.ndarray:
@@ -235,17 +229,13 @@ def alignment(text: Column, tokenizers: Tokenizers, counts: np.ndarray) -> Colum
         best = counts == highest[aligner.pair_b]
 
         def measured(aligned: list[Aligned]) -> tuple:
-            links = _links(aligned)  # a group ends where its only link is
-            groups = ";".join([word.groups for word in aligned])
-            return (
-                sum([word.n_a for word in aligned]),
-                sum([word.n_b for word in aligned]),
-                len(links),
-                len(links),
-                int(np.count_nonzero(best[links])),
-                int(counts[links].sum()),
-                hashlib.sha256(groups.encode()).hexdigest() if aligned else "",
-            )
+            if not aligned:
+                return (0, 0, 0, 0, 0, 0, "")
+            n_a, n_b, parts, groups = zip(*aligned)
+            links = np.frombuffer(b"".join(parts), dtype="<i4")
+            of_links = len(links), int(np.count_nonzero(best[links])), int(counts[links].sum())
+            digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+            return (sum(n_a), sum(n_b), len(links), *of_links, digest)  # each group ends with its only link
 
         return pa.array(map(measured, aligner.texts(texts)), ALIGNED)
 
