@@ -17,6 +17,7 @@ from ledgerlake.llm import (
     chat,
     decontamination,
     html_text,
+    license_texts,
     licenses,
     ngram_lm,
     quality,
@@ -313,6 +314,19 @@ def test_licence_digests_ignore_spelling_and_copyright_lines(spark):
     assert {(r.doc_id, r.license_id, r.unit) for r in found} == {(1, "MIT", "text"), (1, "MIT", "line"), (2, "MIT", "line")}
 
 
+def test_licences_are_found_inside_longer_texts(spark):
+    # A made-up readme around two licences.
+    grant, terms = (text.strip() for text in (license_texts.MIT_GRANT, dict(licenses.full_texts())["Apache-2.0"]))
+    wrapped = "\n\n".join(textwrap.fill(paragraph, 72) for paragraph in grant.split("\n\n"))
+    readme = f"# Tool\n\nIt does things.\n\n## License\n\nCopyright 2020 Someone\n\n{wrapped}"
+    texts = [readme, f"{readme}\n\nThanks.", f"First words.\n\n{terms}\n\nLast words.", grant[:-40] + "\n\nend", "\n\n".join([grant] * 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan(docs, licenses.known_digests(spark)).where("unit = 'paragraphs'").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (4, "MIT"), (4, "MIT")]
+    places = {r.doc_id: texts[r.doc_id][r.start : r.end] for r in found}
+    assert places[0] == places[1] == wrapped and places[2].split() == terms.split()
+
+
 def test_complete_licences_are_found_with_other_line_breaks_too(spark):
     complete = {}
     for name, text in licenses.full_texts():
