@@ -252,6 +252,7 @@ def refetch_changes(filer_documents: DataFrame, fact_points: DataFrame) -> DataF
     ).withColumnRenamed("fp", "old_fp")
     both = new.join(old, list(DATAPOINT_KEY), "full_outer")
     counted = both.groupBy("ticker").agg(
+        F.count("old_fp").alias("landed_before"),
         F.count_if(F.col("old_fp").isNull()).alias("added"),
         F.count_if(F.col("new_fp").isNull()).alias("dropped"),
         F.count_if(
@@ -263,11 +264,8 @@ def refetch_changes(filer_documents: DataFrame, fact_points: DataFrame) -> DataF
             "same"
         ),
     )
-    # Only tickers with rows on both sides are re-fetches.
-    in_store = fact_points.select("ticker").distinct()
-    return counted.join(in_store, "ticker", "left_semi").select(
-        "ticker", "added", "dropped", "changed", "same"
-    )
+    # Only tickers that had rows before are re-fetches.
+    return counted.where("landed_before > 0").select("ticker", "added", "dropped", "changed", "same")
 
 
 def landed_store_freshness(

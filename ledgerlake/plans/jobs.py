@@ -4,6 +4,7 @@ returns the job's result as a DataFrame (lazy unless the job writes files)."""
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -478,19 +479,14 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = FilingRun(spark, data_dir)
-    t = run.tables
-    baseline_tables = type(t)(
-        filers=t.filers,
-        fact_points=t.fact_points,
-        filer_documents=t.filer_documents.limit(0),
-        fetch_attempts=t.fetch_attempts,
-        line_item_tags=t.line_item_tags,
-    )
-    baseline = FilingRun(spark, tables=baseline_tables).fact
+    tables = read_filing_tables(spark, data_dir)
+    no_documents, no_points = tables.filer_documents.limit(0), tables.fact_points.limit(0)
+    baseline = FilingRun(spark, tables=replace(tables, filer_documents=no_documents)).fact
     table = fresh_dir(spark, "fact-upsert")
     warehouse.seed_ticker_table(baseline, table)
-    return warehouse.upsert_tickers(spark, run.fact, run.winners.select("ticker"), table)
+    # A new document replaces all of its company's earlier datapoints, so these aren't read.
+    changed = FilingRun(spark, tables=replace(tables, fact_points=no_points))
+    return warehouse.upsert_tickers(spark, changed.fact, changed.winners.select("ticker"), table)
 
 
 def refresh_financials(spark: SparkSession, data_dir: str) -> DataFrame:
