@@ -25,7 +25,7 @@ from ledgerlake.operators import (
     tag_relations,
 )
 from ledgerlake.plans import refresh as refresh_plan
-from ledgerlake.plans import comparison, reports, saved_views, semantic, warehouse
+from ledgerlake.plans import comparison, outlook, reports, saved_views, semantic, warehouse
 from ledgerlake.plans.run import FilingRun
 from ledgerlake.session import fresh_dir
 from ledgerlake.sources import documents as D
@@ -281,6 +281,10 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_forecast(run.metrics)
 
 
+def loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.loss_risk(FilingRun(spark, data_dir).metrics)
+
+
 def quarterly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FilingRun(spark, data_dir)
     return periods.quarterly_statements(run.reported, run.landed(where=periods.interim_predicate(), distinct=False))
