@@ -14,7 +14,8 @@ comes together in blocks of texts and is summed by text.
 Pairs travel as packed arrays, a few thousand to a row, since a row for each
 would cost several times the bytes.  Words that make up more than a thousandth
 of the corpus, at most a thousand of them, are known to every task: pairs that
-they start are spread by both words, so no partition has to hold all of them.
+they start are spread by both words.  Pairs that frequent are counted first and known
+to every task too.  They are spread by text, so no partition has to hold all of them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerlake.llm.words import WordTable
 
@@ -46,23 +48,34 @@ PACKED = "part long, docs binary, sums binary, at binary, first binary, runs bin
 
 @dataclass(frozen=True)
 class Corpus:
-    """What every task knows: corpus size, number of partitions and the frequent words."""
+    """What every task knows: corpus size, number of partitions, the frequent words and the frequent pairs."""
 
     words: int
     parts: int
     hot: np.ndarray
     hot_counts: np.ndarray
+    hot_pairs: np.ndarray
+    hot_pair_counts: np.ndarray
 
     def part(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Partition of each pair: by its first word, and by both if that is frequent."""
         return _mixed(np.where(np.isin(first, self.hot), first * np.uint64(31) + second, first)) % np.uint64(self.parts)
 
+    def part_in_text(self, first: np.ndarray, second: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Partition of each pair of a text: that of the text if the pair is frequent."""
+        frequent = np.isin(_pair_keys(first, second), self.hot_pairs)
+        return np.where(frequent, _mixed(texts.astype(np.uint64)) % np.uint64(self.parts), self.part(first, second))
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return (values ^ (values >> np.uint64(32))) & np.uint64((1 << 62) - 1)
 
 
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return _mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
+
+
 @lru_cache(maxsize=1)
 def _ids() -> WordTable:
     import xxhash
@@ -117,7 +130,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
     """Texts with words, as ids and word arrays, about a million words at a time."""
     docs, texts, size = [], [], 0
     for batch in batches:
-        for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+        for doc, text in zip(batch["text_key"].to_pylist(), batch["text"], strict=True):
             words = _word_ids(text.as_py())
             if len(words):
                 docs.append(doc)
@@ -143,6 +156,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(counts)], ["word", "n"])
 
 
+def _word_pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, second words and the places of their texts; every text starts with a pair of BEGIN."""
+    lengths = [len(text) for text in texts]
+    second = np.concatenate(texts)
+    first = np.concatenate(([np.uint64(BEGIN)], second[:-1]))
+    first[np.cumsum([0, *lengths[:-1]])] = BEGIN
+    return first, second, np.repeat(np.arange(len(texts)), lengths)
+
+
+def _count_pairs(hot: np.ndarray):
+    """Counts of the pairs of two frequent words in a task; there are at most a million different ones."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        for _, texts in _chunks(batches):
+            first, second, _ = _word_pairs(texts)
+            both = np.isin(first, hot) & np.isin(second, hot)
+            more, n = np.unique(_pair_keys(first[both], second[both]), return_counts=True)
+            pairs, at = np.unique(np.concatenate((pairs, more)), return_inverse=True)
+            counts = np.bincount(at, np.concatenate((counts, n)), minlength=len(pairs)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], ["pair", "n"])
+
+    return of
+
+
 def _packed_pairs(part, doc_ids, at, first, second) -> Iterator[dict]:
     """A row for each partition with the pairs that go there; ``at`` points into ``doc_ids``."""
     order = np.argsort((part << np.uint64(ID_BITS)) | first, kind="stable")
@@ -171,12 +209,8 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
 def _pairs(corpus: Corpus):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, texts in _chunks(batches):
-            second = np.concatenate(texts)
-            first = np.concatenate(([np.uint64(BEGIN)], second[:-1]))
-            lengths = [len(text) for text in texts]
-            first[np.cumsum([0, *lengths[:-1]])] = BEGIN
-            at = np.repeat(np.arange(len(docs)), lengths)
-            yield _batch(list(_packed_pairs(corpus.part(first, second), docs, at, first, second)))
+            first, second, at = _word_pairs(texts)
+            yield _batch(list(_packed_pairs(corpus.part_in_text(first, second, docs[at]), docs, at, first, second)))
 
     return of
 
@@ -231,10 +265,11 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return counts[at]
 
 
-def _in_other_texts(pairs: _Gathered) -> np.ndarray:
+def _in_other_texts(corpus: Corpus, pairs: _Gathered) -> np.ndarray:
     """For each pair, how often texts other than its own have it."""
-    key = _mixed(pairs.first * np.uint64(0x9E3779B97F4A7C15) + pairs.second)
-    counts = _repeats(key)
+    key = _pair_keys(pairs.first, pairs.second)
+    counts, frequent = _repeats(key), np.isin(key, corpus.hot_pairs)
+    counts[frequent] = corpus.hot_pair_counts[np.searchsorted(corpus.hot_pairs, key[frequent])]
     shared = counts > 1
     counts[shared] -= _repeats(_mixed(key[shared] * np.uint64(31) + pairs.at[shared].astype(np.uint64)))
     return np.where(shared, counts, 0)
@@ -247,7 +282,7 @@ def _score_pairs(corpus: Corpus):
         pairs = _gathered(table)
         if not len(pairs.at):
             return pa.Table.from_batches([_batch([])])
-        first, second, elsewhere = pairs.first, pairs.second, _in_other_texts(pairs)
+        first, second, elsewhere = pairs.first, pairs.second, _in_other_texts(corpus, pairs)
         hit = elsewhere > 0
         frequent = ~hit & np.isin(second, corpus.hot)
         left = ~hit & ~frequent
@@ -291,7 +326,7 @@ def _sum_texts(rows: pa.Table) -> pa.Table:
     sums = np.concatenate([_sums_unpacked(packed) for packed in rows["sums"].to_pylist()])
     ids, at = np.unique(docs, return_inverse=True)
     log_score, backed_off, words = (np.bincount(at, column) for column in sums.T)
-    return pa.table({"id": ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": words.astype(int)})
+    return pa.table({"text_key": ids, "log_score": log_score, "backed_off": backed_off.astype(int), "words": words.astype(int)})
 
 
 def scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -299,32 +334,48 @@ def scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
     ``log_score`` sums the natural logarithms of the words' scores.  Texts
     without a word have the sum 0 and no mean.  Rows that share an id count as
-    one text, rows without an id are left out.
+    one text, rows without an id are left out.  Ids may be of any type that can be
+    compared; other than whole numbers, they are told apart by a 64-bit hash.
     """
-    given = docs.where(F.col(id_column).isNotNull())
-    texts = given.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("text <> ''")
+    key = F.col(id_column)
+    whole = isinstance(docs.schema[id_column].dataType, IntegralType)
+    given = docs.where(key.isNotNull()).select(
+        key.alias("id"), (key.cast("long") if whole else F.xxhash64(key)).alias("text_key"), F.col(text_column).alias("text")
+    )
+    texts = given.select("text_key", "text").where("text <> ''")
     counts = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total = counts.where(F.col("word") != BEGIN).agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") * HOT_SHARE > total).toPandas()
-    corpus = Corpus(total, -(-total // PART_WORDS) or 1, hot["word"].to_numpy(np.uint64), hot["n"].to_numpy(np.int64))
+    frequent = F.col("n") * HOT_SHARE > total
+    hot = counts.where(frequent).toPandas()
+    hot_words = hot["word"].to_numpy(np.uint64)
+    pair_counts = texts.mapInArrow(_count_pairs(hot_words), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = pair_counts.where(frequent).toPandas().sort_values("pair")
+    corpus = Corpus(
+        words=total,
+        parts=-(-total // PART_WORDS) or 1,
+        hot=hot_words,
+        hot_counts=hot["n"].to_numpy(np.int64),
+        hot_pairs=pairs["pair"].to_numpy(np.uint64),
+        hot_pair_counts=pairs["n"].to_numpy(np.int64),
+    )
 
     @F.arrow_udf("long")
     def part_of(word: pa.Array) -> pa.Array:
         ids = word.to_numpy(zero_copy_only=False).astype(np.uint64)
         return pa.array(corpus.part(ids, np.zeros_like(ids)).astype(np.int64))
 
-    rare = counts.where(F.col("n") * HOT_SHARE <= total).select(part_of("word").alias("part"), "word", "n")
+    rare = counts.where(~frequent).select(part_of("word").alias("part"), "word", "n")
     by_part = rare.groupBy("part")
-    pairs = texts.mapInArrow(_pairs(corpus), PACKED).groupBy("part").cogroup(by_part).applyInArrow(_score_pairs(corpus), PACKED)
-    found = pairs.groupBy("part").cogroup(by_part).applyInArrow(_score_words(corpus), "block long, docs binary, sums binary")
-    summed = found.groupBy("block").applyInArrow(_sum_texts, "id long, log_score double, backed_off long, words long")
+    scored = texts.mapInArrow(_pairs(corpus), PACKED).groupBy("part").cogroup(by_part).applyInArrow(_score_pairs(corpus), PACKED)
+    found = scored.groupBy("part").cogroup(by_part).applyInArrow(_score_words(corpus), "block long, docs binary, sums binary")
+    summed = found.groupBy("block").applyInArrow(_sum_texts, "text_key long, log_score double, backed_off long, words long")
     zero = F.lit(0).cast("long")
     return (
-        given.select(id_column)
+        given.select("id", "text_key")
         .distinct()
-        .join(summed, F.col(id_column) == F.col("id"), "left")
+        .join(summed, "text_key", "left")
         .select(
-            id_column,
+            F.col("id").alias(id_column),
             F.coalesce("words", zero).alias("n_words"),
             F.coalesce("backed_off", zero).alias("n_backed_off"),
             F.coalesce("log_score", F.lit(0.0)).alias("log_score"),

@@ -104,6 +104,34 @@ def test_language_model_equals_plain_counts(spark, docs, monkeypatch):
         assert row.log_score == pytest.approx(expected, rel=1e-5)
 
 
+def test_language_model_spreads_a_pair_that_fills_the_corpus(spark, monkeypatch):
+    # Invented texts under text ids: one phrase makes up most of the corpus.
+    monkeypatch.setattr(ngram_lm, "PART_WORDS", 2_000)
+    rows = [(f"t{i}", "hot phrase " * 40 + f"tail{i}") for i in range(300)] + [("t0", "hot phrase"), ("only", "lone lone lone"), ("none", None)]
+    docs = spark.createDataFrame(rows, "id string, text string")
+    words = {}
+    for name, text in rows:
+        words.setdefault(name, []).append(["<begin>", *(text or "").split()])
+    single = Counter(w for texts in words.values() for t in texts if len(t) > 1 for w in t)
+    pairs = Counter(p for texts in words.values() for t in texts for p in zip(t, t[1:]))
+    total = sum(single.values()) - single["<begin>"]
+    found = {r.id: r for r in ngram_lm.scores(docs, "id").collect()}
+    assert found.keys() == words.keys()
+    for name, texts in words.items():
+        own, expected = Counter(p for t in texts for p in zip(t, t[1:])), 0.0
+        for pair, times in own.items():
+            left = pairs[pair] - times
+            score = left / single[pair[0]] if left else ngram_lm.BACKOFF * single[pair[1]] / total
+            expected += times * math.log(score)
+        assert found[name].log_score == pytest.approx(expected, rel=1e-5)
+
+    hot = np.array([11, 12], dtype=np.uint64)
+    key = ngram_lm._pair_keys(hot[:1], hot[1:])
+    corpus = ngram_lm.Corpus(10_000, 16, hot, np.array([3_000, 3_000]), key, np.array([3_000]))
+    parts = corpus.part_in_text(np.repeat(hot[:1], 3_000), np.repeat(hot[1:], 3_000), np.arange(3_000))
+    assert np.bincount(parts.astype(int), minlength=16).max() < 300
+
+
 def test_toxic_passages(spark):
     # Invented labelled texts: "rotten fool" marks the toxic ones.
     rng = np.random.default_rng(5)
