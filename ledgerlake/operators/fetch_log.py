@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import parse_date
+
 RETRYABLE_STATUSES = (429, 503)
 RATE_LIMIT_PER_SECOND = 4
 MICROS_PER_SECOND = 1_000_000
@@ -212,3 +214,53 @@ def run_restart_coverage(fetch_attempts: DataFrame, documents_index: DataFrame)
         "in_restart",
         F.coalesce(F.col("documents"), F.lit(0)).cast("bigint").alias("documents"),
     )
+
+
+def filings_known_at_fetch(fetch_attempts: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per request, the company's newest filing of that day or earlier, and how many
+    filings had come since its last successful fetch.  A fetch with none was not needed.
+
+    Filings and requests of a company are put in one order of time, and each request
+    takes the newest filing before it.  Datapoints are first reduced to their filings, so
+    a company's window holds a row for each filing.  A filing with several dates counts
+    from the first; filings without a real date are left out.
+    """
+    filings = (
+        landed.select("ticker", "accession_number", parse_date("filed").alias("day"))
+        .where("day IS NOT NULL")
+        .groupBy("ticker", "accession_number")
+        .agg(F.min("day").alias("day"))
+    )
+    requests = unique_attempts(fetch_attempts).select(
+        "run_id",
+        "ticker",
+        "attempt_id",
+        "requested_at",
+        F.coalesce(F.col("status_code") == 200, F.lit(False)).alias("succeeded"),
+        F.to_date("requested_at").alias("day"),
+        F.lit(True).alias("is_request"),
+    )
+    events = requests.unionByName(filings.withColumn("is_request", F.lit(False)), allowMissingColumns=True)
+    in_time = Window.partitionBy("ticker").orderBy("day", "is_request", "requested_at", "attempt_id", "accession_number")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filing = F.when(~F.col("is_request"), F.struct("day", "accession_number"))
+    known = events.select(
+        "*", F.count(filing).over(so_far).alias("known"), F.last(filing, ignorenulls=True).over(so_far).alias("newest")
+    )
+    fetched = F.last(F.when(F.col("succeeded"), F.col("known")), ignorenulls=True)
+    before = fetched.over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        known.withColumn("new_filings", F.col("known") - F.coalesce(before, F.lit(0)))
+        .where("is_request")
+        .select(
+            "run_id",
+            "ticker",
+            "attempt_id",
+            "requested_at",
+            "succeeded",
+            F.col("newest.accession_number").alias("newest_filing"),
+            F.col("newest.day").alias("filed"),
+            F.datediff("day", "newest.day").alias("days_since_filing"),
+            "new_filings",
+        )
+    )

@@ -1076,6 +1076,24 @@ FROM waits w LEFT JOIN successes s ON s.ticker = w.ticker AND s.at > w.since
 GROUP BY w.ticker, w.since
 HAVING coalesce(min(s.at), (SELECT max(requested_at) FROM fetch_attempts)) >= alarm_at"""
 
+FILINGS_KNOWN_AT_FETCH = _with(LANDED_FACTS_CTES) + f"""
+, filings AS (
+    SELECT ticker, accession_number, min({_date('filed')}) AS f FROM landed GROUP BY ALL HAVING f IS NOT NULL
+),
+requests AS (SELECT DISTINCT * FROM fetch_attempts),
+known AS (
+    SELECT r.run_id, r.ticker, r.attempt_id, r.requested_at, coalesce(r.status_code = 200, false) AS succeeded,
+           count(f.f) AS known, max(CASE WHEN f.f IS NOT NULL THEN (f.f, f.accession_number) END) AS newest
+    FROM requests r LEFT JOIN filings f ON f.ticker = r.ticker AND f.f <= r.requested_at::DATE
+    GROUP BY ALL
+)
+SELECT run_id, ticker, attempt_id, requested_at, succeeded, newest[2] AS newest_filing, newest[1] AS filed,
+       (requested_at::DATE - newest[1])::INTEGER AS days_since_filing,
+       known - coalesce(last_value(CASE WHEN succeeded THEN known END IGNORE NULLS) OVER (
+           PARTITION BY ticker ORDER BY requested_at, attempt_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+       ), 0) AS new_filings
+FROM known"""
+
 TRAILING_TWELVE_MONTHS = _with(LANDED_FACTS_CTES, REGISTRY_CTES) + f"""
 , p AS (
     SELECT DISTINCT l.ticker, l.tag, l.pos, l.value, l.form, {_date('period_start')} AS s, {_date('period_end')} AS e,
@@ -1210,6 +1228,7 @@ EXPECTED_SQL = {
     "equivalent_tags": EQUIVALENT_TAGS,
     "gap_proposals": GAP_PROPOSALS,
     "document_company_match": DOCUMENT_COMPANY_MATCH,
+    "filings_known_at_fetch": FILINGS_KNOWN_AT_FETCH,
     "overdue_fetch_alarms": OVERDUE_FETCH_ALARMS,
     "trailing_twelve_months": TRAILING_TWELVE_MONTHS,
     "financial_strength": FINANCIAL_STRENGTH,

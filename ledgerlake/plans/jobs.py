@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings as S
 from ledgerlake.operators import (
+    breadth,
     derive,
     fetch_log,
     history,
@@ -357,6 +358,11 @@ def run_restart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.run_restart_coverage(t.fetch_attempts, D.document_index(t.filer_documents))
 
 
+def filings_known_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FilingRun(spark, data_dir)
+    return fetch_log.filings_known_at_fetch(run.tables.fetch_attempts, run.landed(distinct=False))
+
+
 def registry_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_filing_tables(spark, data_dir)
     return registry.registry_entity_groups(t.filers, t.fetch_attempts)
@@ -427,6 +433,13 @@ def approx_distinct_tags_per_company(spark: SparkSession, data_dir: str) -> Data
     return studies.approx_distinct_tags_per_company(FilingRun(spark, data_dir).landed())
 
 
+def disclosure_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each month's filings and merge them over the trailing twelve months."""
+    folder = fresh_dir(spark, "monthly-sketches")
+    breadth.monthly_sketches(FilingRun(spark, data_dir).landed(distinct=False)).write.parquet(folder)
+    return breadth.trailing_breadth(spark.read.parquet(folder))
+
+
 def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     # Exact repeats cannot change restatements, so the store is not deduplicated.
     return history.restated_values(FilingRun(spark, data_dir).landed(distinct=False))
