@@ -2,9 +2,8 @@
 
 Views that outlast a session are SQL text over stored tables, so the metric
 definitions of ``plans.semantic`` are written here a second time; the tests
-hold both against each other.  The views name the folder of a warehouse and
-hold no data: they show whatever the latest load stored there, and a load into
-another folder turns them to it once it has succeeded.
+hold both against each other.  The views name the folder of a load and hold no
+data: each load turns them to its own folder once it has succeeded.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.semantic import FINANCIAL_ITEMS, VIEW_NAMES
-from ledgerlake.plans.warehouse import table_path
+from ledgerlake.plans.warehouse import current_load, table_path
 
 
 def _ratio(numerator: str, denominator: str) -> str:
@@ -94,15 +93,16 @@ DEFINITIONS = dict(
 
 
 def save_views(spark: SparkSession, target: str, schema: str = "semantic") -> None:
-    """Save the views over the warehouse in folder ``target``, replacing earlier ones.
+    """Save the views over the newest load of the warehouse ``target``, replacing earlier ones.
 
     They last as long as the session's catalog; give it a metastore to find
     them in later sessions.
     """
+    load = current_load(spark, target)
     sources = {
         "schema": schema,
-        "fact": f"parquet.`{table_path(target, 'fact_financials')}`",
-        "companies": f"parquet.`{table_path(target, 'dim_company')}`",
+        "fact": f"parquet.`{table_path(load, 'fact_financials')}`",
+        "companies": f"parquet.`{table_path(load, 'dim_company')}`",
     }
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     for name, definition in DEFINITIONS.items():

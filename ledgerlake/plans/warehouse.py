@@ -1,9 +1,11 @@
 """Checked load of the star schema: dim_company, dim_line_item, fact_financials.
 
-The new tables are built from the statement CSVs and checked first; only if
-the blocking checks pass are all three replaced.  The fact table is stored
-partitioned by fiscal year.  Rows read and stored are reconciled afterwards
-and the result is written, not raised.
+The new tables are built from the statement CSVs and checked first.  Each load
+stores a version of its own, which readers see only once all its tables are
+written, so a stopped load never leaves old and new tables mixed.  The fact
+table is stored partitioned by fiscal year.  Rows read and stored are reconciled
+and the result is written, not raised.  Earlier versions stay until someone
+deletes their folders.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators import quality, registry
 from ledgerlake.schemas import FACT_COLUMNS, STATEMENT_CSV
+from ledgerlake.session import newest_version, write_marker
 from ledgerlake.sources import files
 
 FACT_SCHEMA = T.StructType([f for f in STATEMENT_CSV.fields])
@@ -67,14 +70,21 @@ def table_path(target: str, name: str) -> str:
     return f"{target}/{name}"
 
 
+def current_load(spark: SparkSession, target: str) -> str:
+    """Folder of the newest complete load; ``target`` itself if it holds tables instead of loads."""
+    version = newest_version(spark, target)
+    return f"{target}/{version}" if version else target
+
+
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path(target, "fact_financials")).select(*FACT_COLUMNS)
+    stored = table_path(current_load(spark, target), "fact_financials")
+    return spark.read.schema(FACT_SCHEMA).parquet(stored).select(*FACT_COLUMNS)
 
 
 def read_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     if name == "fact_financials":
         return read_fact(spark, target)
-    return spark.read.parquet(table_path(target, name))
+    return spark.read.parquet(table_path(current_load(spark, target), name))
 
 
 def load_warehouse(
@@ -83,22 +93,23 @@ def load_warehouse(
     """Load the statement CSVs into the warehouse at ``target``; returns the stored facts."""
     rows = files.read_statement_csv(spark, statements_dir)
     tables = build_tables(rows, valid_registry, tag_map)
-    findings = check_findings(tables)
-    findings.write.mode("overwrite").parquet(table_path(target, "_check_findings"))
-    stored_findings = spark.read.parquet(table_path(target, "_check_findings"))
-    if not blocking(stored_findings).isEmpty():
-        raise WarehouseCheckError(f"warehouse checks failed; see {table_path(target, '_check_findings')}")
+    load = f"{target}/{newest_version(spark, target) + 1}"
+    findings = table_path(load, "_check_findings")
+    check_findings(tables).write.mode("overwrite").parquet(findings)
+    if not blocking(spark.read.parquet(findings)).isEmpty():
+        raise WarehouseCheckError(f"warehouse checks failed; see {findings}")
     (
         tables["fact_financials"]
         .hint("rebalance", "fiscal_year")
         .write.mode("overwrite")
         .partitionBy("fiscal_year")
-        .parquet(table_path(target, "fact_financials"))
+        .parquet(table_path(load, "fact_financials"))
     )
-    tables["dim_company"].write.mode("overwrite").parquet(table_path(target, "dim_company"))
-    tables["dim_line_item"].write.mode("overwrite").parquet(table_path(target, "dim_line_item"))
-    stored = read_fact(spark, target)
-    quality.reconcile_load(rows, stored).write.mode("overwrite").parquet(table_path(target, "reconcile_load"))
+    tables["dim_company"].write.mode("overwrite").parquet(table_path(load, "dim_company"))
+    tables["dim_line_item"].write.mode("overwrite").parquet(table_path(load, "dim_line_item"))
+    stored = read_fact(spark, load)
+    quality.reconcile_load(rows, stored).write.mode("overwrite").parquet(table_path(load, "reconcile_load"))
+    write_marker(spark, f"{load}/_SUCCESS")
     return stored
 
 

@@ -1,6 +1,7 @@
 """Sinks and restartable runs: CSV round trips, the checked load, upserts,
 the end-to-end refresh and the streaming jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import landing
@@ -38,7 +39,30 @@ def test_load_is_idempotent_and_reconciles(spark, small_dir):
     assert same(second, run.fact)
     rec = warehouse.read_table(spark, f"{work}/wh", "reconcile_load").collect()[0]
     assert rec.matches and rec.rows_read == rec.rows_stored == len(rows1)
-    assert path_exists(spark, f"{work}/wh/fact_financials/fiscal_year=2019")
+    assert path_exists(spark, f"{warehouse.current_load(spark, f'{work}/wh')}/fact_financials/fiscal_year=2019")
+
+
+def test_stopped_load_leaves_the_earlier_one_in_place(spark, small_dir, monkeypatch):
+    run, work = FilingRun(spark, small_dir), fresh_dir(spark, "test-stopped-load")
+    target = f"{work}/wh"
+    few = run.registry.orderBy("ticker").limit(2)
+    for name, companies in (("few", few), ("all", run.registry)):
+        files.write_statement_csv(run.statements.join(companies, "ticker", "left_semi").select(run.statements.columns), f"{work}/{name}")
+    warehouse.load_warehouse(spark, f"{work}/few", few, run.tag_map, target)
+    before = warehouse.read_fact(spark, target).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse.quality, "reconcile_load", stop)
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            warehouse.load_warehouse(spark, f"{work}/all", run.registry, run.tag_map, target)
+    assert warehouse.read_fact(spark, target).count() == before
+    assert warehouse.read_table(spark, target, "dim_company").count() == 2
+    warehouse.load_warehouse(spark, f"{work}/all", run.registry, run.tag_map, target)
+    assert same(warehouse.read_fact(spark, target), run.fact)
+    assert warehouse.read_table(spark, target, "dim_company").count() == run.registry.count() > 2
 
 
 def test_upsert_equals_full_load(spark, medium_dir):
