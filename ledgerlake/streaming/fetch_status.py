@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.tables import stream_table
+
 FETCH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("attempt_id", T.LongType()),
@@ -31,13 +33,9 @@ FETCH_LOG_SCHEMA = T.StructType(
 )
 
 
-def fetch_log_stream(spark: SparkSession, folder: str, file_glob: str = "*", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(FETCH_LOG_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def fetch_log_stream(spark: SparkSession, folder: str, file_glob: str = "*") -> DataFrame:
+    """The fetch log read as a stream of the Parquet files, or folders of them, in ``folder``."""
+    return stream_table(spark, FETCH_LOG_SCHEMA, folder, file_glob)
 
 
 def fetch_status(log: DataFrame, late_limit: str | None = None) -> DataFrame:

@@ -1,18 +1,21 @@
 """Documents, groups, reports and load checks on inputs with awkward content."""
 
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.registry import registry_entity_groups
-from ledgerlake.plans import warehouse
+from ledgerlake.plans import jobs, warehouse
 from ledgerlake.plans.warehouse import blocking
 from ledgerlake.schemas import LANDED_FACT
 from ledgerlake.session import newest_version
 from ledgerlake.sources import files
 from ledgerlake.sources.documents import is_json_object
 from ledgerlake.streaming import landing as landing_stream
+from ledgerlake.streaming.fetch_status import FETCH_LOG_SCHEMA
+from tests.builders import document, instant
 
 
 def test_only_one_json_object_counts(spark):
@@ -77,3 +80,21 @@ def test_superseded_looks_across_batches(spark, tmp_path):
     assert sorted((r.fetched_at.day, r.reason, r.superseded) for r in found) == [
         (1, "unparseable", True), (2, "empty", False), (3, "unparseable", False)
     ]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_of_one_file_or_many(spark, tmp_path, files):
+    # Made-up requests: A succeeds at once, B fails.
+    start = datetime(2024, 1, 1)
+    log = [(n, 1, start, ticker, n, 1, start, code, error, 5, 9) for n, ticker, code, error in ((1, "A", 200, None), (2, "B", 500, "down"))]
+    later = [(3, 2, start, "A", 1, 1, datetime(2024, 6, 1), 200, None, 5, 9)]
+    documents = [(f"{ticker}_companyfacts.json", start, document({"Assets": [instant(2020, 5)]})) for ticker in "AB"]
+    tables = {"fetch_attempts": (log + later, FETCH_LOG_SCHEMA), "filer_documents": (documents, landing_stream.DOCUMENT_SCHEMA), "fact_points": ([], LANDED_FACT)}
+    for name, (rows, schema) in tables.items():
+        folder = tmp_path / f"{name}.parquet"
+        spark.createDataFrame(rows, schema).repartition(files).write.parquet(str(folder if files > 1 else tmp_path / "made" / name))
+        if files == 1:
+            shutil.copy(next((tmp_path / "made" / name).glob("*.parquet")), folder)
+    for name in ("filers", "line_item_tags"):
+        spark.range(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(r.ticker for r in jobs.overdue_fetch_alarms(spark, str(tmp_path)).collect()) == ["A", "B"]
