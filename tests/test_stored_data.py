@@ -97,4 +97,6 @@ def test_streams_read_tables_of_one_file_or_many(spark, tmp_path, files):
             shutil.copy(next((tmp_path / "made" / name).glob("*.parquet")), folder)
     for name in ("filers", "line_item_tags"):
         spark.range(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    status = jobs.stream_fetch_status(spark, str(tmp_path)).collect()
+    assert sorted((r.run_id, r.ticker, r.outcome) for r in status) == [(1, "A", "succeeded"), (1, "B", "failed"), (2, "A", "succeeded")]
     assert sorted(r.ticker for r in jobs.overdue_fetch_alarms(spark, str(tmp_path)).collect()) == ["A", "B"]
