@@ -27,3 +27,13 @@ def test_landed_rows_meet_new_documents_without_a_shuffle(store):
     changes = landing.refetch_changes(store.filer_documents, store.fact_points)
     assert not re.search("SortMergeJoin.*LeftSemi", plan(changes))
     assert [tuple(r) for r in changes.collect()] == [("A", 1, 2, 0, 0)]
+
+
+def test_a_new_store_shuffles_rows_once_and_spreads_large_companies(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_TASK", 5)
+    rows = landing.write_landed_store(spark, store.filer_documents, store.fact_points, str(tmp_path / "store"))
+    assert sorted(r.ticker for r in rows.collect()) == ["A", "B", "B"] + ["C"] * 20
+    files = {ticker: len(list((tmp_path / "store" / "points" / f"ticker={ticker}").glob("*.parquet"))) for ticker in "ABC"}
+    assert files["A"] == files["B"] == 1
+    landed = plan(landing.land_company_facts(store.filer_documents, store.fact_points))
+    assert len(re.findall(r"hashpartitioning\(.*_share", landed)) == 1 and "SortMergeJoin" not in landed
