@@ -37,3 +37,8 @@ def test_a_new_store_shuffles_rows_once_and_spreads_large_companies(spark, store
     assert files["A"] == files["B"] == 1
     landed = plan(landing.land_company_facts(store.filer_documents, store.fact_points))
     assert len(re.findall(r"hashpartitioning\(.*_share", landed)) == 1 and "SortMergeJoin" not in landed
+
+
+def test_a_store_is_read_without_a_shuffle(spark, store, tmp_path):
+    rows = landing.write_landed_store(spark, store.filer_documents, store.fact_points, str(tmp_path / "store"))
+    assert "hashpartitioning" not in plan(rows)
