@@ -100,3 +100,4 @@ def test_streams_read_tables_of_one_file_or_many(spark, tmp_path, files):
     status = jobs.stream_fetch_status(spark, str(tmp_path)).collect()
     assert sorted((r.run_id, r.ticker, r.outcome) for r in status) == [(1, "A", "succeeded"), (1, "B", "failed"), (2, "A", "succeeded")]
     assert sorted(r.ticker for r in jobs.overdue_fetch_alarms(spark, str(tmp_path)).collect()) == ["A", "B"]
+    assert sorted(r.ticker for r in jobs.stream_land_company_facts(spark, str(tmp_path)).collect()) == ["A", "B"]
