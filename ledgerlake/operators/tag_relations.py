@@ -9,7 +9,6 @@ have shown them are counted for these relations only.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +55,20 @@ def _supported(agreeing: DataFrame, key: list[str], count: str) -> DataFrame:
 
 
 def _possible(contexts: DataFrame, relations: DataFrame, tags: list[str], count: str) -> DataFrame:
-    """How many contexts have all tags of each relation."""
-    key = ["taxonomy", "unit", *tags]
-    having = contexts.select("taxonomy", "unit", "tags", F.explode("tags").alias(tags[-1]))
-    others = reduce(Column.__and__, [F.array_contains("tags", F.col(tag)) for tag in tags[:-1]])
-    met = having.join(relations.select(*key), ["taxonomy", "unit", tags[-1]]).where(others)
-    return met.groupBy(*key).agg(F.count("*").alias(count))
+    """The relations with how many contexts have all their tags.
+
+    Contexts with the same tags are counted together.  Each pair of their tags
+    meets only the relations that begin with it.
+    """
+    sets = contexts.groupBy("taxonomy", "unit", "tags").agg(F.count("*").alias("_contexts"))
+    first, second, *others = tags
+    pairs = sets.select("*", F.posexplode("tags").alias("_place", first)).select(
+        "*", F.explode(F.slice("tags", F.col("_place") + 2, F.size("tags"))).alias(second)
+    )
+    met = pairs.join(F.broadcast(relations), ["taxonomy", "unit", first, second])
+    for tag in others:
+        met = met.where(F.array_contains("tags", F.col(tag)))
+    return met.groupBy(*relations.columns).agg(F.sum("_contexts").alias(count))
 
 
 def _sums(cells: pa.Array) -> Iterator[list[tuple[str, str, str]]]:
@@ -98,10 +105,9 @@ def statement_formulas(landed: DataFrame) -> DataFrame:
     contexts = _contexts(landed, REPORTED_IN, F.col("pos"))
     holding = contexts.select("taxonomy", "unit", "ticker", F.inline(sums("cells")))
     supported = _supported(holding, ["taxonomy", "unit", *triple], "holding")
-    cases = _possible(contexts, supported, triple, "cases")
     share = F.col("holding") / F.col("cases")
     return (
-        supported.join(cases, ["taxonomy", "unit", *triple])
+        _possible(contexts, supported, triple, "cases")
         .where(share >= LEAST_SHARE)
         .select("taxonomy", "unit", *triple, "cases", "holding", "companies", share.alias("share"))
     )
@@ -118,8 +124,7 @@ def equivalent_tags(landed: DataFrame, tag_map: DataFrame) -> DataFrame:
         .select("taxonomy", "unit", "ticker", F.col("cell.tag").alias("tag_a"), F.explode(later["tag"]).alias("tag_b"))
     )
     supported = _supported(agreeing, ["taxonomy", "unit", *pair], "equal")
-    compared = _possible(contexts, supported, pair, "compared")
-    found = supported.join(compared, ["taxonomy", "unit", *pair]).where(F.col("equal") >= LEAST_SHARE * F.col("compared"))
+    found = _possible(contexts, supported, pair, "compared").where(F.col("equal") >= LEAST_SHARE * F.col("compared"))
     for side in ("a", "b"):
         items = tag_map.select(
             F.lit(S.GAAP_TAXONOMY).alias("taxonomy"), F.col("tag").alias(f"tag_{side}"), F.col("line_item").alias(f"line_item_{side}")

@@ -42,3 +42,7 @@ def test_a_new_store_shuffles_rows_once_and_spreads_large_companies(spark, store
 def test_a_store_is_read_without_a_shuffle(spark, store, tmp_path):
     rows = landing.write_landed_store(spark, store.filer_documents, store.fact_points, str(tmp_path / "store"))
     assert "hashpartitioning" not in plan(rows)
+
+
+def test_sums_are_searched_once(store):
+    assert plan(tag_relations.statement_formulas(store.fact_points)).count("ArrowEvalPython") == 1
