@@ -46,3 +46,7 @@ def test_a_store_is_read_without_a_shuffle(spark, store, tmp_path):
 
 def test_sums_are_searched_once(store):
     assert plan(tag_relations.statement_formulas(store.fact_points)).count("ArrowEvalPython") == 1
+
+
+def test_tags_of_a_context_meet_relations_without_a_shuffle(store):
+    assert "SortMergeJoin" not in plan(tag_relations.statement_formulas(store.fact_points))
