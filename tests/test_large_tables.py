@@ -50,3 +50,9 @@ def test_sums_are_searched_once(store):
 
 def test_tags_of_a_context_meet_relations_without_a_shuffle(store):
     assert "SortMergeJoin" not in plan(tag_relations.statement_formulas(store.fact_points))
+
+
+def test_counting_by_company_follows_the_shuffle_of_landed_rows(store):
+    landed = landing.land_company_facts(store.filer_documents, store.fact_points)
+    assert "pos#" not in "".join(re.findall(r"hashpartitioning\(.*", plan(landed)))
+    assert {r.ticker: r["count"] for r in landed.groupBy("ticker").count().collect()} == {"A": 1, "B": 2, "C": 20}
