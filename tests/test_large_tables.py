@@ -56,3 +56,9 @@ def test_counting_by_company_follows_the_shuffle_of_landed_rows(store):
     landed = landing.land_company_facts(store.filer_documents, store.fact_points)
     assert "pos#" not in "".join(re.findall(r"hashpartitioning\(.*", plan(landed)))
     assert {r.ticker: r["count"] for r in landed.groupBy("ticker").count().collect()} == {"A": 1, "B": 2, "C": 20}
+
+
+def test_only_rows_with_a_bad_date_are_reported_on(spark):
+    rows = [landed_row("A", "Tag", pos, end, 1, 2020, start=start) for pos, (start, end) in enumerate([(None, "2020-12-31"), ("", "2020-12-31"), (None, "2020-02-30")])]
+    points = spark.createDataFrame(rows, LANDED_FACT)
+    assert [r.pos for r in points.where(landing.has_bad_date()).collect()] == [1, 2]
