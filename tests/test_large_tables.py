@@ -62,3 +62,9 @@ def test_only_rows_with_a_bad_date_are_reported_on(spark):
     rows = [landed_row("A", "Tag", pos, end, 1, 2020, start=start) for pos, (start, end) in enumerate([(None, "2020-12-31"), ("", "2020-12-31"), (None, "2020-02-30")])]
     points = spark.createDataFrame(rows, LANDED_FACT)
     assert [r.pos for r in points.where(landing.has_bad_date()).collect()] == [1, 2]
+
+
+def test_copies_are_found_by_series(store):
+    found = landing.duplicate_datapoints(store.fact_points)
+    assert "pos#" not in "".join(re.findall(r"hashpartitioning\(.*", plan(found)))
+    assert found.where("copies = 2 AND identical").count() == 24
