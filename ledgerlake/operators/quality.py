@@ -21,11 +21,16 @@ def _key_text(columns) -> Column:
 
 
 def check_primary_keys(tables: dict[str, DataFrame], rules=S.WAREHOUSE_RULES) -> DataFrame:
-    """Key values that repeat or have a NULL part, per table."""
+    """Key values that repeat or have a NULL part, per table.
+
+    Keys are spread over a fixed number of tasks before they are counted.  Left to
+    their size, which is small once compressed, a few tasks would hold them all.
+    """
     parts = []
     for name, df in tables.items():
         key = rules[name].key
-        counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counted = df.select(*key).repartition(tasks, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"))
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
         parts.append(
             counted.where((F.col("occurrences") > 1) | has_null).select(

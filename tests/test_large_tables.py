@@ -68,3 +68,10 @@ def test_copies_are_found_by_series(store):
     found = landing.duplicate_datapoints(store.fact_points)
     assert "pos#" not in "".join(re.findall(r"hashpartitioning\(.*", plan(found)))
     assert found.where("copies = 2 AND identical").count() == 24
+
+
+def test_keys_are_spread_before_they_are_counted(spark):
+    companies = spark.createDataFrame([("A",), ("A",), ("B",), (None,)], "ticker string")
+    found = quality.check_primary_keys({"dim_company": companies})
+    assert "REPARTITION_BY_NUM" in plan(found) and "ENSURE_REQUIREMENTS" not in plan(found)
+    assert sorted(r.occurrences for r in found.collect()) == [1, 2]
