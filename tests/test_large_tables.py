@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import landing, quality, tag_relations
-from ledgerlake.schemas import LANDED_FACT
+from ledgerlake.schemas import LANDED_FACT, SERIES_KEY
 from tests.builders import FETCHED, document, instant, landed_row, tables
 
 
@@ -58,6 +59,16 @@ def test_counting_by_company_follows_the_shuffle_of_landed_rows(store):
     assert {r.ticker: r["count"] for r in landed.groupBy("ticker").count().collect()} == {"A": 1, "B": 2, "C": 20}
 
 
+def test_only_series_and_a_hash_are_shuffled_to_count_rows(spark, store):
+    # Two rows of one place, each of them twice: what one has as its period, the other has as its frame.
+    one = spark.createDataFrame([landed_row("D", "Tag", 0, "2020-12-31", 1, 2020)] * 2, LANDED_FACT)
+    other = one.withColumns({"fiscal_period": F.col("frame"), "frame": F.col("fiscal_period")})
+    rows = landing.land_company_facts(store.filer_documents, store.fact_points.union(one).union(other), columns=SERIES_KEY)
+    told_by = re.findall(r"HashAggregate\(keys=\[([^]]*_share[^]]*)\]", plan(rows))
+    assert told_by and all(set(re.findall(r"(\w+)#", keys)) == {*SERIES_KEY, "_row", "_share"} for keys in told_by)
+    assert {r.ticker: r["count"] for r in rows.groupBy("ticker").count().collect()} == {"A": 1, "B": 2, "C": 20, "D": 2}
+
+
 def test_only_rows_with_a_bad_date_are_reported_on(spark):
     rows = [landed_row("A", "Tag", pos, end, 1, 2020, start=start) for pos, (start, end) in enumerate([(None, "2020-12-31"), ("", "2020-12-31"), (None, "2020-02-30")])]
     points = spark.createDataFrame(rows, LANDED_FACT)
