@@ -9,6 +9,7 @@ have shown them are counted for these relations only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +45,19 @@ def _contexts(landed: DataFrame, within: tuple[str, ...], first: Column) -> Data
 
 
 def _supported(agreeing: DataFrame, key: list[str], count: str) -> DataFrame:
-    """Relations that hold for enough companies, with how often they hold."""
+    """Relations that hold for enough companies, with how often they hold.
+
+    ``seen`` adds up to contexts known to have all the tags, though not to all such
+    contexts.  A relation that holds in too few of these can't reach the least share.
+    Chance agreements of a few companies, of which large stores have very many, end here.
+    """
     return (
         agreeing.groupBy(*key, "ticker")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
         .groupBy(*key)
-        .agg(F.sum("n").alias(count), F.count("*").alias("companies"))
-        .where(F.col("companies") >= LEAST_COMPANIES)
+        .agg(F.sum("n").alias(count), F.count("*").alias("companies"), F.sum("seen").alias("seen"))
+        .where((F.col("companies") >= LEAST_COMPANIES) & (F.col(count) >= LEAST_SHARE * F.col("seen")))
+        .drop("seen")
     )
 
 
@@ -71,17 +78,35 @@ def _possible(contexts: DataFrame, relations: DataFrame, tags: list[str], count:
     return met.groupBy(*relations.columns).agg(F.sum("_contexts").alias(count))
 
 
+@lru_cache(maxsize=256)
+def _pairs(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs among ``size`` tags."""
+    return np.triu_indices(size, 1)
+
+
+def _slots(amounts: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each amount; round amounts are spread as well as others."""
+    return (amounts * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+
 def _sums(cells: pa.Array) -> Iterator[list[tuple[str, str, str]]]:
     """For each context the tags (a, b, total) with a + b = total.
 
-    Amounts are compared as 128-bit integers, in two halves.
+    Amounts are compared as 128-bit integers, in two halves.  Most pairs add up to
+    an amount whose hash no tag has, so only the others are searched for.
     """
+    taken = np.zeros(2**16, bool)
     bounds, all_tags = cells.offsets.to_pylist(), cells.values.field("tag").to_pylist()
-    halves = np.frombuffer(cells.values.field("value").buffers()[1], dtype="<u8").reshape(-1, 2)
+    lows, highs = np.frombuffer(cells.values.field("value").buffers()[1], dtype="<u8").reshape(-1, 2).T.copy()
     for start, end in zip(bounds, bounds[1:]):
-        tags, low, high = all_tags[start:end], halves[start:end, 0], halves[start:end, 1]
-        a, b = np.triu_indices(len(tags), 1)
+        tags, low, high = all_tags[start:end], lows[start:end], highs[start:end]
+        a, b = _pairs(len(tags))
         low_sum = low[a] + low[b]
+        slots = _slots(low)
+        taken[slots] = True
+        likely = np.flatnonzero(taken[_slots(low_sum)])
+        taken[slots] = False
+        a, b, low_sum = a[likely], b[likely], low_sum[likely]
         high_sum = high[a] + high[b] + (low_sum < low[a])
         order = np.argsort(low, kind="stable")
         first, last = (np.searchsorted(low[order], low_sum, side=side) for side in ("left", "right"))
@@ -93,17 +118,42 @@ def _sums(cells: pa.Array) -> Iterator[list[tuple[str, str, str]]]:
         yield found
 
 
+def _with_seen(found: Iterator[list[tuple[str, str, str]]], kinds: list, cells: pa.Array) -> Iterator[list[tuple[str, str, str, int]]]:
+    """Adds to each sum, where it is first found, how many contexts of its kind here have all its tags."""
+    place = np.repeat(np.arange(len(cells)), np.diff(cells.offsets))
+    tags = cells.values.field("tag")[cells.offsets[0].as_py() : cells.offsets[-1].as_py()].dictionary_encode()
+    order = np.argsort(tags.indices, kind="stable")
+    ends = np.cumsum(np.bincount(tags.indices, minlength=len(tags.dictionary)))
+
+    def as_bits(places: np.ndarray) -> int:
+        marks = np.zeros(len(cells), bool)
+        marks[places] = True
+        return int.from_bytes(np.packbits(marks).tobytes())
+
+    having = {tag: as_bits(place[each]) for tag, each in zip(tags.dictionary.to_pylist(), np.split(order, ends[:-1]))}
+    of_kind = {kind: as_bits(np.array([other == kind for other in kinds])) for kind in set(kinds)}
+    counted = set()
+    for kind, sums in zip(kinds, found):
+        rows = []
+        for a, b, total in sums:
+            new = (kind, a, b, total) not in counted
+            counted.add((kind, a, b, total))
+            rows.append((a, b, total, (having[a] & having[b] & having[total] & of_kind[kind]).bit_count() if new else 0))
+        yield rows
+
+
 def statement_formulas(landed: DataFrame) -> DataFrame:
     """Sums of two tags that give a third in the annual reports of several companies."""
     triple = ["tag_a", "tag_b", "total_tag"]
-    kinds = pa.list_(pa.struct([(name, pa.string()) for name in triple]))
+    found = pa.list_(pa.struct([*((name, pa.string()) for name in triple), ("seen", pa.int64())]))
 
-    @F.arrow_udf("array<struct<tag_a:string,tag_b:string,total_tag:string>>")
-    def sums(cells: pa.Array) -> pa.Array:
-        return pa.array(_sums(cells), kinds)
+    @F.arrow_udf("array<struct<tag_a:string,tag_b:string,total_tag:string,seen:long>>")
+    def sums(taxonomy: pa.Array, unit: pa.Array, cells: pa.Array) -> pa.Array:
+        kinds = list(zip(taxonomy.to_pylist(), unit.to_pylist()))
+        return pa.array(_with_seen(_sums(cells), kinds, cells), found)
 
     contexts = _contexts(landed, REPORTED_IN, F.col("pos"))
-    holding = contexts.select("taxonomy", "unit", "ticker", F.inline(sums("cells")))
+    holding = contexts.select("taxonomy", "unit", "ticker", F.inline(sums("taxonomy", "unit", "cells")))
     supported = _supported(holding, ["taxonomy", "unit", *triple], "holding")
     share = F.col("holding") / F.col("cases")
     return (
@@ -122,6 +172,7 @@ def equivalent_tags(landed: DataFrame, tag_map: DataFrame) -> DataFrame:
     agreeing = (
         contexts.select("taxonomy", "unit", "ticker", "cells", F.explode("cells").alias("cell"))
         .select("taxonomy", "unit", "ticker", F.col("cell.tag").alias("tag_a"), F.explode(later["tag"]).alias("tag_b"))
+        .withColumn("seen", F.lit(1))
     )
     supported = _supported(agreeing, ["taxonomy", "unit", *pair], "equal")
     found = _possible(contexts, supported, pair, "compared").where(F.col("equal") >= LEAST_SHARE * F.col("compared"))
