@@ -1,11 +1,11 @@
 """Each company's fetch status per run, maintained from the fetch log as a stream.
 
-Log rows may arrive late or twice.  Repeats are dropped by ``attempt_id``
-(streaming deduplication keeps the seen ids in checkpointed state), and the
-per-company aggregate is order-insensitive: the outcome depends on whether
-any attempt succeeded and on the attempt with the highest number, never on
-arrival order.  The result table is rewritten from the aggregation state at
-each micro-batch, so a restart from the checkpoint gives the same table.
+Log rows may arrive late or twice.  The per-company aggregate counts distinct
+``attempt_id``s, which its checkpointed state keeps, and is order-insensitive:
+the outcome depends on whether any attempt succeeded and on the attempt with
+the highest number, never on arrival order or repeats.  The result table is
+rewritten from the aggregation state at each micro-batch, so a restart from the
+checkpoint gives the same table.
 """
 
 from __future__ import annotations
@@ -41,15 +41,18 @@ def fetch_log_stream(spark: SparkSession, folder: str, file_glob: str = "*") ->
 def fetch_status(log: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Streaming aggregate: attempts, outcome and last error per run and company.
 
-    By default every seen ``attempt_id`` stays in the deduplication state, so
-    a repeat is ignored however late it arrives.  With ``late_limit`` (for
+    By default every seen ``attempt_id`` stays in its company's state, so a
+    repeat is ignored however late it arrives.  With ``late_limit`` (for
     example ``"1 day"``) ids are kept only within that watermark on
     ``requested_at``, which bounds the state for a log that never ends; a
     repeat arriving later than the limit would then be counted again.
     """
     last = F.struct("attempt", "requested_at", "attempt_id")
     if late_limit is None:
-        unique = log.dropDuplicates(["attempt_id"])
+        # A deduplication before the aggregate would need state stores of its own.
+        # Rows without an id are told apart by their number and time.
+        request = F.struct("attempt_id", F.when(F.col("attempt_id").isNull(), last))
+        unique, attempts = log, F.size(F.collect_set(request))
     else:
         # Watermarks need a zoned timestamp; the session-zone shift of the
         # wall-clock time does not change which ids are within the limit.
@@ -58,8 +61,9 @@ def fetch_status(log: DataFrame, late_limit: str | None = None) -> DataFrame:
             .withWatermark("_event_time", late_limit)
             .dropDuplicatesWithinWatermark(["attempt_id"])
         )
+        attempts = F.count(F.lit(1)).cast("int")
     agg = unique.groupBy("run_id", "ticker", "cik").agg(
-        F.count(F.lit(1)).cast("int").alias("attempts"),
+        attempts.alias("attempts"),
         F.max(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("succeeded"),
         F.max_by(F.struct("status_code", "error"), last).alias("last"),
     )

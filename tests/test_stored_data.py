@@ -14,7 +14,7 @@ from ledgerlake.session import newest_version
 from ledgerlake.sources import files
 from ledgerlake.sources.documents import is_json_object
 from ledgerlake.streaming import landing as landing_stream
-from ledgerlake.streaming.fetch_status import FETCH_LOG_SCHEMA
+from ledgerlake.streaming.fetch_status import FETCH_LOG_SCHEMA, fetch_log_stream, stream_fetch_status
 from tests.builders import document, instant
 
 
@@ -101,3 +101,16 @@ def test_streams_read_tables_of_one_file_or_many(spark, tmp_path, files):
     assert sorted((r.run_id, r.ticker, r.outcome) for r in status) == [(1, "A", "succeeded"), (1, "B", "failed"), (2, "A", "succeeded")]
     assert sorted(r.ticker for r in jobs.overdue_fetch_alarms(spark, str(tmp_path)).collect()) == ["A", "B"]
     assert sorted(r.ticker for r in jobs.stream_land_company_facts(spark, str(tmp_path)).collect()) == ["A", "B"]
+
+
+def test_fetch_status_keeps_one_state_and_ignores_repeats_of_earlier_batches(spark, tmp_path):
+    # Made-up requests: A fails, then succeeds in a later batch that repeats the failure; B's have no id.
+    start = datetime(2024, 1, 1)
+    failed = (1, 1, start, "A", 1, 1, start, 500, "down", 5, 9)
+    unnumbered = [(None, 1, start, "B", 2, n, start, 500, f"down {n}", 5, 9) for n in (1, 2)]
+    batches = [[failed, failed, *unnumbered], [failed, unnumbered[0], (2, 1, start, "A", 1, 2, start, 200, None, 5, 9)]]
+    for rows in batches:
+        spark.createDataFrame(rows, FETCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        status = stream_fetch_status(spark, fetch_log_stream(spark, str(tmp_path), "log"), str(tmp_path / "work")).collect()
+    assert sorted((r.ticker, r.attempts, r.outcome, r.last_error) for r in status) == [("A", 2, "succeeded", None), ("B", 2, "failed", "down 2")]
+    assert [operator.name for operator in (tmp_path / "work/_checkpoint/fetch_status/state").iterdir()] == ["0"]
