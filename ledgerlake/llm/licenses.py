@@ -117,7 +117,7 @@ def full_texts() -> list[tuple[str, str]]:
     for file in files("ledgerlake.llm").joinpath("license_files").iterdir():
         text = file.read_text(encoding="utf-8")
         terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
-        for part in {text, terms, terms + end}:
+        for part in dict.fromkeys((text, terms, terms + end)):
             joined = "\n\n".join(" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", part))
             found += [(file.name.removesuffix(".txt"), form) for form in (part, joined)]
     return found
